@@ -1,0 +1,41 @@
+"""Coerce raw text fields to the types a search index declares.
+
+Raw records arrive with numbers as text and times in several spellings. Each function
+here is a plain Column expression, so coercion runs inside whole-stage code generation
+and never leaves the JVM. Anything that does not fit the declared type becomes null
+instead of failing the job.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# An optionally signed run of decimal digits, nothing else.
+SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+
+# Accepted time spellings after epoch milliseconds, tried in this order.
+ISO_UTC_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+PLAIN_DATETIME = "yyyy-MM-dd HH:mm:ss"
+
+
+def int_from_text(text: Column) -> Column:
+    """Integer value of text that is a signed run of digits once spaces are trimmed.
+
+    Anything else, including values that overflow an int, is null.
+    """
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(SIGNED_DIGITS), trimmed.try_cast("int"))
+
+
+def timestamp_from_text(text: Column) -> Column:
+    """Timestamp of text that is epoch milliseconds, ISO ``...T...SSSZ`` or
+    ``yyyy-MM-dd HH:mm:ss`` (read in the session time zone, UTC), tried in that order.
+
+    Impossible dates and other text are null. Digits are tried first on purpose: a
+    lenient date parser would read ``"12345"`` as a year.
+    """
+    millis = F.when(text.rlike(SIGNED_DIGITS), F.timestamp_millis(text.try_cast("bigint")))
+    return F.coalesce(millis,
+                      F.try_to_timestamp(text, F.lit(ISO_UTC_MILLIS)),
+                      F.try_to_timestamp(text, F.lit(PLAIN_DATETIME)))
