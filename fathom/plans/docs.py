@@ -263,3 +263,38 @@ def docs_export_key_ranges(spark: SparkSession, root: str, n: int = 8, out: str
     ranged.sortWithinPartitions("range_no", "_id").write.partitionBy("range_no").parquet(out)
     back = spark.read.parquet(out)
     return back.select("_id", "doc", F.col("range_no").cast("int").alias("range_no"))
+
+
+def document_titles(_id: str, doc: str):
+    """A user-written row function: one ``(_id, pos, title)`` per element of the
+    document's ``title`` array that is a JSON string; nothing for other documents."""
+    import json
+
+    try:
+        parsed = json.loads(doc) if doc is not None else None
+    except ValueError:
+        return
+    titles = parsed.get("title") if isinstance(parsed, dict) else None
+    if not isinstance(titles, list):
+        return
+    for pos, title in enumerate(titles):
+        if isinstance(title, str):
+            yield _id, pos, title
+
+
+UDF_FLAT_MAP_TITLES_SQL = """
+SELECT _id, CAST(pos - 1 AS INTEGER) AS pos, t AS title
+FROM (SELECT _id, unnest(CAST(json_extract(doc, '$.title[*]') AS JSON[])) AS e,
+             generate_subscripts(CAST(json_extract(doc, '$.title[*]') AS JSON[]), 1) AS pos
+      FROM user_docs WHERE json_type(doc, '$.title') = 'ARRAY') x,
+     LATERAL (SELECT json_extract_string(e, '$') AS t) y
+WHERE json_type(e) = 'VARCHAR'
+"""
+
+
+def udf_flat_map_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles of every document through the user-written ``document_titles`` function."""
+    from fathom.operators.udtfs import flat_map
+
+    return flat_map(read_table(spark, root, "user_docs"), document_titles, ["_id", "doc"],
+                    "_id string, pos int, title string")
