@@ -100,3 +100,24 @@ def from_rows(df: DataFrame, key: str, families: dict[str, list[str]], version:
     long = wide.unpivot(["row_key"], columns, "qualifier", "value").filter(F.col("value").isNotNull())
     return long.select("row_key", family_of[F.col("qualifier")].alias("family"), "qualifier",
                        F.lit(version).cast("bigint").alias("version"), "value")
+
+
+def apply_deletes(puts: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Visible Puts after delete requests ``(row_key, family, qualifier)``.
+
+    A request with a null family removes the whole row; with a family and a null
+    qualifier, the whole family of that row; with both, only the newest version of that
+    column (older versions become visible again, as with a single-version column delete).
+    Each scope is a join on its own key. Whole-row requests join on ``row_key`` alone, so
+    a busy row is split by adaptive execution's skew handling, or the request table is
+    broadcast when its measured size is under the threshold.
+    """
+    rows = deletes.filter(F.col("family").isNull()).select("row_key").distinct()
+    families = deletes.filter(F.col("family").isNotNull() & F.col("qualifier").isNull()).select(
+        "row_key", "family").distinct()
+    columns = deletes.filter(F.col("family").isNotNull() & F.col("qualifier").isNotNull()).select(
+        "row_key", "family", "qualifier").distinct()
+    kept = puts.join(rows, "row_key", "left_anti").join(families, ["row_key", "family"], "left_anti")
+    targeted = kept.join(columns, ["row_key", "family", "qualifier"], "left_semi")
+    newest = targeted.groupBy("row_key", "family", "qualifier").agg(F.max("version").alias("version"))
+    return kept.join(newest, CELL, "left_anti")

@@ -37,3 +37,17 @@ def flat_map(df: DataFrame, fn: Callable[..., Iterable[tuple]], inputs: list[str
     df.createOrReplaceTempView(view)
     args = ", ".join(f"v.`{c}`" for c in inputs)
     return spark.sql(f"SELECT t.* FROM {view} AS v, LATERAL {fn_name}({args}) AS t")
+
+
+def map_rows(df: DataFrame, fn: Callable, inputs: list[str], return_type: str, name: str) -> DataFrame:
+    """Add column ``name`` = ``fn(*input values)`` computed by a user-written function.
+
+    The function sees Python values (``None`` for SQL null) one row at a time, but rows
+    cross between the JVM and Python in Arrow batches, which is what makes a Python
+    function usable on large tables; expressions built from ``pyspark.sql.functions``
+    remain the fast path whenever they can state the logic.
+    """
+    from pyspark.sql.functions import col, udf
+
+    apply = udf(fn, return_type, useArrow=True)
+    return df.withColumn(name, apply(*[col(c) for c in inputs]))

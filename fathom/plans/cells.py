@@ -100,3 +100,8 @@ def cells_from_rows(spark: SparkSession, root: str, version: int = 1) -> DataFra
     """Employees stored as versioned cells: personal fields under ``info``, job placement
     under ``work``."""
     return C.from_rows(read_table(spark, root, "employees"), "emp_no", EMPLOYEE_FAMILIES, version)
+
+
+def cells_delete_requests(spark: SparkSession, root: str, deletes: DataFrame) -> DataFrame:
+    """Visible cells left after row, family and newest-version column delete requests."""
+    return C.apply_deletes(C.visible_puts(_cells(spark, root)), deletes)

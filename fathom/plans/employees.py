@@ -284,3 +284,25 @@ def emp_dept_cross_on(spark: SparkSession, root: str) -> DataFrame:
     d = _dept(spark, root)
     joined = e.join(d, e["dept_no"] == d["dept_no"], "cross")
     return joined.select(e["emp_no"], e["emp_name"], e["dept_no"], d["dept_name"])
+
+
+def salary_grade(salary):
+    """A user-written rule: 'A' from 8000, 'B' from 3000, else 'C'; no grade without a salary."""
+    if salary is None:
+        return None
+    return "A" if salary >= 8000 else "B" if salary >= 3000 else "C"
+
+
+EMPLOYEE_ROW_MAP_SQL = """
+SELECT emp_no, CASE WHEN salary IS NULL THEN NULL WHEN salary >= 8000 THEN 'A' WHEN salary >= 3000 THEN 'B'
+                    ELSE 'C' END AS grade
+FROM employees
+"""
+
+
+def employee_row_map(spark: SparkSession, root: str) -> DataFrame:
+    """Each employee's grade from the user-written ``salary_grade`` function."""
+    from fathom.operators.udtfs import map_rows
+
+    return map_rows(_emp(spark, root).select("emp_no", "salary"), salary_grade, ["salary"], "string",
+                    "grade").select("emp_no", "grade")

@@ -93,3 +93,20 @@ def doc_changes_apply(spark: SparkSession, root: str, out: str | None = None) ->
 def doc_merge_report(spark: SparkSession, root: str) -> DataFrame:
     """How each distinct change of the log turned out: ``(outcome, n)``."""
     return M.outcome_counts(M.change_outcomes(_base(spark, root), _changes(spark, root)))
+
+
+DOC_CHANGES_QUARANTINE_SQL = """
+SELECT DISTINCT change_id, _id, op, doc,
+  CASE WHEN op NOT IN ('insert', 'replace', 'patch', 'upsert', 'delete') THEN 'unknown_op'
+       ELSE 'bad_payload' END AS reason
+FROM doc_changes
+WHERE op NOT IN ('insert', 'replace', 'patch', 'upsert', 'delete')
+   OR (op <> 'delete' AND NOT coalesce(CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' END, false))
+"""
+
+
+def doc_changes_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows that cannot be applied, once per change, with the reason:
+    ``unknown_op`` or ``bad_payload`` (a non-delete whose document is not a JSON object)."""
+    classified = M.classify_changes(_changes(spark, root))
+    return classified.filter(F.col("reason").isNotNull()).select("change_id", "_id", "op", "doc", "reason")

@@ -61,3 +61,18 @@ def test_from_rows_round_trip(spark, sf001):
         F.col("work_dept_no").cast("int").alias("dept_no"), F.col("info_job").alias("job"),
         F.col("work_salary").cast("int").alias("salary"), F.col("info_age").cast("bigint").alias("age"))
     assert sorted(restored.collect()) == sorted(emp.collect())
+
+
+def test_delete_requests_by_scope(spark):
+    from fathom.operators.cells import apply_deletes
+
+    puts = spark.createDataFrame([
+        ("r1", "info", "name", 1, "a"), ("r1", "contact", "phone", 1, "p"),
+        ("r2", "info", "name", 1, "old"), ("r2", "info", "name", 2, "new"), ("r2", "contact", "phone", 5, "x"),
+        ("r3", "info", "email", 3, "e"), ("r3", "contact", "email", 4, "f")],
+        "row_key string, family string, qualifier string, version bigint, value string")
+    deletes = spark.createDataFrame([("r1", None, None), ("r2", "info", "name"), ("r3", "contact", None),
+                                     ("nobody", "info", "name")], "row_key string, family string, qualifier string")
+    got = sorted(tuple(r) for r in apply_deletes(puts, deletes).collect())
+    # The column delete hides only the newest version, so the older one shows again.
+    assert got == [("r2", "contact", "phone", 5, "x"), ("r2", "info", "name", 1, "old"), ("r3", "info", "email", 3, "e")]

@@ -78,3 +78,21 @@ def test_mergeable_average_nan_for_empty_group(spark):
     df = spark.createDataFrame([(1, 10), (1, None), (2, None), (None, 5)], "g int, v int")
     got = {r.g: r.m for r in sum_count_average("v").aggregate(df, ["g"], "m").collect()}
     assert got[1] == 10.0 and got[None] == 5.0 and math.isnan(got[2])
+
+
+def test_row_map_sees_nulls_as_none(spark):
+    from fathom.operators.udtfs import map_rows
+    from fathom.plans.employees import salary_grade
+
+    df = spark.createDataFrame([(1, None), (2, 2999), (3, 3000), (4, 8000)], "emp_no int, salary int")
+    got = {r.emp_no: r.grade for r in map_rows(df, salary_grade, ["salary"], "string", "grade").collect()}
+    assert got == {1: None, 2: "C", 3: "B", 4: "A"}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_row_map_and_quarantine_match_duckdb(spark, data_dir, which):
+    from fathom.plans import merges
+
+    root = f"{data_dir}/{which}"
+    assert_same(E.employee_row_map(spark, root), E.EMPLOYEE_ROW_MAP_SQL, root)
+    assert_same(merges.doc_changes_quarantine(spark, root), merges.DOC_CHANGES_QUARANTINE_SQL, root)
