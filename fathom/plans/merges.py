@@ -75,13 +75,16 @@ def doc_merge_update_expr(spark: SparkSession, root: str, region: str = "月湾
 def doc_changes_apply(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply the whole change log in order and publish the new snapshot.
 
-    Writes ``quarantine`` (invalid changes with their reason), ``snapshot`` (the new
-    collection) and ``report.json`` (changes per outcome) under a new folder, and returns
-    the snapshot read back.
+    Under a new folder it writes ``outcomes`` (every distinct change with its outcome,
+    written once so the steps below read it instead of recomputing it; this also cuts
+    the plan's lineage), ``quarantine`` (invalid changes with their reason), ``snapshot``
+    (the new collection) and ``report.json`` (changes per outcome), and returns the
+    snapshot read back.
     """
     out = out or work_folder(spark, "doc_changes_apply")
     base, changes = _base(spark, root), _changes(spark, root)
-    outcomes = M.change_outcomes(base, changes).checkpoint(eager=True)
+    M.change_outcomes(base, changes).write.parquet(out + "/outcomes")
+    outcomes = spark.read.parquet(out + "/outcomes")
     outcomes.filter(F.col("outcome") == "invalid").select("change_id", "_id", "op", "doc", "reason").write.parquet(
         out + "/quarantine")
     M.apply_outcomes(base, outcomes).write.parquet(out + "/snapshot")
