@@ -59,3 +59,15 @@ def positions_in_groups(df: DataFrame, group: str, order: list[Column], pos_col:
     joined = ranged.join(offsets.select("_slice", group, "_first", "_offset"), ["_slice", group])
     pos = (F.col("_row") - F.col("_first") + F.col("_offset")).alias(pos_col)
     return joined.select(*df.columns, pos)
+
+
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """1-based position of every row in the total order ``order``.
+
+    A window without a partition would pull every row into one task. This ranks the
+    whole table as one group of ``positions_in_groups``: rows are range-partitioned on
+    the order, numbered per task, and shifted by the row counts of earlier tasks.
+    """
+    keyed = df.withColumn("_all", F.lit(0))
+    ranked = positions_in_groups(keyed, "_all", order, "_pos")
+    return ranked.withColumn(rank_col, (F.col("_pos") + 1).cast("int")).drop("_all", "_pos")

@@ -47,12 +47,14 @@ def page_after_key(df: DataFrame, key: str, after: str, size: int, pos_col: str
 def ranked_group_counts(df: DataFrame, key: Column, name: str) -> DataFrame:
     """``(rank, name, n)``: rows per key value, largest first, ties by value, nulls last.
 
-    The count is a two-phase aggregate; only one row per distinct value reaches the
-    final ranking.
+    The count is a two-phase aggregate; the ranking is distributed over range
+    partitions, so many distinct values never meet in one task.
     """
+    from fathom.operators.ranking import global_rank
+
     counts = df.groupBy(key.alias(name)).agg(F.count(F.lit(1)).alias("n"))
     order = [F.desc("n"), F.col(name).asc_nulls_last()]
-    return counts.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), name, "n")
+    return global_rank(counts, order).select("rank", name, "n")
 
 
 def ranked_terms(df: DataFrame, fields: dict[str, tuple[Column, Column]], size: int) -> DataFrame:

@@ -96,3 +96,11 @@ def test_row_map_and_quarantine_match_duckdb(spark, data_dir, which):
     root = f"{data_dir}/{which}"
     assert_same(E.employee_row_map(spark, root), E.EMPLOYEE_ROW_MAP_SQL, root)
     assert_same(merges.doc_changes_quarantine(spark, root), merges.DOC_CHANGES_QUARANTINE_SQL, root)
+
+
+def test_global_rank_spans_partitions(spark):
+    from fathom.operators.ranking import global_rank
+
+    df = spark.range(0, 1000, 1, 7).select((F.col("id") * 7919 % 1000).alias("v"))
+    got = global_rank(df, [F.desc("v")]).collect()
+    assert sorted((r.rank, r.v) for r in got) == [(i + 1, 999 - i) for i in range(1000)]
