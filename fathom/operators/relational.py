@@ -75,3 +75,13 @@ def ranked_terms(df: DataFrame, fields: dict[str, tuple[Column, Column]], size:
     w = Window.partitionBy("facet").orderBy(F.desc("n"), F.asc_nulls_last("num"), F.asc("txt"))
     ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= size)
     return ranked.select("facet", F.col("rank").cast("int").alias("rank"), "value", "n")
+
+
+def conform(df: DataFrame, schema: str) -> DataFrame:
+    """Bind ``df`` to a declared record type by column name: columns are reordered,
+    types widened where the cast is safe, and extra columns dropped; a missing column
+    or an unsafe cast fails at analysis, before any data is read."""
+    from pyspark.sql.types import StructType
+
+    declared = StructType.fromDDL(schema)
+    return df.select(*[c for c in df.columns if c in declared.fieldNames()]).to(declared)

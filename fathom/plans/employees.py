@@ -306,3 +306,16 @@ def employee_row_map(spark: SparkSession, root: str) -> DataFrame:
 
     return map_rows(_emp(spark, root).select("emp_no", "salary"), salary_grade, ["salary"], "string",
                     "grade").select("emp_no", "grade")
+
+
+EMPLOYEE_RECORDS_SQL = """
+SELECT emp_no, emp_name AS name, CAST(salary AS BIGINT) AS salary, 'staff' AS source FROM employees
+"""
+
+
+def employee_records(spark: SparkSession, root: str) -> DataFrame:
+    """Employees as ``(emp_no, name, salary bigint, source)`` records: a renamed column, two
+    dropped ones, a constant column, and the result bound to the declared record type."""
+    e = _emp(spark, root).withColumnRenamed("emp_name", "name").drop("job", "age")
+    e = e.withColumn("source", F.lit("staff"))
+    return R.conform(e, "emp_no bigint, name string, salary bigint, source string")

@@ -104,3 +104,11 @@ def test_global_rank_spans_partitions(spark):
     df = spark.range(0, 1000, 1, 7).select((F.col("id") * 7919 % 1000).alias("v"))
     got = global_rank(df, [F.desc("v")]).collect()
     assert sorted((r.rank, r.v) for r in got) == [(i + 1, 999 - i) for i in range(1000)]
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_employee_records_conform(spark, data_dir, which):
+    root = f"{data_dir}/{which}"
+    df = E.employee_records(spark, root)
+    assert df.dtypes == [("emp_no", "bigint"), ("name", "string"), ("salary", "bigint"), ("source", "string")]
+    assert_same(df, E.EMPLOYEE_RECORDS_SQL, root)
