@@ -1,4 +1,4 @@
-"""Employee and department jobs against DuckDB, plus reference-sized examples."""
+"""Employee and department jobs against DuckDB, plus small hand-built examples."""
 
 from __future__ import annotations
 

@@ -36,7 +36,7 @@ BATCHES = {
 
 
 def java_split(line: str) -> list[str]:
-    """Reference tokenizer: cut at single spaces, drop trailing empties."""
+    """Brute-force tokenizer: cut at single spaces, drop trailing empties."""
     if line == "":
         return [""]
     parts = line.split(" ")
