@@ -62,3 +62,42 @@ def log_search_lines(lines: DataFrame, patterns: list[str], col: str = "line") -
     for pattern in patterns:
         cond = cond & F.col(col).contains(pattern)
     return lines.filter(cond)
+
+
+LINE_KEY = ["source_file", "byte_offset"]
+
+
+def token_counts_once_per_key(lines: DataFrame, tokens, keys: list[str] = LINE_KEY, col: str = "line",
+                              max_repeated_keys: int = 1_000_000) -> DataFrame:
+    """``(word, n)`` over ``tokens(line)``, counting each key's line once when rows equal
+    in ``keys`` are copies of one line.
+
+    Dropping copies directly shuffles every line with its text. Instead only the keys
+    are shuffled, to find the keys delivered more than once; words are counted over all
+    rows (pre-aggregated per task), and the words of the extra copies are subtracted.
+    The repeated keys are broadcast to pick out their lines, which is done only after
+    counting them: past ``max_repeated_keys`` the job falls back to dropping copies
+    with a full shuffle.
+    """
+    repeated = (lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+                .filter(F.col("_copies") > 1))
+    if repeated.count() > max_repeated_keys:
+        once = lines.dropDuplicates(keys)
+        words = once.select(F.explode(tokens(F.col(col))).alias("word"))
+        return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    everything = (lines.select(F.explode(tokens(F.col(col))).alias("word"))
+                  .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    copies = lines.join(F.broadcast(repeated), keys).dropDuplicates(keys)
+    extra = (copies.select(F.explode(tokens(F.col(col))).alias("word"), (F.col("_copies") - 1).alias("w"))
+             .groupBy("word").agg(F.sum("w").alias("extra")))
+    return everything.join(extra, "word", "left").select(
+        "word", (F.col("n") - F.coalesce(F.col("extra"), F.lit(0))).alias("n"))
+
+
+def log_search_counts_once_per_key(lines: DataFrame, first: str, second: str, keys: list[str] = LINE_KEY,
+                                   col: str = "line") -> DataFrame:
+    """``(n_first, n_both)`` counting each key's line once: the filter on ``first`` runs
+    in the scan, and only the keys of matching lines are shuffled to drop copies."""
+    hits = lines.filter(F.col(col).contains(first)).select(*keys, F.col(col).contains(second).alias("_both"))
+    once = hits.dropDuplicates(keys)
+    return once.agg(F.count(F.lit(1)).alias("n_first"), F.count_if("_both").cast("bigint").alias("n_both"))

@@ -1,7 +1,8 @@
 """Jobs over ``text_lines`` (log and note files, one row per line).
 
-Every job first keeps one row per ``(source_file, byte_offset)``: a line delivered twice
-by the reader counts once.
+Every job counts one row per ``(source_file, byte_offset)``: a line delivered twice by
+the reader counts once. Jobs drop copies as late as possible (after filters) or, for
+word counts, find copies from the keys alone so the line text is never shuffled.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ GROUP BY word
 
 def word_counts(spark: SparkSession, root: str) -> DataFrame:
     """``(word, n)`` over all distinct text lines, without writing anything."""
-    return T.word_count(_lines(spark, root))
+    from fathom.functions.tokens import whitespace_tokens
+
+    return T.token_counts_once_per_key(read_table(spark, root, "text_lines"), whitespace_tokens)
 
 
 def word_count_to_text(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -61,7 +64,9 @@ def comma_word_count(spark: SparkSession, root: str, out: str | None = None) ->
     Returns the counts read back from the written folder.
     """
     out = out or work_folder(spark, "comma_word_count")
-    counts = T.word_count_delimited(_lines(spark, root), ",")
+    from fathom.functions.tokens import split_keep_inner
+
+    counts = T.token_counts_once_per_key(read_table(spark, root, "text_lines"), lambda c: split_keep_inner(c, ","))
     write_text_pairs(counts, out, "word", "n", style="tuple")
     return read_text_pairs(spark, out, "word", "n", style="tuple")
 
@@ -76,7 +81,7 @@ FROM l
 
 def log_search_counts(spark: SparkSession, root: str) -> DataFrame:
     """Lines containing ERROR, and of those the lines that also contain MySQL."""
-    counts = T.log_search_counts(_lines(spark, root), "ERROR", "MySQL")
+    counts = T.log_search_counts_once_per_key(read_table(spark, root, "text_lines"), "ERROR", "MySQL")
     return counts.select(F.col("n_first").alias("n_error"), F.col("n_both").alias("n_error_mysql"))
 
 

@@ -65,3 +65,18 @@ def test_export_error_lines(spark, sf001, tmp_path):
     assert_same(got, J.EXPORT_ERROR_LINES_SQL, sf001)
     for f in (tmp_path / "errors").glob("*.parquet"):
         assert spark.read.parquet(str(f)).count() <= 50
+
+
+def test_copies_counted_once_on_both_paths(spark):
+    from fathom.functions.tokens import whitespace_tokens
+    from fathom.operators.text import log_search_counts_once_per_key, token_counts_once_per_key
+
+    rows = [("f", 0, "a b a"), ("f", 0, "a b a"), ("f", 0, "a b a"), ("f", 6, "b ERROR MySQL"),
+            ("f", 6, "b ERROR MySQL"), ("g", 0, "ERROR c"), ("g", 8, ""), ("g", 9, "   ")]
+    df = spark.createDataFrame(rows, "source_file string, byte_offset bigint, line string")
+    want = {"a": 2, "b": 2, "ERROR": 2, "MySQL": 1, "c": 1}
+    fast = {r.word: r.n for r in token_counts_once_per_key(df, whitespace_tokens).collect()}
+    full = {r.word: r.n for r in token_counts_once_per_key(df, whitespace_tokens, max_repeated_keys=0).collect()}
+    assert fast == full == want
+    counts = log_search_counts_once_per_key(df, "ERROR", "MySQL").first()
+    assert (counts.n_first, counts.n_both) == (2, 1)
