@@ -14,7 +14,7 @@ and read back with the matching ``*_result`` function.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.tokens import split_keep_inner
@@ -263,10 +263,6 @@ def seed_table(spark: SparkSession, seeds: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(sorted(seeds.items()), "word string, n bigint")
 
 
-def word_column(name: str = "word") -> Column:
-    return F.col(name)
-
-
 def start_socket_word_counts(spark: SparkSession, host: str, port: int, out: str, checkpoint: str,
                              trigger: dict | None = None):
     """Per-batch word counts of text lines read from ``host:port`` as a client; each
