@@ -221,9 +221,8 @@ SELECT e.emp_no, e.emp_name, d.dept_no, d.dept_name FROM employees e RIGHT JOIN
 def emp_dept_right(spark: SparkSession, root: str) -> DataFrame:
     """Every department with its employees, departments without any kept."""
     e = _emp(spark, root).select("emp_no", "emp_name", "dept_no")
-    d = _dept(spark, root)
-    joined = e.join(d, e["dept_no"] == d["dept_no"], "right")
-    return joined.select(e["emp_no"], e["emp_name"], d["dept_no"], d["dept_name"])
+    joined = R.outer_join_dimension(e, _dept(spark, root), "dept_no", "right")
+    return joined.select("emp_no", "emp_name", "dept_no", "dept_name")
 
 
 EMP_DEPT_FULL_SQL = """
@@ -235,10 +234,8 @@ FROM employees e FULL JOIN departments d ON e.dept_no = d.dept_no
 def emp_dept_full(spark: SparkSession, root: str) -> DataFrame:
     """Full outer join; unmatched employees keep their own dept_no."""
     e = _emp(spark, root).select("emp_no", "emp_name", "dept_no")
-    d = _dept(spark, root)
-    joined = e.join(d, e["dept_no"] == d["dept_no"], "full")
-    return joined.select(e["emp_no"], e["emp_name"], F.coalesce(e["dept_no"], d["dept_no"]).alias("dept_no"),
-                         d["dept_name"])
+    joined = R.outer_join_dimension(e, _dept(spark, root), "dept_no", "full")
+    return joined.select("emp_no", "emp_name", "dept_no", "dept_name")
 
 
 EMP_DEPT_SEMI_SQL = """

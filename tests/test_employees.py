@@ -112,3 +112,15 @@ def test_employee_records_conform(spark, data_dir, which):
     df = E.employee_records(spark, root)
     assert df.dtypes == [("emp_no", "bigint"), ("name", "string"), ("salary", "bigint"), ("source", "string")]
     assert_same(df, E.EMPLOYEE_RECORDS_SQL, root)
+
+
+@pytest.mark.parametrize("how", ["right", "full"])
+@pytest.mark.parametrize("bound", [0, 100])
+def test_outer_join_dimension_matches_plain_join(spark, how, bound):
+    from fathom.operators.relational import outer_join_dimension
+
+    fact = spark.createDataFrame([(1, 10), (2, 10), (3, None), (4, 99), (5, 10)], "id int, k int")
+    dim = spark.createDataFrame([(10, "a"), (20, "b"), (None, "n")], "k int, name string")
+    got = sorted(map(repr, outer_join_dimension(fact, dim, "k", how, bound).select("id", "k", "name").collect()))
+    want = sorted(map(repr, fact.join(dim, "k", how).select("id", "k", "name").collect()))
+    assert got == want
