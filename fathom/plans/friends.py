@@ -40,12 +40,14 @@ def friend_suggestions(spark: SparkSession, root: str, out: str | None = None,
                        pairs_per_task: int = G.DEFAULT_PAIRS_PER_TASK) -> DataFrame:
     """Friend-of-friend rows ``(person, candidate, via)``, saved as ``person<TAB>candidate`` lines.
 
-    The pairs are checkpointed once to the shared checkpoint folder, then both the text
-    export and the returned DataFrame read that copy instead of repeating the join.
+    The pairs are written once as a Parquet table under a new folder (``pairs``), which
+    also cuts the lineage; the text export (``text``) and the returned DataFrame both
+    read that table instead of repeating the join.
     """
     out = out or work_folder(spark, "friend_suggestions")
-    pairs = G.neighbour_pairs(friend_edges(spark, root), pairs_per_task).checkpoint(eager=True)
-    pairs.select(F.concat_ws("\t", "person", "candidate").alias("value")).write.text(out)
+    G.neighbour_pairs(friend_edges(spark, root), pairs_per_task).write.parquet(out + "/pairs")
+    pairs = spark.read.parquet(out + "/pairs")
+    pairs.select(F.concat_ws("\t", "person", "candidate").alias("value")).write.text(out + "/text")
     return pairs
 
 

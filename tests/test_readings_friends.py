@@ -45,7 +45,9 @@ def test_friend_suggestions(spark, sf001, tmp_path):
     out = str(tmp_path / "fof")
     got = FR.friend_suggestions(spark, sf001, out=out)
     n = assert_same(got, FR.FRIEND_SUGGESTIONS_SQL, sf001)
-    assert spark.read.text(out).count() == n
+    lines = sorted(r.value for r in spark.read.text(out + "/text").collect())
+    assert len(lines) == n
+    assert lines == sorted(f"{r.person}\t{r.candidate}" for r in got.collect())
 
 
 def test_reading_rules(spark):
