@@ -46,16 +46,20 @@ def checkpoint_folder(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, choosing a private one only when none is set.
 
     On a cluster ``spark.checkpoint.dir`` names storage every executor can reach; the
-    library reads it and never overrides it. Local runs and tests that leave it unset get
-    a fresh folder of their own.
+    library reads it and never overrides it. Local-mode runs and tests that leave it unset
+    get a fresh folder of their own; on a cluster an unset folder is an error, since a
+    machine-local folder is not visible to the executors.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to storage every executor can reach")
         folder = tempfile.mkdtemp(prefix="fathom-ckpt-")
         spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
