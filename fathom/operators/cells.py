@@ -80,10 +80,10 @@ def scan(cells: DataFrame, start: str = "", stop: str = "", family: str | None =
 def latest_for_keys(cells: DataFrame, family: str, qualifier: str, keys: DataFrame) -> DataFrame:
     """``(row_key, version, value)``: newest visible value of one column for requested keys.
 
-    Keys without a visible value give no row.
+    Keys without a visible value give no row; a key listed twice is answered once, since
+    a semi join keeps each cell at most once.
     """
-    wanted = keys.select("row_key").distinct()
-    column = scan(cells, family=family, qualifier=qualifier).join(wanted, "row_key", "left_semi")
+    column = scan(cells, family=family, qualifier=qualifier).join(keys.select("row_key"), "row_key", "left_semi")
     puts = visible_puts(column).filter(F.col("qualifier") == qualifier)
     return newest_values(puts, ["row_key"])
 
@@ -112,11 +112,11 @@ def apply_deletes(puts: DataFrame, deletes: DataFrame) -> DataFrame:
     a busy row is split by adaptive execution's skew handling, or the request table is
     broadcast when its measured size is under the threshold.
     """
-    rows = deletes.filter(F.col("family").isNull()).select("row_key").distinct()
-    families = deletes.filter(F.col("family").isNotNull() & F.col("qualifier").isNull()).select(
-        "row_key", "family").distinct()
+    # Anti and semi joins ignore repeated requests, so the request tables need no distinct.
+    rows = deletes.filter(F.col("family").isNull()).select("row_key")
+    families = deletes.filter(F.col("family").isNotNull() & F.col("qualifier").isNull()).select("row_key", "family")
     columns = deletes.filter(F.col("family").isNotNull() & F.col("qualifier").isNotNull()).select(
-        "row_key", "family", "qualifier").distinct()
+        "row_key", "family", "qualifier")
     kept = puts.join(rows, "row_key", "left_anti").join(families, ["row_key", "family"], "left_anti")
     targeted = kept.join(columns, ["row_key", "family", "qualifier"], "left_semi")
     newest = targeted.groupBy("row_key", "family", "qualifier").agg(F.max("version").alias("version"))
