@@ -91,3 +91,9 @@ def test_list_positions_with_big_stop(spark):
     log = spark.createDataFrame(rows, LOG_SCHEMA).filter(~((F.col("seq") == 30) & (F.col("op") == "lpush")))
     got = [r.value for r in K.list_recent(log, 0, -1).orderBy("pos").collect()]
     assert got == [f"v{i}" for i in range(59, 30, -1)]
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_whole_lists_match_duckdb(spark, data_dir, which):
+    root = f"{data_dir}/{which}"
+    assert_same(kv.keyed_list_all(spark, root), kv.KEYED_LIST_ALL_SQL, root)
