@@ -97,3 +97,15 @@ def test_list_positions_with_big_stop(spark):
 def test_whole_lists_match_duckdb(spark, data_dir, which):
     root = f"{data_dir}/{which}"
     assert_same(kv.keyed_list_all(spark, root), kv.KEYED_LIST_ALL_SQL, root)
+
+
+def test_hash_field_lookup_nulls_for_missing(spark):
+    log = spark.createDataFrame([
+        ("h:1", 1, "hset", "name", "Tim", None), ("h:1", 2, "hset", "Name", "T", None), ("h:1", 3, "hdel", "name", None, None),
+        ("h:2", 1, "hset", "name", "Ann", None), ("h:2", 2, "del", None, None, None), ("h:2", 3, "hset", "age", "3", None)],
+        "key string, seq bigint, op string, field string, value string, score double")
+    requests = spark.createDataFrame([("h:1", "name"), ("h:1", "Name"), ("h:2", "name"), ("h:2", "age"), ("h:2", "age"),
+                                      ("h:9", "name")], "key string, field string")
+    got = sorted(tuple(r) for r in K.hash_field_lookup(K.hash_fields(log), requests).collect())
+    assert got == [("h:1", "Name", "T"), ("h:1", "name", None), ("h:2", "age", "3"), ("h:2", "name", None),
+                   ("h:9", "name", None)]
