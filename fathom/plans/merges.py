@@ -25,24 +25,33 @@ def _changes(spark: SparkSession, root: str, op: str | None = None) -> DataFrame
     return changes.filter(F.col("op") == op) if op else changes
 
 
+def _apply(spark: SparkSession, root: str, op: str, default_doc: str | None = None) -> DataFrame:
+    """Judge the ``op`` changes once into a work table, then build the new collection
+    from it; the table cuts the plan, so its two consumers do not recompute the scan."""
+    base = _base(spark, root)
+    folder = work_folder(spark, f"doc_merge_{op}")
+    M.change_outcomes(base, _changes(spark, root, op)).write.parquet(folder)
+    return M.apply_outcomes(base, spark.read.parquet(folder), default_doc)
+
+
 def doc_merge_insert(spark: SparkSession, root: str) -> DataFrame:
     """Add inserted documents; an insert of an existing or already inserted id is rejected."""
-    return M.apply_changes(_base(spark, root), _changes(spark, root, "insert"))
+    return _apply(spark, root, "insert")
 
 
 def doc_merge_replace(spark: SparkSession, root: str) -> DataFrame:
     """Replace whole documents by id (creating missing ids); the newest replace wins."""
-    return M.apply_changes(_base(spark, root), _changes(spark, root, "replace"))
+    return _apply(spark, root, "replace")
 
 
 def doc_merge_patch(spark: SparkSession, root: str) -> DataFrame:
     """Set named top-level fields of existing documents; patches to missing ids do nothing."""
-    return M.apply_changes(_base(spark, root), _changes(spark, root, "patch"))
+    return _apply(spark, root, "patch")
 
 
 def doc_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Patch existing documents; create a missing id from the change's own document."""
-    return M.apply_changes(_base(spark, root), _changes(spark, root, "upsert"))
+    return _apply(spark, root, "upsert")
 
 
 DEFAULT_DOC = '{"name": "unknown", "age": 0}'
@@ -50,7 +59,7 @@ DEFAULT_DOC = '{"name": "unknown", "age": 0}'
 
 def doc_merge_upsert_default(spark: SparkSession, root: str, default_doc: str = DEFAULT_DOC) -> DataFrame:
     """Patch existing documents; create a missing id as ``default_doc`` alone."""
-    return M.apply_changes(_base(spark, root), _changes(spark, root, "upsert"), default_doc=default_doc)
+    return _apply(spark, root, "upsert", default_doc)
 
 
 DOC_MERGE_DELETE_SQL = """
