@@ -55,6 +55,15 @@ def positions_in_groups(df: DataFrame, group: str, order: list[Column], pos_col:
               .sortWithinPartitions(F.col(group), *order)
               .withColumn("_slice", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()))
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        # Both branches below must see one range exchange (one set of sampled bounds).
+        # Spark reuses identical exchanges by default; without that, number rows once
+        # into a work table.
+        from fathom.session import work_folder
+
+        folder = work_folder(spark, "positions")
+        ranged.write.parquet(folder)
+        ranged = spark.read.parquet(folder)
     slices = ranged.groupBy("_slice", group).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -109,3 +109,18 @@ def test_hash_field_lookup_nulls_for_missing(spark):
     got = sorted(tuple(r) for r in K.hash_field_lookup(K.hash_fields(log), requests).collect())
     assert got == [("h:1", "Name", "T"), ("h:1", "name", None), ("h:2", "age", "3"), ("h:2", "name", None),
                    ("h:9", "name", None)]
+
+
+def test_positions_without_exchange_reuse(spark):
+    from fathom.operators.ranking import positions_in_groups
+
+    df = spark.range(0, 300, 1, 5).select((F.col("id") % 3).cast("string").alias("g"), (F.col("id") * 7 % 300).alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = positions_in_groups(df, "g", [F.col("v").asc()], n_ranges=4).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    for g in ("0", "1", "2"):
+        rows = sorted((r.pos, r.v) for r in got if r.g == g)
+        assert [p for p, _ in rows] == list(range(100))
+        assert [v for _, v in rows] == sorted(v for _, v in rows)
