@@ -49,9 +49,7 @@ def positions_in_groups(df: DataFrame, group: str, order: list[Column], pos_col:
     # An explicit range count: adaptive execution leaves it alone, so partition ids, which
     # both the per-slice counts and the join back rely on, are the same in every branch.
     n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_names = [f"_o{i}" for i in range(len(order))]
-    keyed = df.select("*", *[c.alias(name) for c, name in zip(order, order_names)])
-    ranged = (keyed.repartitionByRange(n, F.col(group), *order)
+    ranged = (df.repartitionByRange(n, F.col(group), *order)
               .sortWithinPartitions(F.col(group), *order)
               .withColumn("_slice", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()))
