@@ -88,7 +88,7 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
 
 
 def outer_join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str,
-                         max_dim_rows: int = 1_000_000) -> DataFrame:
+                         max_dim_rows: int = 100_000) -> DataFrame:
     """Right or full outer equi-join of a large table with a small dimension table.
 
     Spark can neither broadcast a full outer join nor split skewed keys on the

@@ -46,3 +46,11 @@ def test_no_cartesian_product_and_no_python(spark, sf001, job):
 def test_projection_is_pruned(spark, sf001):
     plan = executed_plan(search.search_wildcard(spark, sf001))
     assert "ReadSchema: struct<_id:string,name:string>" in plan
+
+
+@pytest.mark.parametrize("job", [search.search_facets, kv.keyed_list_recent, readings.yearly_top_days],
+                         ids=["facets", "list_recent", "top_days"])
+def test_top_n_per_group_limits_before_the_shuffle(spark, sf001, job):
+    df = job(spark, sf001)
+    df.collect()
+    assert "WindowGroupLimit" in executed_plan(df)
