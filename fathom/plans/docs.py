@@ -298,3 +298,26 @@ def udf_flat_map_titles(spark: SparkSession, root: str) -> DataFrame:
 
     return flat_map(read_table(spark, root, "user_docs"), document_titles, ["_id", "doc"],
                     "_id string, pos int, title string")
+
+
+DOCS_PAGES_SQL = """
+SELECT CAST((row_number() OVER (ORDER BY _id) - 1) // 100 AS INTEGER) AS page,
+       CAST((row_number() OVER (ORDER BY _id) - 1) % 100 AS INTEGER) AS pos, _id
+FROM user_docs
+"""
+
+
+def docs_pages(spark: SparkSession, root: str, size: int = 100) -> DataFrame:
+    """Every document's page and position when the whole collection is read in pages of
+    ``size`` by ascending ``_id``, numbered from 0.
+
+    The rank is computed over range partitions, so no task holds the whole collection,
+    and a reader can fetch page ``p`` by filtering on it instead of skipping ``p * size``
+    rows.
+    """
+    from fathom.operators.ranking import global_rank
+
+    ranked = global_rank(read_table(spark, root, "user_docs").select("_id"), [F.col("_id").asc()])
+    index = F.col("rank") - 1
+    return ranked.select(F.floor(index / size).cast("int").alias("page"), (index % size).cast("int").alias("pos"),
+                         "_id")

@@ -75,3 +75,9 @@ def test_mixed_types(spark):
     assert [r.eq for r in got] == [True, False, True, False, False, False, False]
     assert [r.k for r in got] == ["number", "string", "number", "null", "absent", "number", "absent"]
     assert [r.p for r in got] == [True, True, True, True, False, True, False]
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_pages_cover_the_collection(spark, data_dir, which):
+    root = f"{data_dir}/{which}"
+    assert_same(P.docs_pages(spark, root), P.DOCS_PAGES_SQL, root)
