@@ -274,3 +274,71 @@ def start_socket_word_counts(spark: SparkSession, host: str, port: int, out: str
         sinks.write_epoch(batch_counts(batch.withColumn("batch_id", F.lit(epoch_id).cast("bigint"))), out, epoch_id)
 
     return sinks.start(socket_lines(spark, host, port), handle, checkpoint, trigger or {"processingTime": "1 second"})
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _running_count_processor():
+    """A stateful processor keeping one running count per word (see below)."""
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql.streaming import StatefulProcessor
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    class RunningCount(StatefulProcessor):
+        def init(self, handle) -> None:
+            self.count = handle.getValueState("count", StructType([StructField("n", LongType())]))
+
+        def handleInputRows(self, key, rows, timerValues):
+            c = self.count.get()[0] if self.count.exists() else 0
+            per_batch = pd.concat(list(rows)).groupby("batch_id").size().sort_index()
+            batches, running = [], []
+            for batch_id, k in per_batch.items():
+                batches.append(np.full(k, batch_id, dtype=np.int64))
+                running.append(np.arange(c + 1, c + k + 1, dtype=np.int64))
+                c += k
+            self.count.update((int(c),))
+            yield pd.DataFrame({"batch_id": np.concatenate(batches), "word": key[0],
+                                "running": np.concatenate(running)})
+
+        def handleInitialState(self, key, initialState, timerValues) -> None:
+            self.count.update((int(initialState["n"].iloc[0]),))
+
+        def close(self) -> None:
+            pass
+
+    return RunningCount()
+
+
+def start_running_counts_state_store(lines: DataFrame, seeds: DataFrame, out: str, checkpoint: str,
+                                     trigger: dict | None = None):
+    """The same per-occurrence running counts as ``start_running_counts``, kept in Spark's
+    key-value state store instead of a state table.
+
+    Each word's count lives in the checkpointed RocksDB store and is looked up by key, so a
+    micro-batch costs its own size, not the vocabulary's; seeds load as the initial state.
+    The price is that every occurrence of a word travels to the word's task unaggregated,
+    so ``start_running_counts`` suits micro-batches with very hot words better. The query
+    runs on the RocksDB state store, which the processor needs; the session's own setting
+    is restored once the query has started (a query keeps the settings it started with,
+    and its checkpoint records the provider for restarts).
+    """
+    spark = lines.sparkSession
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB_PROVIDER)
+    counted = words_of(lines).groupBy("word").transformWithStateInPandas(
+        statefulProcessor=_running_count_processor(), outputStructType=RUNNING_SCHEMA, outputMode="Append",
+        timeMode="None", initialState=seeds.select("word", F.col("n").cast("bigint")).groupBy("word"))
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        sinks.write_epoch(batch, out, epoch_id)
+
+    try:
+        return sinks.start(counted, handle, checkpoint, trigger)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

@@ -222,3 +222,17 @@ def test_union_grep_fills_batches_without_matches(spark, run_dir):
     every = spark.read.schema(SRC.MESSAGE_SCHEMA).json(src)
     got = {r.batch_id: r.n for r in W.union_grep_result(spark, out, every).collect()}
     assert got == {b: sum("hello" in line for line in lines) for b, lines in BATCHES.items()}
+
+
+def test_state_store_running_counts_equal_table_state(spark, run_dir):
+    seeds = W.seed_table(spark, {"hello": 1, "world": 1})
+    results = []
+    for variant, start in (("table", W.start_running_counts), ("store", W.start_running_counts_state_store)):
+        src, out, ck = f"{run_dir}/{variant}/in", f"{run_dir}/{variant}/out", f"{run_dir}/{variant}/ck"
+        stage(src, [0, 1, 2])
+        sinks.run_to_end(start(SRC.message_files(spark, src, max_files=2), seeds, out, ck, NOW))
+        stage(src, [3, 4, 5])
+        sinks.run_to_end(start(SRC.message_files(spark, src, max_files=2), seeds, out, ck, NOW))
+        results.append(sorted(tuple(r) for r in W.running_counts_result(spark, out).collect()))
+    assert results[0] == results[1]
+    assert (0, "hello", 2) in results[1] and (1, "hello", 3) in results[1]
