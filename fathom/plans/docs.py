@@ -250,16 +250,22 @@ def docs_page_after_key(spark: SparkSession, root: str, after: str = "6", size:
 
 
 
-def docs_export_key_ranges(spark: SparkSession, root: str, n: int = 8, out: str | None = None) -> DataFrame:
+def docs_export_key_ranges(spark: SparkSession, root: str, n: int = 8, out: str | None = None,
+                           tasks_per_range: int | None = None) -> DataFrame:
     """Export all documents as ``n`` disjoint, ascending ``_id`` ranges, each sorted.
 
     Range bounds come from a sample of the keys, so ranges are roughly equal in size.
-    Output ``range_no=i`` holds range ``i``; the returned rows are read back from the
-    export.
+    Each range is written by ``tasks_per_range`` tasks (by default enough to use the
+    session's shuffle parallelism), which split it into consecutive sub-ranges: every
+    task writes one sorted file, and a range's files in name order hold its rows in
+    order. Output ``range_no=i`` holds range ``i``; the returned rows are read back.
     """
     out = out or work_folder(spark, "docs_export_key_ranges")
+    per = tasks_per_range or max(1, -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // n))
     docs = read_table(spark, root, "user_docs")
-    ranged = docs.repartitionByRange(n, "_id").withColumn("range_no", F.spark_partition_id())
+    ranged = docs.repartitionByRange(n * per, "_id").withColumn(
+        "range_no", F.floor(F.spark_partition_id() / per).cast("int"))
+    # The writer keeps an existing order only when it starts with the partition column.
     ranged.sortWithinPartitions("range_no", "_id").write.partitionBy("range_no").parquet(out)
     back = spark.read.parquet(out)
     return back.select("_id", "doc", F.col("range_no").cast("int").alias("range_no"))

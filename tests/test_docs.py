@@ -81,3 +81,18 @@ def test_mixed_types(spark):
 def test_pages_cover_the_collection(spark, data_dir, which):
     root = f"{data_dir}/{which}"
     assert_same(P.docs_pages(spark, root), P.DOCS_PAGES_SQL, root)
+
+
+def test_export_ranges_split_over_tasks_stay_ordered(spark, sf001, tmp_path):
+    out = tmp_path / "split"
+    got = P.docs_export_key_ranges(spark, sf001, 8, out=str(out), tasks_per_range=3).collect()
+    assert sorted(r._id for r in got) == sorted(r._id for r in spark.read.parquet(f"{sf001}/user_docs.parquet").collect())
+    assert {r.range_no for r in got} == set(range(8))
+    previous_max = None
+    for i in range(8):
+        files = sorted((out / f"range_no={i}").glob("*.parquet"))
+        ids = [r._id for f in files for r in spark.read.parquet(str(f)).collect()]
+        assert ids == sorted(ids)
+        if previous_max is not None and ids:
+            assert previous_max < ids[0]
+        previous_max = ids[-1] if ids else previous_max
