@@ -1,6 +1,6 @@
 """Jobs over ``search_docs``: raw records mapped to typed index fields, then queried.
 
-Every query reads the typed view from ``normalized``, so age is an integer and
+Every query reads the typed view from ``normalize``, so age is an integer and
 birthday a timestamp whatever spelling the raw record used. The coercions are Column
 expressions, so Parquet pushdown still reaches the raw columns the filters touch.
 """
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.functions.coerce import int_from_text, timestamp_from_text
 from fathom.functions import docs as D
+from fathom.functions.parse import parse_flexible_timestamp, parse_loose_integer
 from fathom.operators import search as S
 from fathom.session import work_folder
 from fathom.sources.tables import read_table
@@ -23,9 +23,9 @@ def normalize(raw: DataFrame) -> DataFrame:
     """Typed index records: integer ``age`` and timestamp ``birthday``; other fields as given."""
     return raw.select(
         "_id", "id", "name",
-        int_from_text(F.col("age")).alias("age"),
+        parse_loose_integer(F.col("age")).alias("age"),
         "tags",
-        timestamp_from_text(F.col("birthday")).alias("birthday"),
+        parse_flexible_timestamp(F.col("birthday")).alias("birthday"),
         "gender", "address",
     )
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fathom.functions.coerce import int_from_text, timestamp_from_text
+from fathom.functions.parse import parse_flexible_timestamp, parse_loose_integer
 from fathom.operators import search as S
 from fathom.plans import search as P
 from tests.oracle import assert_same
@@ -35,7 +35,7 @@ def test_coercions(spark):
     rows = [(" 25 ", "1700000000000"), ("-3", "-86400000"), ("abc", "2020-02-30 00:00:00"),
             ("2 5", "2021-05-06T07:08:09.123Z"), (None, "2021-05-06 07:08:09"), ("99999999999", "12345")]
     df = spark.createDataFrame(rows, "age string, b string")
-    got = df.select(int_from_text(F.col("age")).alias("a"), timestamp_from_text(F.col("b")).alias("t")).collect()
+    got = df.select(parse_loose_integer(F.col("age")).alias("a"), parse_flexible_timestamp(F.col("b")).alias("t")).collect()
     assert [r.a for r in got] == [25, -3, None, None, None, None]
     assert got[1].t == dt.datetime(1969, 12, 31, 0, 0)
     assert got[2].t is None
