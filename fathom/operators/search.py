@@ -14,14 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from fathom.functions.docs import truthy
 from fathom.operators.relational import ranked_terms
 
 
-def truthy(cond: Column) -> Column:
-    """The condition with unknown read as false."""
-    return F.coalesce(cond, F.lit(False))
-
-
 def term(col: str, value) -> Column:
     """Exact, case-sensitive equality."""
     return truthy(F.col(col) == F.lit(value))

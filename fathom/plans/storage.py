@@ -16,6 +16,7 @@ from fathom.sources import files as FS
 from fathom.sources import jdbc as J
 from fathom.session import work_folder
 from fathom.sources.tables import read_table, table_path
+from fathom.sources.writers import save_bucketed
 
 EMPLOYEE_COLUMNS = ["emp_no", "emp_name", "dept_no", "job", "salary", "age"]
 
@@ -99,8 +100,8 @@ def partitioned_bucketed_write(spark: SparkSession, root: str, buckets: int = 8)
     partition) and hashed into ``buckets`` buckets by emp_no, sorted by emp_no."""
     table = f"employees_by_dept_{_run_suffix()}"
     emp = read_table(spark, root, "employees")
-    C.save_partitioned_bucketed(emp, table, ["dept_no"], buckets, ["emp_no"], ["emp_no"],
-                                path=work_folder(spark, table))
+    save_bucketed(emp, table, buckets, ["emp_no"], sort=["emp_no"], partition_by=["dept_no"],
+                  path=work_folder(spark, table))
     return spark.table(table)
 
 

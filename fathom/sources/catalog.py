@@ -101,24 +101,6 @@ def write_dynamic_partitions(df: DataFrame, table: str, cols: list[str]) -> None
     df.repartition(*cols).write.partitionBy(*cols).format(fmt).saveAsTable(table)
 
 
-def save_partitioned_bucketed(df: DataFrame, table: str, partition_by: list[str], buckets: int,
-                              bucket_by: list[str], sort_by: list[str] | None = None,
-                              path: str | None = None) -> None:
-    """Register a table partitioned by ``partition_by`` and hashed into ``buckets``
-    buckets by ``bucket_by`` (sorted by ``sort_by`` inside each bucket).
-
-    Joins and aggregations on the bucket columns between tables bucketed the same way
-    then read matching buckets together and skip the shuffle. ``path`` makes the table
-    external, stored where the caller says.
-    """
-    writer = df.write.format("parquet").partitionBy(*partition_by).bucketBy(buckets, *bucket_by)
-    if sort_by:
-        writer = writer.sortBy(*sort_by)
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
-
-
 def share_global_view(df: DataFrame, name: str) -> str:
     """Register ``df`` as a global temporary view, visible to every session of the
     application; returns the name other sessions query it by."""
