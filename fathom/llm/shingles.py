@@ -31,7 +31,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _hash_block(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_block(data: np.ndarray, breaks: np.ndarray, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word in ``data``; no word goes across a position in ``breaks``."""
     inside = ~_SPACE[data]
     starts = inside.copy()
@@ -46,12 +46,16 @@ def _hash_block(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.nd
     lengths = np.diff(np.append(begins, len(letters)))
     place = np.arange(len(letters)) - np.repeat(begins, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), _STEP, np.uint64))
-    terms = (_LOWER[data[letters]].astype(np.uint64) + np.uint64(1)) * powers[place]
+    read = data[letters]
+    terms = ((_LOWER[read] if fold_case else read).astype(np.uint64) + np.uint64(1)) * powers[place]
     return first, mix(np.add.reduceat(terms, begins) + lengths.astype(np.uint64))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """``(hashes, ends)``: the word hashes of all texts in order, and where each text's words end."""
+def word_hashes(texts: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """``(hashes, ends)``: the word hashes of all texts in order, and where each text's words end.
+
+    With ``fold_case``, the letters A-Z count as a-z.
+    """
     texts = texts.cast(pa.large_string())
     if texts.null_count:
         texts = texts.fill_null("")
@@ -66,7 +70,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         while stop < end and not (gap := np.flatnonzero(_SPACE[data[stop:stop + BLOCK_BYTES]])).size:
             stop += BLOCK_BYTES
         stop = end if stop >= end else stop + int(gap[0])
-        first, found = _hash_block(data[at:stop], offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, stop)] - at)
+        breaks = offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, stop)] - at
+        first, found = _hash_block(data[at:stop], breaks, fold_case)
         starts.append(first + at)
         hashes.append(found)
         at = stop
