@@ -101,38 +101,65 @@ def _scatter(buckets: int, width: int):
 
 
 _POSTINGS = "bucket int, owners binary, postings binary, ids array<bigint>, sizes array<bigint>, shared array<bigint>"
-_SETS = "doc_id bigint, set_key bigint, n_shingles bigint, shared bigint"
+_COUNTS = ("doc_id bigint, set_key bigint, n_shingles bigint, shared bigint,"
+           " target int, keys binary, counts binary")
+_SUMS = "set_key bigint, shared bigint"
 
 
-def _table(ids, keys, sizes, shared) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, keys, sizes, shared)],
-                                      ["doc_id", "set_key", "n_shingles", "shared"])
+def _documents(ids, keys, sizes, shared) -> pa.RecordBatch:
+    empty = [pa.nulls(len(keys), kind) for kind in (pa.int32(), pa.binary(), pa.binary())]
+    return pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in (ids, keys, sizes, shared)), *empty],
+                                      ["doc_id", "set_key", "n_shingles", "shared", "target", "keys", "counts"])
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set of a bucket, how many of its shingles another set holds as well."""
-    shingles, owners, anonymous = [np.empty(0, np.uint32)], [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
+def _count_shared(buckets: int):
+    """For each set of a bucket, how many of its shingles another set holds as well.
+
+    The counts are packed by the task that will add them up; rows on documents pass through.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles, owners, anonymous = [np.empty(0, np.uint32)], [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys = np.frombuffer(row["owners"], np.int64)
+                if row["postings"] is None:
+                    yield _documents(row["ids"], keys, row["sizes"], row["shared"])
+                else:
+                    found = np.frombuffer(row["postings"], np.uint32)
+                    shingles.append(found[:len(keys)])
+                    owners.append(keys)
+                    anonymous.append(found[len(keys):])
+        shingle, owner, known = np.concatenate(shingles), np.concatenate(owners), np.unique(np.concatenate(anonymous))
+        order = np.lexsort((owner, shingle))
+        shingle, owner = shingle[order], owner[order]
+        new = np.append(True, (shingle[1:] != shingle[:-1]) | (owner[1:] != owner[:-1]))[:len(shingle)]
+        shingle, owner = shingle[new], owner[new]
+        _, lengths = _runs(shingle)
+        held = np.repeat(lengths > 1, lengths)
+        if len(known):
+            held |= np.append(known, known[-1])[np.searchsorted(known, shingle)] == shingle
+        keys, counts = np.unique(owner[held], return_counts=True)
+        target = keys % buckets
+        order = np.argsort(target, kind="stable")
+        bounds = np.searchsorted(target[order], np.arange(buckets + 1))
+        rows = [(b, order[bounds[b]:bounds[b + 1]]) for b in np.flatnonzero(np.diff(bounds)).tolist()]
+        empty = [pa.nulls(len(rows), pa.int64())] * 4
+        yield pa.RecordBatch.from_arrays(
+            [*empty, pa.array([b for b, _ in rows], pa.int32()), pa.array([keys[at].tobytes() for _, at in rows], pa.binary()),
+             pa.array([counts[at].tobytes() for _, at in rows], pa.binary())],
+            ["doc_id", "set_key", "n_shingles", "shared", "target", "keys", "counts"])
+    return run
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each set with the sum of its packed counts."""
+    keys, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for batch in batches:
-        for row in batch.to_pylist():
-            keys = np.frombuffer(row["owners"], np.int64)
-            if row["postings"] is None:
-                yield _table(row["ids"], keys, row["sizes"], row["shared"])
-            else:
-                found = np.frombuffer(row["postings"], np.uint32)
-                shingles.append(found[:len(keys)])
-                owners.append(keys)
-                anonymous.append(found[len(keys):])
-    shingle, owner, known = np.concatenate(shingles), np.concatenate(owners), np.unique(np.concatenate(anonymous))
-    order = np.lexsort((owner, shingle))
-    shingle, owner = shingle[order], owner[order]
-    new = np.append(True, (shingle[1:] != shingle[:-1]) | (owner[1:] != owner[:-1]))[:len(shingle)]
-    shingle, owner = shingle[new], owner[new]
-    _, lengths = _runs(shingle)
-    held = np.repeat(lengths > 1, lengths)
-    if len(known):
-        held |= np.append(known, known[-1])[np.searchsorted(known, shingle)] == shingle
-    keys, counts = np.unique(owner[held], return_counts=True)
-    yield _table(np.full(len(keys), None), keys, np.zeros(len(keys), np.int64), counts)
+        keys += [np.frombuffer(x.as_py(), np.int64) for x in batch["keys"]]
+        counts += [np.frombuffer(x.as_py(), np.int64) for x in batch["counts"]]
+    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(place, np.concatenate(counts), len(found)).astype(np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(sums)], ["set_key", "shared"])
 
 
 def _with_shingles(width: int):
@@ -197,11 +224,12 @@ def link_groups(docs: DataFrame, width: int = WIDTH, buckets: int | None = None)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     counted = stored(texts.mapInArrow(_scatter(buckets, width), _POSTINGS)
-                     .repartitionById(buckets, F.col("bucket")).mapInArrow(_count_shared, _SETS), "shingle-counts")
-    # Count rows have no document, no size and at least one shared shingle.
-    documents = counted.filter("n_shingles > 0 or doc_id is not null or shared = 0")
-    wanted = (counted.groupBy("set_key").agg(F.max("n_shingles").alias("n"), F.sum("shared").alias("shared"),
-                                             F.min("doc_id").alias("doc_id"))
+                     .repartitionById(buckets, F.col("bucket")).mapInArrow(_count_shared(buckets), _COUNTS), "shingle-counts")
+    documents = counted.filter("keys is null").select("doc_id", "set_key", "n_shingles", "shared")
+    elsewhere = (counted.filter("keys is not null").select("target", "keys", "counts")
+                 .repartitionById(buckets, F.col("target")).select("keys", "counts").mapInArrow(_add_up, _SUMS))
+    wanted = (documents.unionByName(elsewhere, allowMissingColumns=True).groupBy("set_key")
+              .agg(F.max("n_shingles").alias("n"), F.sum("shared").alias("shared"), F.min("doc_id").alias("doc_id"))
               .filter("n > 0 and 4 * shared >= 3 * n").select("doc_id", "set_key"))
     sets = stored(texts.join(wanted, "doc_id").select("set_key", "text")
                   .mapInArrow(_with_shingles(width), "set_key bigint, n bigint, shingles array<bigint>")
