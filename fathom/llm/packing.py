@@ -17,21 +17,35 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fathom.llm.shingles import piece_hashes
 from fathom.llm.tables import text_slices
 
 WINDOW = 2048
 END_ID = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SLICE_BYTES = 2 << 20
-# Words whose ids a worker remembers.
-KNOWN_WORDS = 1 << 19
+# Pieces of text whose ids a worker remembers.
+KNOWN_PIECES = 1 << 21
+# Pieces that are encoded in one go.
+JOINED_PIECES = 500
+
+# Bytes that can only start a character other than white space.
+_SOLID = np.zeros(256, dtype=bool)
+_SOLID[0x21:0x7F] = _SOLID[0xC3:0xE0] = _SOLID[0xE4:0xF5] = True
+
+
+def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of all ranges ``start .. start + length``, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
 class CachedTokenizer:
     """Token ids of texts as little-endian 32-bit integers.
 
-    The byte-level tokenizer never joins characters across a space that a letter or digit follows, so
-    a text is cut there and the ids of each piece are looked up, or computed once.
+    The byte-level tokenizer starts a new token at every space before a visible character, whatever
+    stands before it. So texts are cut there, equal pieces are found by hash, and only pieces not
+    seen before are encoded: many at once, since the lengths of the tokens tell whose they are.
     """
 
     _open: dict[str, "CachedTokenizer"] = {}
@@ -41,7 +55,13 @@ class CachedTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        # A byte-level token is written with one character for each byte.
+        self.token_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys, self.starts, self.lengths = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, np.uint32)
 
     @classmethod
     def open(cls, path: str) -> CachedTokenizer:
@@ -49,26 +69,54 @@ class CachedTokenizer:
             cls._open[path] = cls(path)
         return cls._open[path]
 
-    @staticmethod
-    def pieces(text: str) -> list[str]:
-        out: list[str] = []
-        for word in text.split(" "):
-            if out and word[:1].isalnum():
-                out.append(f" {word}")
-            elif out:
-                out[-1] += f" {word}"
-            else:
-                out.append(word)
-        return out
+    def learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        """Encode the pieces of ``data`` at ``starts`` and remember their ids under their sorted ``keys``."""
+        # Only a piece that starts with a space stays apart from what comes before it.
+        alone = data[starts] != 32
+        order = np.argsort(alone, kind="stable")
+        sizes = sizes[order]
+        text = data[_ragged(starts[order], sizes)].tobytes()
+        ends = np.cumsum(sizes)
+        n_joined = len(order) - int(alone.sum())
+        cuts = np.append(0, np.append(ends[:n_joined][JOINED_PIECES - 1::JOINED_PIECES], ends[max(0, n_joined - 1):])).tolist()
+        found = self.tokenizer.encode_batch_fast([text[a:b].decode() for a, b in zip(cuts, cuts[1:])], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        stops = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1
+        first, lengths = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        first[order] = np.append(0, stops[:-1]) + len(self.ids)
+        lengths[order] = np.diff(stops, prepend=0)
+        at = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.starts, self.lengths = np.insert(self.starts, at, first), np.insert(self.lengths, at, lengths)
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        cut = [self.pieces(text) for text in texts]
-        new = list({piece for pieces in cut for piece in pieces} - self.known.keys())
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        """The ids of each text."""
+        if len(self.keys) > KNOWN_PIECES:
+            self.forget()
+        raw = [text.encode() for text in texts]
+        ends = np.cumsum([len(text) for text in raw])
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        if not len(data):
+            return [b""] * len(texts)
+        cut = np.zeros(len(data), dtype=bool)
+        cut[:-1] = (data[:-1] == 32) & _SOLID[data[1:]]
+        # A space that ends a text is not followed by what starts the next one.
+        cut[ends[(ends > 0) & (ends < len(data))] - 1] = False
+        cut[np.append(0, ends)[:-1][np.diff(ends, prepend=0) > 0]] = True
+        starts = np.flatnonzero(cut)
+        keys, first, which = np.unique(piece_hashes(data, starts), return_index=True, return_inverse=True)
+        place = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
+        new = np.flatnonzero(self.keys[place] != keys) if len(self.keys) else np.arange(len(keys))
+        if len(new):
+            sizes = np.diff(np.append(starts, len(data)))
+            self.learn(keys[new], data, starts[first[new]], sizes[first[new]])
+            place = np.searchsorted(self.keys, keys)
+        mine = place[which]
+        lengths = self.lengths[mine]
+        ids = self.ids[_ragged(self.starts[mine], lengths)].astype("<u4").tobytes()
+        bounds = np.append(0, np.cumsum(lengths))[np.searchsorted(starts, np.append(0, ends))] * 4
+        return [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
 class Packer:

@@ -51,6 +51,15 @@ def _hash_block(data: np.ndarray, breaks: np.ndarray, fold_case: bool) -> tuple[
     return first, mix(np.add.reduceat(terms, begins) + lengths.astype(np.uint64))
 
 
+def piece_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One hash for each piece of ``data``, which is cut at ``starts``; the first start is 0."""
+    lengths = np.diff(np.append(starts, len(data)))
+    place = np.arange(len(data)) - np.repeat(starts, lengths)
+    powers = np.cumprod(np.full(int(lengths.max()), _STEP, np.uint64))
+    terms = (data.astype(np.uint64) + np.uint64(1)) * powers[place]
+    return mix(np.add.reduceat(terms, starts) + lengths.astype(np.uint64))
+
+
 def word_hashes(texts: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """``(hashes, ends)``: the word hashes of all texts in order, and where each text's words end.
 
