@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fathom.llm.tables import stored
+
 # Poisson distribution function at 0, 1, 2, ... for mean ``rate``, summed in logarithms so that large
 # means do not underflow, up to a point beyond any uniform number of 53 bits.
 _DISTRIBUTION = """
@@ -31,11 +33,11 @@ def source_rates(docs: DataFrame, weights: DataFrame | None = None, power: float
     else:
         named = weights.groupBy(F.col("source").alias("named")).agg(F.sum("weight").cast("double").alias("weight"))
         weighted = sizes.join(named, F.col("source").eqNullSafe(F.col("named")), "left").drop("named")
-    totals = weighted.filter("weight is not null").agg(F.sum("bytes").alias("all_bytes"), F.sum("weight").alias("all_weights"))
-    rate = F.col("weight") / F.col("all_weights") * F.col("all_bytes") / F.col("bytes")
-    scalar = [F.lit(1).alias("one")]
-    return (weighted.select("*", *scalar).join(totals.select("*", *scalar), "one", "left")
-            .select("source", F.when(F.col("weight").isNull(), 1.0).otherwise(rate).alias("rate")))
+    # The table has one row a source. Reading it back from storage lets Spark see how small it is.
+    weighted = stored(weighted, "source-weights")
+    total = weighted.filter("weight is not null").agg(F.sum("bytes").alias("bytes"), F.sum("weight").alias("weight")).first()
+    rate = F.col("weight") / F.lit(total["weight"]) * F.lit(total["bytes"]) / F.col("bytes")
+    return weighted.select("source", F.when(F.col("weight").isNull(), 1.0).otherwise(rate).alias("rate"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, power: float = 0.5, seed: int = 0) -> DataFrame:
