@@ -1,9 +1,10 @@
 """Exact top-k search by inner product, with the no-random-access threshold algorithm.
 
-Every vector component is a list of rows sorted by value. A query reads the lists of its components
-in step, from the end that adds most to its score. For each row met so far, the values read give a
-lower and an upper bound of its score. Reading stops when a row not met yet cannot reach the k best
-lower bounds; the rows that still can are then scored in full.
+Every vector component is a list of rows sorted by value. The lists are read in step from both ends.
+A value not read yet lies between the two places reached, which gives every row a lower and an upper
+bound of its score. Reading stops for a query when a row that no list has shown yet cannot reach its
+k best lower bounds; the rows that still can are then scored in full. A block of queries shares the
+reading, and their bounds are matrix products.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from pyspark.sql import functions as F
 # Rows and queries of one search task: bounds its memory whatever the table's size.
 BLOCK_ROWS = 8192
 BLOCK_QUERIES = 1024
-FIRST_READ = 256
+# Queries whose bounds are held at once.
+QUERY_BATCH = 64
+# Shares of each list that are read, from either end, before the bounds are compared.
+STOPS = (0.25, 0.375)
 
 
 def quantize(rows: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -35,37 +39,38 @@ class SortedLists:
     """The sorted lists of one block of vectors."""
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        self.rows = np.argsort(vectors, axis=0, kind="stable").T.copy()
-        self.values = np.take_along_axis(vectors.T, self.rows, axis=1)
-
-    def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Rows among which are the ``k`` best and all their ties."""
+        # Whole numbers below 2 ** 52 and their halves are exact in floating point.
+        self.vectors = vectors.astype(np.float64)
+        order = np.argsort(vectors, axis=0, kind="stable")
+        n, columns = len(vectors), np.arange(vectors.shape[1])
+        self.stops = []
+        for share in STOPS if n else ():
+            depth = int(n * share)
+            unread = order[depth:n - depth]
+            low, high = self.vectors[unread[0], columns], self.vectors[unread[-1], columns]
+            middle, reach = self.vectors.copy(), np.zeros(vectors.shape)
+            middle[unread, columns] = (low + high) / 2
+            reach[unread, columns] = (high - low) / 2
+            self.stops.append((middle, reach, (low + high) / 2, (high - low) / 2))
+
+    def candidates(self, queries: np.ndarray, k: int) -> list[np.ndarray]:
+        """For each query, rows among which are its ``k`` best and all their ties."""
         n = len(self.vectors)
-        used = np.flatnonzero(query)
-        if n <= k or not len(used):
-            return np.arange(n)
-        weight, up = query[used], query[used] > 0
-        # What each list adds at least, wherever a row stands in it.
-        least = weight * np.where(up, self.values[used, 0], self.values[used, -1])
-        low = np.full(n, float(least.sum()))
-        met = np.zeros((n, len(used)), dtype=bool)
-        done, step = 0, min(FIRST_READ, n)
-        while done < n:
-            to = min(n, done + step)
-            ahead, back = np.arange(done, to), n - 1 - np.arange(done, to)
-            places = np.where(up[:, None], back, ahead)
-            rows = self.rows[used[:, None], places]
-            gains = weight[:, None] * self.values[used[:, None], places]
-            low += np.bincount(rows.ravel(), (gains - least[:, None]).ravel(), n)
-            met[rows, np.arange(len(used))[:, None]] = True
-            edge = gains[:, -1]
-            bar = np.partition(low, n - k)[n - k]
-            if edge.sum() < bar:
-                high = low + (~met) @ (edge - least).astype(np.float64)
-                return np.flatnonzero(high >= bar)
-            done, step = to, step * 2
-        return np.flatnonzero(low >= bar)
+        found = [np.arange(n)] * len(queries)
+        if n <= k:
+            return found
+        left = np.arange(len(queries))
+        for middle, reach, new_middle, new_reach in self.stops:
+            asked = queries[left].astype(np.float64)
+            centre, spread = asked @ middle.T, np.abs(asked) @ reach.T
+            bar = np.partition(centre - spread, n - k, axis=1)[:, n - k]
+            done = asked @ new_middle + np.abs(asked) @ new_reach < bar
+            for i in np.flatnonzero(done).tolist():
+                found[left[i]] = np.flatnonzero(centre[i] + spread[i] >= bar[i])
+            left = left[~done]
+            if not len(left):
+                break
+        return found
 
 
 def _search(k: int):
@@ -78,16 +83,18 @@ def _search(k: int):
         first = np.append(True, (ids[1:] != ids[:-1]) | (is_query[1:] != is_query[:-1]))
         ids, is_query, vectors = ids[first], is_query[first], vectors[first]
         row_ids, lists = ids[~is_query], SortedLists(vectors[~is_query])
+        query_ids, queries = ids[is_query], vectors[is_query]
         found = {"query_id": [], "vec_id": [], "score": []}
-        for query_id, query in zip(ids[is_query].tolist(), vectors[is_query]):
+        for at in range(0, len(queries), QUERY_BATCH):
             # One more than asked for: the query's own row may be among the best.
-            rows = lists.candidates(query, k + 1) if len(row_ids) else np.empty(0, np.int64)
-            rows = rows[row_ids[rows] != query_id]
-            scores = lists.vectors[rows] @ query
-            best = np.lexsort((row_ids[rows], -scores))[:k]
-            found["query_id"] += [query_id] * len(best)
-            found["vec_id"] += row_ids[rows[best]].tolist()
-            found["score"] += scores[best].tolist()
+            candidates = lists.candidates(queries[at:at + QUERY_BATCH], k + 1)
+            for query_id, query, rows in zip(query_ids[at:].tolist(), queries[at:], candidates):
+                rows = rows[row_ids[rows] != query_id]
+                scores = (lists.vectors[rows] @ query.astype(np.float64)).astype(np.int64)
+                best = np.lexsort((row_ids[rows], -scores))[:k]
+                found["query_id"] += [query_id] * len(best)
+                found["vec_id"] += row_ids[rows[best]].tolist()
+                found["score"] += scores[best].tolist()
         return pa.table({c: pa.array(v, pa.int64()) for c, v in found.items()})
     return run
 
