@@ -23,9 +23,9 @@ from fathom.llm.tables import text_slices
 WINDOW = 2048
 END_ID = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # Pieces of text whose ids a worker remembers.
-KNOWN_PIECES = 1 << 21
+KNOWN_PIECES = 1 << 19
 # Pieces that are encoded in one go.
 JOINED_PIECES = 500
 
