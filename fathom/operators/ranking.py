@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fathom.session import work_folder
+
 
 def write_sorted_groups(df: DataFrame, path: str, group: str, order: list[Column],
                         mode: str = "errorifexists") -> None:
@@ -46,22 +48,15 @@ def positions_in_groups(df: DataFrame, group: str, order: list[Column], pos_col:
     skewed.
     """
     spark = df.sparkSession
-    # An explicit range count: adaptive execution leaves it alone, so partition ids, which
-    # both the per-slice counts and the join back rely on, are the same in every branch.
     n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(group), *order)
-              .sortWithinPartitions(F.col(group), *order)
-              .withColumn("_slice", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id()))
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # Both branches below must see one range exchange (one set of sampled bounds).
-        # Spark reuses identical exchanges by default; without that, number rows once
-        # into a work table.
-        from fathom.session import work_folder
-
-        folder = work_folder(spark, "positions")
-        ranged.write.parquet(folder)
-        ranged = spark.read.parquet(folder)
+    # The numbered rows are written once: planned twice, the ranges would be sampled twice and
+    # differ, and offsets of one set of ranges would be added to rows of the other.
+    folder = work_folder(spark, "positions")
+    (df.repartitionByRange(n, F.col(group), *order)
+     .sortWithinPartitions(F.col(group), *order)
+     .withColumn("_slice", F.spark_partition_id())
+     .withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder))
+    ranged = spark.read.parquet(folder)
     slices = ranged.groupBy("_slice", group).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

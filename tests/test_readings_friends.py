@@ -54,10 +54,11 @@ def test_reading_rules(spark):
     lines = ["2016-10-01 12:21:05 34", "2016-10-01 12:21:05 34 ", " 2016-10-01 12:21:05 34",
              "2016-10-01  12:21:05 34", "2016-10-01 12:21:05", "2016-10-01 12:21:05 NA",
              "2016-10-01 12:21:05 23.5", "2016-10-01 12:21:05 -3", "2016-10-01\t12:21:05 3",
-             "2016-02-30 12:21:05 3", "2016-10-01 12:21:05 3 4", ""]
+             "2016-02-30 12:21:05 3", "2016-10-01 12:21:05 3 4", "", "2016-10-01 12:21:05 3\r",
+             "2016-10-01 12:21:05 3\u2028"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r.p.valid for r in df.select(parse_reading(F.col("line")).alias("p")).collect()]
-    assert got == [True, True, False, False, False, False, False, True, False, False, False, False]
+    assert got == [True, True, False, False, False, False, False, True, False, False, False, False, False, False]
 
 
 def test_suggestion_shapes(spark):
@@ -65,11 +66,9 @@ def test_suggestion_shapes(spark):
     assert G.neighbour_pairs(G.adjacency(tri)).count() == 6
     cyc = spark.createDataFrame([("a\tb",), ("b\tc",), ("c\td",), ("d\ta",)], "line string")
     assert G.neighbour_pairs(G.adjacency(cyc)).count() == 8
-    golden = spark.createDataFrame([("tim\thui",), ("jack\thang",), ("scott\ttiger",), ("tiger\tcat",),
-                                    ("hui\thang",)], "line string")
-    pairs = {(r.person, r.candidate) for r in G.neighbour_pairs(G.adjacency(golden)).collect()}
-    assert pairs == {("hui", "jack"), ("jack", "hui"), ("hang", "tim"), ("tim", "hang"),
-                     ("cat", "scott"), ("scott", "cat")}
+    path = spark.createDataFrame([("ann\tbea",), ("cal\tbea",), ("dee\teve",), ("cal\tfay",)], "line string")
+    pairs = {(r.person, r.candidate) for r in G.neighbour_pairs(G.adjacency(path)).collect()}
+    assert pairs == {("ann", "cal"), ("cal", "ann"), ("bea", "fay"), ("fay", "bea")}
 
 
 def test_star_salting_matches_plain_join(spark):
@@ -90,3 +89,13 @@ def test_positions_in_groups(spark):
         ordered = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2]))
         expect.update({(k, r[2]): i for i, r in enumerate(ordered)})
     assert {(r.k, r.m): r.pos for r in got} == expect
+
+
+def test_positions_of_a_list_larger_than_the_range_sample(spark):
+    n = 400_000
+    df = spark.range(n).select(F.when(F.col("id") % 5 == 0, F.col("id") % 1000).otherwise(-1).cast("string").alias("k"),
+                               F.xxhash64("id").alias("seq"), F.repeat(F.lit("v"), 20).alias("value"))
+    got = positions_in_groups(df, "k", [F.col("seq").desc()], n_ranges=16)
+    sizes = got.groupBy("k").agg(F.count("*").alias("n"), F.countDistinct("pos").alias("places"), F.max("pos").alias("last"))
+    assert got.count() == n
+    assert sizes.filter("n != places or last != n - 1").count() == 0
