@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fathom.functions.tokens import split_keep_inner
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_reading(line: Column) -> Column:
@@ -37,8 +37,12 @@ def parse_loose_integer(text: Column) -> Column:
     return F.when(trimmed.rlike(INTEGER_PATTERN), trimmed.try_cast("int"))
 
 
-ISO_MILLIS_Z_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
-PLAIN_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ISO_MILLIS_Z_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
+PLAIN_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
+# The most milliseconds that fit in a timestamp, which counts microseconds in 64 bits.
+MAX_MILLIS = (2**63 - 1) // 1000
 
 
 def parse_flexible_timestamp(text: Column) -> Column:
@@ -48,7 +52,8 @@ def parse_flexible_timestamp(text: Column) -> Column:
     Digits are tried first because a run of digits such as ``12345`` would otherwise
     parse as a year.
     """
-    millis = F.when(text.rlike(INTEGER_PATTERN), F.timestamp_millis(text.try_cast("bigint")))
+    count = text.try_cast("bigint")
+    millis = F.when(text.rlike(INTEGER_PATTERN) & count.between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_millis(count))
     iso = F.when(text.rlike(ISO_MILLIS_Z_PATTERN),
                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")))
     plain = F.when(text.rlike(PLAIN_DATETIME_PATTERN), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))

@@ -33,7 +33,7 @@ def _literal_regex(sep: str) -> str:
 def split_keep_inner(line: Column, sep: str) -> Column:
     """Array of fields of ``line`` cut at ``sep``, trailing empty fields removed."""
     pattern = _literal_regex(sep)
-    stripped = F.regexp_replace(line, "(" + pattern + ")+$", "")
+    stripped = F.regexp_replace(line, "(" + pattern + ")+\\z", "")
     return (
         F.when(line.isNull(), F.lit(None))
         .when(line == "", F.array(F.lit("")))

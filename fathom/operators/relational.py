@@ -87,23 +87,18 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
     return df.select(*[c for c in df.columns if c in declared.fieldNames()]).to(declared)
 
 
-def outer_join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str,
-                         max_dim_rows: int = 100_000) -> DataFrame:
-    """Right or full outer equi-join of a large table with a small dimension table.
-
-    Spark can neither broadcast a full outer join nor split skewed keys on the
-    preserved side of one, so a hot key would put all its rows in one task. Once the
-    dimension is counted and found under ``max_dim_rows`` it is broadcast into an
-    inner (right) or left (full) join, which never shuffles the large table; the
-    dimension rows nobody matched are found against the large table's distinct keys
-    (a two-phase aggregate) and added with the large table's columns null. Past the
-    bound this is the plain outer join.
+def outer_join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str) -> DataFrame:
+    """Right or full outer equi-join of a large table with a dimension table.
+
+    Spark can neither broadcast the preserved side of an outer join nor split its skewed
+    keys. So the matches come from an inner (right) or left (full) join, which it can plan
+    either way by the dimension's size, and the dimension rows nobody matched, found
+    against the large table's distinct keys (a two-phase aggregate), are added with the
+    large table's columns null.
     """
     if how not in ("right", "full"):
         raise ValueError(f"outer_join_dimension handles right and full joins, not {how}")
-    if dim.count() > max_dim_rows:
-        return fact.join(dim, key, how)
-    matched = fact.join(F.broadcast(dim), key, "inner" if how == "right" else "left")
+    matched = fact.join(dim, key, "inner" if how == "right" else "left")
     used = fact.select(key).filter(F.col(key).isNotNull()).distinct()
     unmatched = dim.join(used, key, "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)

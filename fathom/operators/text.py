@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fathom.session import work_folder
+
 from fathom.functions.tokens import split_keep_inner, whitespace_tokens
 
 
@@ -67,27 +69,23 @@ def log_search_lines(lines: DataFrame, patterns: list[str], col: str = "line") -
 LINE_KEY = ["source_file", "byte_offset"]
 
 
-def token_counts_once_per_key(lines: DataFrame, tokens, keys: list[str] = LINE_KEY, col: str = "line",
-                              max_repeated_keys: int = 1_000_000) -> DataFrame:
+def token_counts_once_per_key(lines: DataFrame, tokens, keys: list[str] = LINE_KEY, col: str = "line") -> DataFrame:
     """``(word, n)`` over ``tokens(line)``, counting each key's line once when rows equal
     in ``keys`` are copies of one line.
 
     Dropping copies directly shuffles every line with its text. Instead only the keys
     are shuffled, to find the keys delivered more than once; words are counted over all
     rows (pre-aggregated per task), and the words of the extra copies are subtracted.
-    The repeated keys are broadcast to pick out their lines, which is done only after
-    counting them: past ``max_repeated_keys`` the job falls back to dropping copies
-    with a full shuffle.
+    The repeated keys are written to a work table, whose size tells Spark whether the join
+    that picks out their lines can broadcast them.
     """
-    repeated = (lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-                .filter(F.col("_copies") > 1))
-    if repeated.count() > max_repeated_keys:
-        once = lines.dropDuplicates(keys)
-        words = once.select(F.explode(tokens(F.col(col))).alias("word"))
-        return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    spark, folder = lines.sparkSession, work_folder(lines.sparkSession, "repeated-keys")
+    (lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+     .filter(F.col("_copies") > 1).write.parquet(folder))
+    repeated = spark.read.parquet(folder)
     everything = (lines.select(F.explode(tokens(F.col(col))).alias("word"))
                   .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    copies = lines.join(F.broadcast(repeated), keys).dropDuplicates(keys)
+    copies = lines.join(repeated, keys).dropDuplicates(keys)
     extra = (copies.select(F.explode(tokens(F.col(col))).alias("word"), (F.col("_copies") - 1).alias("w"))
              .groupBy("word").agg(F.sum("w").alias("extra")))
     return everything.join(extra, "word", "left").select(

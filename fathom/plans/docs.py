@@ -213,6 +213,23 @@ def doc_project_fields(spark: SparkSession, root: str, fields: tuple = ("name",
     return _docs(spark, root).select("_id", *[D.string_value(_v(), f).alias(f) for f in fields])
 
 
+def doc_project_exclude(spark: SparkSession, root: str, excluded: str = "name") -> DataFrame:
+    """Every document without one top-level field; all others keep their value and type."""
+    rest = F.map_filter(D.as_field_map(F.col("doc")), lambda name, _: name != excluded)
+    return read_table(spark, root, "user_docs").select("_id", F.to_json(rest).alias("doc"))
+
+
+DOC_FILTER_NOT_EQUAL_SQL = f"""
+SELECT _id, {_str('region')} AS region FROM user_docs WHERE {_str('region')} IS DISTINCT FROM '月湾区'
+"""
+
+
+def doc_filter_not_equal(spark: SparkSession, root: str, region: str = "月湾区") -> DataFrame:
+    """Documents whose region is not ``region``, with those that have no text there."""
+    return (_docs(spark, root).filter(~D.string_equals(_v(), "region", region))
+            .select("_id", D.string_value(_v(), "region").alias("region")))
+
+
 DOCS_COUNT_BY_REGION_SQL = f"""
 WITH c AS (SELECT {_str('region')} AS region, count(*) AS n FROM user_docs GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, region ASC NULLS LAST) AS INTEGER) AS rank, region, n FROM c

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fathom.functions.tokens import whitespace_tokens
 from fathom.operators import text as T
 from fathom.session import work_folder
 from fathom.sources.tables import distinct_lines, read_table
@@ -141,3 +142,60 @@ def export_error_lines(spark: SparkSession, root: str, out: str | None = None,
     matches = distinct_lines(T.log_search_lines(read_table(spark, root, "text_lines"), ["ERROR"]))
     write_bounded_files(matches, out, max_rows_per_file)
     return spark.read.parquet(out)
+
+
+WORD_FILE_INDEX_SQL = """
+WITH once AS (SELECT DISTINCT source_file, byte_offset, line FROM text_lines),
+w AS (SELECT source_file, unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM once)
+SELECT word, source_file, count(*) AS n, count(*) OVER (PARTITION BY word) AS n_files FROM w GROUP BY word, source_file
+"""
+
+
+def word_file_index(spark: SparkSession, root: str) -> DataFrame:
+    """For each word the files that hold it, with its count in each and the number of files.
+
+    Counts are summed per task before the shuffle, so a frequent word sends one row for each
+    task and file. The number of files comes from a join with a second such count.
+    """
+    words = distinct_lines(_lines(spark, root)).select("source_file", F.explode(whitespace_tokens(F.col("line"))).alias("word"))
+    counts = words.groupBy("word", "source_file").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")), "word").select(
+        "word", "source_file", "n", "n_files")
+
+
+# Date, level, component and message of a log line; thread names stand in brackets.
+LOG_LINE_PATTERN = (r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}),([0-9]{3}) ([^ ]+) \[([^\]]+)\] ([^ ]+) - "
+                    r"((?s:.*))\z")
+
+LOG_ERROR_REPORT_SQL = r"""
+WITH once AS (SELECT DISTINCT source_file, byte_offset, line FROM text_lines),
+p AS (SELECT regexp_extract(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}),[0-9]{3} ([^ ]+) \[[^\]]+\] ([^ ]+) - ',
+                            ['day', 'clock', 'level', 'component']) AS x FROM once)
+SELECT CAST(x.day AS DATE) AS day, x.component AS component, count(*) AS n_lines, count(*) FILTER (x.level = 'ERROR') AS n_errors
+FROM p WHERE try_cast(x.day || ' ' || x.clock AS TIMESTAMP) IS NOT NULL AND x.day != '' GROUP BY 1, 2
+"""
+
+
+def log_error_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Log lines and errors per day and component.
+
+    The lines are first parsed into a table under ``out``: ``log`` holds the typed log lines and
+    ``other`` all lines of another form, word for word.
+    """
+    out = out or work_folder(spark, "log-report")
+
+    def part(i: int):
+        return F.regexp_extract("line", LOG_LINE_PATTERN, i)
+
+    parsed = distinct_lines(_lines(spark, root)).withColumn(
+        "logged_at", F.try_to_timestamp(F.concat(part(1), F.lit(" "), part(2), F.lit("."), part(3)),
+                                        F.lit("yyyy-MM-dd HH:mm:ss.SSS")))
+    names = {4: "level", 5: "thread", 6: "component", 7: "message"}
+    typed = parsed.select(
+        "source_file", "byte_offset", "logged_at", *(F.when(F.col("logged_at").isNotNull(), part(i)).alias(n) for i, n in names.items()),
+        F.when(F.col("logged_at").isNull(), F.col("line")).alias("line"),
+        F.when(F.col("logged_at").isNull(), "other").otherwise("log").alias("form"))
+    typed.write.partitionBy("form").parquet(out)
+    log = spark.read.schema(typed.schema).parquet(out).filter("form = 'log'")
+    return log.groupBy(F.to_date("logged_at").alias("day"), "component").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("level") == "ERROR").cast("bigint").alias("n_errors"))

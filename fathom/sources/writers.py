@@ -20,7 +20,7 @@ def write_text_pairs(df: DataFrame, path: str, key: str, value: str, style: str
         line = F.format_string("(%s,%s)", F.col(key), F.col(value).cast("string"))
     else:
         raise ValueError(f"unknown text pair style: {style}")
-    df.select(line.alias("value")).write.mode(mode).text(path)
+    df.select(line.alias("value")).write.mode(mode).text(path, lineSep="\n")
 
 
 def read_text_pairs(spark: SparkSession, path: str, key: str, value: str,
@@ -30,7 +30,7 @@ def read_text_pairs(spark: SparkSession, path: str, key: str, value: str,
     The value is taken after the last separator, so keys may themselves hold the
     separator characters of the other style.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep="\n")
     if style == "tab":
         body = F.col("value")
         sep = "\t"

@@ -3,7 +3,7 @@ selection, offset buckets, substring grep over united streams, block lists, runn
 totals and per-occurrence running counts.
 
 Every job keys its output by the producer's ``batch_id`` carried in the data, not by
-Spark's micro-batch number. A micro-batch may hold several producer batches (bounded by
+Spark's micro-batch number, which only serves sources without one. A micro-batch may hold several producer batches (bounded by
 ``max_files``) without changing any result, because counts group by ``batch_id`` and
 running values are assigned in ``batch_id`` order. Producer batches must arrive in
 order and each whole within one micro-batch (one file per batch does that).
@@ -35,7 +35,10 @@ def batch_counts(lines: DataFrame) -> DataFrame:
 
 
 def _per_batch(out: str, compute):
+    """Write ``compute(batch)`` for each micro-batch, whose number stands in for a missing ``batch_id``."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        if "batch_id" not in batch.columns:
+            batch = batch.withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
         sinks.write_epoch(compute(batch), out, epoch_id)
     return handle
 
@@ -57,7 +60,7 @@ def batch_counts_result(spark: SparkSession, out: str, schema: str = COUNT_SCHEM
 def start_topic_word_counts(messages: DataFrame, topics: list[str], out: str, checkpoint: str,
                             trigger: dict | None = None):
     """Per-batch word counts over the messages of ``topics``; message keys are ignored."""
-    chosen = messages.filter(F.col("topic").isin(*topics)).select("batch_id", "line")
+    chosen = messages.filter(F.col("topic").isin(*topics))
     return start_batch_word_counts(chosen, out, checkpoint, trigger)
 
 

@@ -45,24 +45,19 @@ def test_employee_jobs_odd_rows(spark, odd, fn, sql):
 
 
 def test_salary_goldens(spark):
-    rows = [("Michael", 3000), ("Andy", 4500), ("Justin", 3500), ("Berta", 4000), ("Andy", 2880)]
-    df = spark.createDataFrame(rows, "name string, salary int")
+    # Eight values of mean 5 whose squared distances from it add up to 32.
+    df = spark.createDataFrame([(v,) for v in (2, 4, 4, 4, 5, 5, 7, 9)], "salary int")
     r = df.agg(F.var_pop("salary"), F.var_samp("salary"), F.stddev_pop("salary"),
                F.stddev_samp("salary"), F.avg("salary")).collect()[0]
-    assert r[0] == pytest.approx(371104.0)
-    assert r[1] == pytest.approx(463880.0)
-    assert r[2] == pytest.approx(609.183059514954)
-    assert r[3] == pytest.approx(681.0873659083686)
-    assert r[4] == pytest.approx(3576.0)
+    assert list(r) == pytest.approx([4.0, 32 / 7, 2.0, (32 / 7) ** 0.5, 5.0])
 
 
 def test_udaf_nan_and_nulls(spark):
     register_average_udaf(spark, "test_average")
-    df = spark.createDataFrame([("a", 3000), ("a", 4500), ("a", 3500), ("a", 4000), ("b", None)],
-                               "k string, v bigint")
+    df = spark.createDataFrame([("a", 10), ("a", 20), ("a", 60), ("b", None)], "k string, v bigint")
     df.createOrReplaceTempView("udaf_input")
     got = {r.k: r.m for r in spark.sql("SELECT k, test_average(v) AS m FROM udaf_input GROUP BY k").collect()}
-    assert got["a"] == 3750.0 and math.isnan(got["b"])
+    assert got["a"] == 30.0 and math.isnan(got["b"])
 
 
 def test_mergeable_average_independent_of_partitioning(spark):
@@ -115,12 +110,11 @@ def test_employee_records_conform(spark, data_dir, which):
 
 
 @pytest.mark.parametrize("how", ["right", "full"])
-@pytest.mark.parametrize("bound", [0, 100])
-def test_outer_join_dimension_matches_plain_join(spark, how, bound):
+def test_outer_join_dimension_matches_plain_join(spark, how):
     from fathom.operators.relational import outer_join_dimension
 
     fact = spark.createDataFrame([(1, 10), (2, 10), (3, None), (4, 99), (5, 10)], "id int, k int")
     dim = spark.createDataFrame([(10, "a"), (20, "b"), (None, "n")], "k int, name string")
-    got = sorted(map(repr, outer_join_dimension(fact, dim, "k", how, bound).select("id", "k", "name").collect()))
+    got = sorted(map(repr, outer_join_dimension(fact, dim, "k", how).select("id", "k", "name").collect()))
     want = sorted(map(repr, fact.join(dim, "k", how).select("id", "k", "name").collect()))
     assert got == want

@@ -32,11 +32,9 @@ def scratch_root(spark, tables: dict) -> str:
 
 @pytest.fixture(scope="module")
 def staff_root(spark):
-    emp = [(1, "Michael", 1, "translator", 3000, None), (2, "Andy", 2, "wanted", 4500, None),
-           (3, "Justin", 2, "wanted", 3500, None), (4, "Berta", 3, "java", 4000, None),
-           (5, "Ken", 8, "java", 2880, None)]
-    dept = [(1, "International Department"), (2, "Personnel Department"), (3, "Technology Department"),
-            (4, "Human Resource Department")]
+    emp = [(11, "Orla", 1, "welder", 5200, 31), (12, "Pim", 1, "driver", 4100, None), (13, "Quill", 3, "cook", 2600, 45),
+           (14, "Rhea", 4, "cook", 3900, 28), (15, "Sol", 9, "welder", 3300, 52), (16, "Tam", None, "driver", 2800, 39)]
+    dept = [(1, "Workshop"), (3, "Canteen"), (4, "Depot"), (5, "Archive"), (6, "Garden")]
     return scratch_root(spark, {
         "employees": (emp, "emp_no bigint, emp_name string, dept_no int, job string, salary int, age bigint"),
         "departments": (dept, "dept_no int, dept_name string")})
@@ -47,24 +45,21 @@ def test_join_row_counts(spark, staff_root):
         ("inner", EMP.emp_dept_inner), ("full", EMP.emp_dept_full), ("left", EMP.emp_dept_left),
         ("right", EMP.emp_dept_right), ("semi", EMP.emp_dept_semi), ("anti", EMP.emp_dept_anti),
         ("cross_on", EMP.emp_dept_cross_on), ("natural", EMP.emp_dept_natural)]}
-    assert counts == {"inner": 4, "full": 6, "left": 5, "right": 5, "semi": 4, "anti": 1, "cross_on": 4, "natural": 4}
-    assert [r.emp_name for r in EMP.emp_dept_anti(spark, staff_root).collect()] == ["Ken"]
+    assert counts == {"inner": 4, "full": 8, "left": 6, "right": 6, "semi": 4, "anti": 2, "cross_on": 4, "natural": 4}
+    assert sorted(r.emp_name for r in EMP.emp_dept_anti(spark, staff_root).collect()) == ["Sol", "Tam"]
     assert len(EMP.emp_dept_natural(spark, staff_root).columns) == 7
 
 
 @pytest.fixture(scope="module")
 def docs_root(spark):
-    # Made-up documents: one with a text age and no dates, the rest numeric.
-    def doc(name, age, region, stamp=None):
-        d = {"name": name, "age": age, "region": region, "address": "somewhere"}
-        if stamp is not None:
-            d["birthday"] = stamp
-            d["createTime"] = {"$date": stamp.replace(" ", "T") + "Z"}
-        return json.dumps(d, ensure_ascii=False)
-
-    rows = [("100", doc("张家100", "100", "黄埔区")), ("1", doc("张三", 10, "天河区", "1989-01-02 11:22:33")),
-            ("2", doc("李四", 20, "番禺区", "1989-01-02 11:32:33")), ("3", doc("王五", 30, "黄埔区", "1993-01-02 11:22:33"))]
-    rows += [(str(i), doc(f"张家{i}", 20 + i, "黄埔区", f"{1990 + i}-01-02 11:22:33")) for i in range(4, 11)]
+    # Documents made up for the test: the first has its age as text and no dates.
+    def doc(name, age, region, born=None):
+        dates = {"birthday": born, "createTime": {"$date": born.replace(" ", "T") + "Z"}} if born else {}
+        return json.dumps({"region": region, "age": age, "name": name, "info": {"name": name}, **dates})
+
+    rows = [("k1", doc("Ada", "41", "Harbour")), ("k2", doc("Bo", 17, "Hill", "2001-03-04 05:06:07")),
+            ("k3", doc("Cy", 33, "Harbour", "2001-03-04 05:40:00")), ("k4", doc("Di", 41, "Harbour", "2004-07-01 00:00:00")),
+            ("k5", doc("Ed", 33.5, "Marsh", "2010-12-31 23:59:59")), ("k6", doc("Flo", 40, "Hill", "2012-02-29 12:00:00"))]
     return scratch_root(spark, {"user_docs": (rows, "_id string, doc string")})
 
 
@@ -73,25 +68,32 @@ def ids(df):
 
 
 def test_document_filters(spark, docs_root):
-    # The text age "100" never matches a numeric range.
-    assert ids(DOCS.doc_filter_age_range(spark, docs_root, 25, 30)) == sorted(["3"] + [str(i) for i in range(5, 11)])
-    assert ids(DOCS.doc_filter_region_age(spark, docs_root, "黄埔区", 28)) == ["8"]
-    assert ids(DOCS.doc_birthday_text_range(spark, docs_root, "1989-01-02 11:32:33", "1995-01-02 11:22:33")) == \
-        ["2", "3", "4", "5"]
-    assert ids(DOCS.doc_create_time_range(spark, docs_root, "1993-01-02 11:22:33", "1998-01-02 11:22:33")) == \
-        ["3", "4", "5", "6", "7"]
-    assert ids(DOCS.doc_birthday_regex(spark, docs_root, "1989-01-02 1")) == ["1", "2"]
+    # The text age "41" never matches a number.
+    assert ids(DOCS.doc_filter_age_range(spark, docs_root, 33, 41)) == ["k3", "k4", "k5", "k6"]
+    assert ids(DOCS.doc_filter_region_age(spark, docs_root, "Harbour", 41)) == ["k4"]
+    assert ids(DOCS.doc_filter_not_equal(spark, docs_root, "Harbour")) == ["k2", "k5", "k6"]
+    span = ("2001-03-04 05:40:00", "2010-12-31 23:59:59")
+    assert ids(DOCS.doc_birthday_text_range(spark, docs_root, *span)) == ["k3", "k4", "k5"]
+    assert ids(DOCS.doc_create_time_range(spark, docs_root, *span)) == ["k3", "k4"]
+    assert ids(DOCS.doc_birthday_regex(spark, docs_root, "2001-03-04 05:")) == ["k2", "k3"]
     counts = {r.region: r.n for r in DOCS.docs_count_by_region(spark, docs_root).collect()}
-    assert counts == {"黄埔区": 9, "天河区": 1, "番禺区": 1}
-    page = DOCS.docs_page_by_id(spark, docs_root, 1, 5).orderBy("pos").collect()
-    assert [r._id for r in page] == ["8", "7", "6", "5", "4"]
+    assert counts == {"Harbour": 3, "Hill": 2, "Marsh": 1}
+    page = DOCS.docs_page_by_id(spark, docs_root, 1, 3).orderBy("pos").collect()
+    assert [r._id for r in page] == ["k5", "k4", "k3"]
+
+
+def test_document_without_one_field(spark, docs_root):
+    before = {r._id: json.loads(r.doc) for r in spark.read.parquet(f"{docs_root}/user_docs.parquet").collect()}
+    after = {r._id: json.loads(r.doc) for r in DOCS.doc_project_exclude(spark, docs_root).collect()}
+    assert after == {i: {k: v for k, v in doc.items() if k != "name"} for i, doc in before.items()}
 
 
 @pytest.fixture(scope="module")
 def search_root(spark):
-    rows = [("a", 1, "张三", "23", ["java"], None, None, None), ("b", 2, "张三", " 23 ", None, None, None, None),
-            ("c", 3, "李四", "22", [], None, None, None), ("d", 4, "李四之", "22", None, None, None, None),
-            ("e", 5, "Tim Ho", "21", None, None, None, None), ("f", 6, "Scott", "80", None, None, None, None)]
+    rows = [("p1", 1, "Mona", "64", ["oak"], None, None, None), ("p2", 2, "Mona", " 19 ", None, None, None, None),
+            ("p3", 3, "Nils", "19", [], None, None, None), ("p4", 4, "Olga", "19", None, None, None, None),
+            ("p5", 5, "Nils", "7", None, None, None, None), ("p6", 6, "Mona", "x", None, None, None, None),
+            ("p7", 7, "Olga", "64", None, None, None, None)]
     schema = ("_id string, id bigint, name string, age string, tags array<string>, birthday string, "
               "gender string, address string")
     return scratch_root(spark, {"search_docs": (rows, schema)})
@@ -99,22 +101,20 @@ def search_root(spark):
 
 def test_search_facets_and_range(spark, search_root):
     facets = {(r.facet, r.value): r.n for r in SEARCH.search_facets(spark, search_root).collect()}
-    assert facets == {("age", "22"): 2, ("age", "23"): 2, ("age", "21"): 1, ("age", "80"): 1,
-                      ("name", "张三"): 2, ("name", "Scott"): 1, ("name", "Tim Ho"): 1, ("name", "李四"): 1,
-                      ("name", "李四之"): 1}
+    assert facets == {("age", "19"): 3, ("age", "64"): 2, ("age", "7"): 1,
+                      ("name", "Mona"): 3, ("name", "Nils"): 2, ("name", "Olga"): 2}
     ranked = [r.value for r in SEARCH.search_facets(spark, search_root).filter("facet = 'age'").orderBy("rank").collect()]
-    assert ranked == ["22", "23", "21", "80"]
-    hits = sorted(r.name for r in SEARCH.search_age_range(spark, search_root, 23, 100).collect())
-    assert hits == ["Scott", "张三", "张三"]
+    assert ranked == ["19", "64", "7"]
+    assert sorted(r.name for r in SEARCH.search_age_range(spark, search_root, 20, 100).collect()) == ["Mona", "Olga"]
 
 
 def test_merged_partition_schema(spark):
     root = tempfile.mkdtemp(prefix="merge-")
-    spark.createDataFrame([(i, i * i) for i in range(1, 6)], "value int, square int").write.parquet(root + "/key=1")
-    spark.createDataFrame([(i, i ** 3) for i in range(6, 11)], "value int, cube int").write.parquet(root + "/key=2")
+    spark.createDataFrame([(7, 120), (8, 95)], "station int, rain int").write.parquet(root + "/year=2001")
+    spark.createDataFrame([(7, 14), (9, 22), (9, 31)], "station int, wind int").write.parquet(root + "/year=2002")
     df = read_merged_parquet(spark, root)
-    assert df.columns == ["value", "square", "cube", "key"]
-    assert df.filter("key = 2").agg(F.count("square"), F.count("cube")).first() == (0, 5)
+    assert df.columns == ["station", "rain", "wind", "year"]
+    assert df.filter("year = 2002").agg(F.count("rain"), F.count("wind")).first() == (0, 3)
 
 
 def test_cell_deletes_null_fields(spark):

@@ -236,3 +236,14 @@ def test_state_store_running_counts_equal_table_state(spark, run_dir):
         results.append(sorted(tuple(r) for r in W.running_counts_result(spark, out).collect()))
     assert results[0] == results[1]
     assert (0, "hello", 2) in results[1] and (1, "hello", 3) in results[1]
+
+
+def test_topic_counts_of_a_source_without_batch_ids(spark, tmp_path):
+    schema = "topic string, partition int, msg_offset bigint, line string"
+    rows = [("news", 0, 0, "a b a"), ("news", 1, 0, "b"), ("other", 0, 0, "a")]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/in")
+    messages = spark.readStream.schema(schema).parquet(f"{tmp_path}/in")
+    query = W.start_topic_word_counts(messages, ["news"], f"{tmp_path}/out", f"{tmp_path}/ck", {"availableNow": True})
+    sinks.run_to_end(query)
+    got = W.batch_counts_result(spark, f"{tmp_path}/out").collect()
+    assert sorted(tuple(r) for r in got) == [(0, "a", 2), (0, "b", 2)]

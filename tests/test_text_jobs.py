@@ -67,7 +67,7 @@ def test_export_error_lines(spark, sf001, tmp_path):
         assert spark.read.parquet(str(f)).count() <= 50
 
 
-def test_copies_counted_once_on_both_paths(spark):
+def test_copies_counted_once(spark):
     from fathom.functions.tokens import whitespace_tokens
     from fathom.operators.text import log_search_counts_once_per_key, token_counts_once_per_key
 
@@ -75,8 +75,41 @@ def test_copies_counted_once_on_both_paths(spark):
             ("f", 6, "b ERROR MySQL"), ("g", 0, "ERROR c"), ("g", 8, ""), ("g", 9, "   ")]
     df = spark.createDataFrame(rows, "source_file string, byte_offset bigint, line string")
     want = {"a": 2, "b": 2, "ERROR": 2, "MySQL": 1, "c": 1}
-    fast = {r.word: r.n for r in token_counts_once_per_key(df, whitespace_tokens).collect()}
-    full = {r.word: r.n for r in token_counts_once_per_key(df, whitespace_tokens, max_repeated_keys=0).collect()}
-    assert fast == full == want
+    got = {r.word: r.n for r in token_counts_once_per_key(df, whitespace_tokens).collect()}
+    assert got == want
     counts = log_search_counts_once_per_key(df, "ERROR", "MySQL").first()
     assert (counts.n_first, counts.n_both) == (2, 1)
+
+
+def test_line_ends_inside_fields(spark, tmp_path):
+    from fathom.functions.parse import parse_flexible_timestamp, parse_loose_integer
+    from fathom.functions.tokens import split_keep_inner
+    from fathom.sources.files import read_csv, write_csv
+    from fathom.sources.writers import read_text_pairs, write_text_pairs
+
+    texts = spark.createDataFrame([(x,) for x in ("a,\r", "a,\u2028", "a,\u0085", "a,,")], "line string")
+    assert [len(r[0]) for r in texts.select(split_keep_inner(F.col("line"), ",")).collect()] == [2, 2, 2, 1]
+    odd = spark.createDataFrame([("23\n", "9" * 17), ("23", "9" * 16), (" 7 ", "-1000")], "age string, born string")
+    rows = odd.select(parse_loose_integer(F.col("age")).alias("age"), parse_flexible_timestamp(F.col("born")).isNull().alias("none"))
+    assert [tuple(r) for r in rows.collect()] == [(None, True), (23, True), (7, False)]
+    pairs = spark.createDataFrame([("a\rb", 1), ("c", 2)], "word string, n bigint")
+    for style in ("tab", "tuple"):
+        write_text_pairs(pairs, f"{tmp_path}/{style}", "word", "n", style)
+        assert sorted(read_text_pairs(spark, f"{tmp_path}/{style}", "word", "n", style).collect()) == sorted(pairs.collect())
+    names = spark.createDataFrame([(" Ann ",)], "name string")
+    write_csv(names, f"{tmp_path}/names")
+    assert read_csv(spark, f"{tmp_path}/names").first().name == " Ann "
+
+
+def test_log_report_sets_other_lines_apart(spark, tmp_path):
+    # Log lines made up for the test.
+    lines = ["2024-05-06 07:08:09,010 ERROR [w-1] db - full", "2024-05-06 07:08:09,011 Error [w-1] db - ",
+             "2024-05-06 07:08:09,012 WARN [w 2] DB - ERROR", "2024-02-30 07:08:09,010 ERROR [w] db - no such day",
+             " 2024-05-06 07:08:09,010 ERROR [w] db - shifted", "2024-05-06 07:08:09,010 ERROR [w] db", "", None]
+    rows = [("app.log", 10 * i, line) for i, line in enumerate(lines)] * 2
+    spark.createDataFrame(rows, "source_file string, byte_offset bigint, line string").write.parquet(f"{tmp_path}/text_lines.parquet")
+    got = J.log_error_report(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert sorted((str(r.day), r.component, r.n_lines, r.n_errors) for r in got) == [
+        ("2024-05-06", "DB", 1, 0), ("2024-05-06", "db", 2, 1)]
+    other = spark.read.parquet(f"{tmp_path}/out/form=other")
+    assert sorted(r.line or "" for r in other.collect()) == sorted(line or "" for line in lines[3:])
