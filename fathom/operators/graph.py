@@ -3,18 +3,23 @@
 Suggestions pair every two neighbours of a person, so a vertex of degree ``d`` yields
 ``d * (d - 1)`` rows. A plain self-join on the shared neighbour puts all of them in the
 task that owns that neighbour; a few "star" vertices would then run alone for hours.
-``neighbour_pairs`` splits every vertex into as many salt buckets as its output needs:
-one side of the self-join is spread over the buckets by a hash of the person, the other
-side is copied into each bucket, and every task produces at most about
-``pairs_per_task`` rows. No degree cap is applied; every pair is produced exactly once.
+``neighbour_pairs`` lays the pairs of a popular vertex out as a grid: its neighbours are
+cut into parts, and each pair of parts is a cell of its own with at most about
+``pairs_per_task`` pairs. A neighbour is copied once for each part, so a vertex costs about
+``2 * d * d / sqrt(pairs_per_task)`` copies. No degree cap is applied; every pair is
+produced exactly once.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathom.functions.tokens import split_keep_inner
+from fathom.operators.ranking import top_n_per_group
+from fathom.session import stored
 
 DEFAULT_PAIRS_PER_TASK = 5_000_000
 
@@ -39,18 +44,20 @@ def neighbour_pairs(edges: DataFrame, pairs_per_task: int = DEFAULT_PAIRS_PER_TA
     """``(person, candidate, via)`` for every ordered pair of different neighbours of ``via``.
 
     ``edges`` must be a distinct, symmetric ``(src, dst)`` table. Existing friendships
-    are not removed: a triangle gives 6 rows and a 4-cycle 8.
+    are not removed: a triangle gives 6 rows and a 4-cycle 8. Only the vertices with more
+    than ``sqrt(pairs_per_task)`` neighbours are listed and cut into parts.
     """
-    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
-    buckets = degree.select(
-        F.col("src").alias("via"),
-        F.least(F.col("d"), F.ceil(F.col("d") * F.col("d") / F.lit(pairs_per_task))).cast("int").alias("n_salt"))
-    sided = edges.select(F.col("src").alias("via"), F.col("dst").alias("member")).join(buckets, "via")
-    persons = sided.select("via", F.col("member").alias("person"),
-                           F.pmod(F.xxhash64("member"), F.col("n_salt")).cast("int").alias("salt"))
-    candidates = sided.select("via", F.col("member").alias("candidate"),
-                              F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"))
-    pairs = persons.join(candidates, ["via", "salt"]).filter(F.col("person") != F.col("candidate"))
+    side = max(1, math.isqrt(pairs_per_task))
+    popular = stored(edges.groupBy(F.col("src").alias("via")).agg(F.ceil(F.count(F.lit(1)) / side).cast("int").alias("parts"))
+                     .filter("parts > 1"), "popular-vertices")
+    parts = F.coalesce("parts", F.lit(1))
+    sided = (edges.select(F.col("src").alias("via"), F.col("dst").alias("member")).join(popular, "via", "left")
+             .select("via", "member", F.pmod(F.xxhash64("member"), parts).cast("int").alias("part"),
+                     F.sequence(F.lit(0), parts - 1).alias("every")))
+    persons = sided.select("via", F.col("member").alias("person"), F.col("part").alias("row"), F.explode("every").alias("column"))
+    candidates = sided.select("via", F.col("member").alias("candidate"), F.explode("every").alias("row"),
+                              F.col("part").alias("column"))
+    pairs = persons.join(candidates, ["via", "row", "column"]).filter(F.col("person") != F.col("candidate"))
     return pairs.select("person", "candidate", "via")
 
 
@@ -61,3 +68,16 @@ def mutual_counts(pairs: DataFrame) -> DataFrame:
     neighbours; the count is pre-aggregated in every task before the shuffle.
     """
     return pairs.groupBy("person", "candidate").agg(F.count(F.lit(1)).alias("n_mutual"))
+
+
+def recommendations(counts: DataFrame, edges: DataFrame, n: int) -> DataFrame:
+    """``(person, rank, candidate, n_mutual)``: up to ``n`` people a person is not friends with yet,
+    most mutual friends first, ties by name.
+
+    ``counts`` comes from ``mutual_counts``. A popular person's candidates are cut to ``n`` in
+    every task before they are ranked together.
+    """
+    friends = edges.select(F.col("src").alias("person"), F.col("dst").alias("candidate"))
+    strangers = counts.join(friends, ["person", "candidate"], "left_anti")
+    best = top_n_per_group(strangers, ["person"], [F.desc("n_mutual"), F.asc("candidate")], n)
+    return best.select("person", "rank", "candidate", "n_mutual")

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fathom.session import work_folder
+from fathom.session import stored
 
 
 def write_sorted_groups(df: DataFrame, path: str, group: str, order: list[Column],
@@ -51,12 +51,10 @@ def positions_in_groups(df: DataFrame, group: str, order: list[Column], pos_col:
     n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The numbered rows are written once: planned twice, the ranges would be sampled twice and
     # differ, and offsets of one set of ranges would be added to rows of the other.
-    folder = work_folder(spark, "positions")
-    (df.repartitionByRange(n, F.col(group), *order)
-     .sortWithinPartitions(F.col(group), *order)
-     .withColumn("_slice", F.spark_partition_id())
-     .withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder))
-    ranged = spark.read.parquet(folder)
+    ranged = stored(df.repartitionByRange(n, F.col(group), *order)
+                    .sortWithinPartitions(F.col(group), *order)
+                    .withColumn("_slice", F.spark_partition_id())
+                    .withColumn("_row", F.monotonically_increasing_id()), "positions")
     slices = ranged.groupBy("_slice", group).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of the library relies on: UTC wall times, adaptive query
 # execution (partition coalescing and skew-join splitting at run time) and Arrow
@@ -68,12 +68,14 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_folder(spark)}/fathom-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def apply_base_conf(spark: SparkSession) -> None:
-    """Set the runtime-changeable settings on a session the library did not build."""
-    for key, value in BASE_CONF.items():
-        if key in ("spark.ui.enabled",):
-            continue
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            pass
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new work folder and read it back.
+
+    What follows starts from the files: a lost executor never makes earlier stages run again, a
+    table used twice is computed once, and joins are planned with its real size. A per-key table
+    joined this way can be broadcast, or its hot keys are split at run time; as the output of an
+    aggregation inside the same plan it could not.
+    """
+    folder = work_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

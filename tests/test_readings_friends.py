@@ -17,6 +17,7 @@ CASES = [
     (RD.yearly_top_days, RD.YEARLY_TOP_DAYS_SQL),
     (FR.friend_adjacency, FR.FRIEND_ADJACENCY_SQL),
     (FR.mutual_friend_counts, FR.MUTUAL_FRIEND_COUNTS_SQL),
+    (FR.friend_recommendations, FR.FRIEND_RECOMMENDATIONS_SQL),
 ]
 
 
@@ -71,7 +72,7 @@ def test_suggestion_shapes(spark):
     assert pairs == {("ann", "cal"), ("cal", "ann"), ("bea", "fay"), ("fay", "bea")}
 
 
-def test_star_salting_matches_plain_join(spark):
+def test_grid_of_a_star_matches_plain_join(spark):
     lines = [(f"star\tp{i}",) for i in range(60)] + [(f"p{i}\tp{i + 1}",) for i in range(59)]
     edges = G.adjacency(spark.createDataFrame(lines, "line string"))
     salted = sorted(G.neighbour_pairs(edges, pairs_per_task=50).collect())
@@ -80,6 +81,14 @@ def test_star_salting_matches_plain_join(spark):
         d * (d - 1) for d in [2] + [3] * 58 + [2])
 
 
+def test_recommendations_leave_out_friends_and_self_loops(spark):
+    lines = [("kim\tlee",), ("lee\tmo",), ("kim\tnia",), ("nia\tmo",), ("lee\tpat",), ("kim\tkim",), ("mo\tkim",), ("nia\trex",)]
+    edges = G.adjacency(spark.createDataFrame(lines, "line string"))
+    found = G.recommendations(G.mutual_counts(G.neighbour_pairs(edges)), edges, 2).collect()
+    assert [tuple(r)[1:] for r in sorted(found) if r.person == "lee"] == [(1, "nia", 2)]
+    assert [tuple(r)[1:] for r in sorted(found) if r.person == "pat"] == [(1, "kim", 1), (2, "mo", 1)]
+
+
 def test_positions_in_groups(spark):
     rows = [("hot", float(i % 97), f"m{i}") for i in range(3000)] + [("cold", 1.0, "x"), ("cold", 0.5, "y")]
     df = spark.createDataFrame(rows, "k string, s double, m string")
