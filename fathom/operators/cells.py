@@ -16,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fathom.operators.ranking import positions_in_groups
+from fathom.session import stored
+
 CELL = ["row_key", "family", "qualifier", "version"]
 
 
@@ -121,3 +124,25 @@ def apply_deletes(puts: DataFrame, deletes: DataFrame) -> DataFrame:
     targeted = kept.join(columns, ["row_key", "family", "qualifier"], "left_semi")
     newest = targeted.groupBy("row_key", "family", "qualifier").agg(F.max("version").alias("version"))
     return kept.join(newest, CELL, "left_anti")
+
+
+def value_spans(puts: DataFrame) -> DataFrame:
+    """``(row_key, family, qualifier, valid_from, valid_to, value, n_puts)``: the history of every cell.
+
+    Neighbouring versions with the same value form one span, which ends where the next one starts;
+    the last one has a null ``valid_to``. Versions and spans are numbered within their cell and meet
+    their neighbours by number, so a cell with a very long history is spread over many tasks.
+    """
+    cell = F.struct("row_key", "family", "qualifier").alias("cell")
+    puts = stored(positions_in_groups(puts.select(cell, "version", "value"), "cell", [F.asc("version")], "at"), "cell-versions")
+    previous = puts.select("cell", (F.col("at") + 1).alias("at"), F.struct("value").alias("previous"))
+    starts = puts.join(previous, ["cell", "at"], "left").filter(
+        F.col("previous").isNull() | ~F.col("previous.value").eqNullSafe(F.col("value")))
+    spans = stored(positions_in_groups(starts.drop("previous"), "cell", [F.asc("version")], "span"), "cell-spans")
+
+    following = spans.select("cell", (F.col("span") - 1).alias("span"), F.col("version").alias("valid_to"), F.col("at").alias("end"))
+    sizes = puts.groupBy("cell").agg((F.max("at") + 1).alias("end"))
+    last = spans.groupBy("cell").agg(F.max("span").alias("span")).join(sizes, "cell")
+    ends = following.filter("span >= 0").unionByName(last, allowMissingColumns=True)
+    return spans.join(ends, ["cell", "span"]).select(
+        "cell.*", F.col("version").alias("valid_from"), "valid_to", "value", (F.col("end") - F.col("at")).alias("n_puts"))

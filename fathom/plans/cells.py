@@ -105,3 +105,21 @@ def cells_from_rows(spark: SparkSession, root: str, version: int = 1) -> DataFra
 def cells_delete_requests(spark: SparkSession, root: str, deletes: DataFrame) -> DataFrame:
     """Visible cells left after row, family and newest-version column delete requests."""
     return C.apply_deletes(C.visible_puts(_cells(spark, root)), deletes)
+
+
+CELLS_VALUE_HISTORY_SQL = VISIBLE_SQL_CTE + """
+, marked AS (
+  SELECT *, CASE WHEN row_number() OVER cell = 1 OR value IS DISTINCT FROM lag(value) OVER cell THEN 1 ELSE 0 END AS starts
+  FROM vis WINDOW cell AS (PARTITION BY row_key, family, qualifier ORDER BY version)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS span FROM marked),
+spans AS (SELECT row_key, family, qualifier, span, min(version) AS valid_from, any_value(value) AS value, count(*) AS n_puts
+          FROM numbered GROUP BY row_key, family, qualifier, span)
+SELECT row_key, family, qualifier, valid_from,
+       lead(valid_from) OVER (PARTITION BY row_key, family, qualifier ORDER BY span) AS valid_to, value, n_puts
+FROM spans
+"""
+
+
+def cells_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each value of a cell with the time span in which it held."""
+    return C.value_spans(C.visible_puts(_cells(spark, root)))

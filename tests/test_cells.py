@@ -14,6 +14,7 @@ CASES = [
     (P.cells_to_rows, P.CELLS_TO_ROWS_SQL),
     (P.cells_scan, P.CELLS_SCAN_SQL),
     (P.cells_from_rows, P.CELLS_FROM_ROWS_SQL),
+    (P.cells_value_history, P.CELLS_VALUE_HISTORY_SQL),
 ]
 
 
@@ -76,3 +77,13 @@ def test_delete_requests_by_scope(spark):
     got = sorted(tuple(r) for r in apply_deletes(puts, deletes).collect())
     # The column delete hides only the newest version, so the older one shows again.
     assert got == [("r2", "contact", "phone", 5, "x"), ("r2", "info", "name", 1, "old"), ("r3", "info", "email", 3, "e")]
+
+
+def test_value_spans(spark):
+    values = ["a", "a", "b", None, None, "", "a"]
+    puts = [("r", "f", "q", 10 * i, v) for i, v in enumerate(values)] + [("r", "f", "z", 5, None)]
+    puts = spark.createDataFrame(puts, "row_key string, family string, qualifier string, version bigint, value string")
+    found = sorted((tuple(r)[2:] for r in C.value_spans(puts).collect()), key=lambda r: r[:2])
+    assert found == [("q", 0, 20, "a", 2), ("q", 20, 30, "b", 1), ("q", 30, 50, None, 2), ("q", 50, 60, "", 1),
+                     ("q", 60, None, "a", 1), ("z", 5, None, None, 1)]
+    assert C.value_spans(puts.limit(0)).collect() == []
