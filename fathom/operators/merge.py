@@ -26,11 +26,17 @@ JSON null apart from an absent field and keeps every value's JSON type.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathom.functions.docs import as_field_map, is_object, parse_doc
 from fathom.operators.scan import last_value_before
+from fathom.session import stored
 
 OPS = ("insert", "replace", "patch", "upsert", "delete")
 
@@ -91,7 +97,8 @@ def apply_outcomes(base: DataFrame, outcomes: DataFrame, default_doc: str | None
     resets = whole.groupBy("_id").agg(F.max_by(F.struct("change_id", "fields", "removed"), "change_id").alias("r"))
 
     sets = outcomes.filter((F.col("outcome") == "modified") & F.col("op").isin("patch", "upsert"))
-    sets = sets.join(resets.select("_id", F.col("r.change_id").alias("reset_id")), "_id", "left").filter(
+    reset_ids = stored(whole.groupBy("_id").agg(F.max("change_id").alias("reset_id")), "document-resets")
+    sets = sets.join(reset_ids, "_id", "left").filter(
         F.col("reset_id").isNull() | (F.col("change_id") > F.col("reset_id")))
     entries = sets.select("_id", "change_id", F.explode(fields).alias("key", "value"))
     newest = entries.groupBy("_id", "key").agg(F.max_by("value", "change_id").alias("value"))
@@ -120,3 +127,42 @@ def set_field_where(base: DataFrame, cond, name: str, value_json: str) -> DataFr
     fields = as_field_map(F.col("doc"))
     changed = F.to_json(F.map_zip_with(fields, update, lambda k, old, new: F.coalesce(new, old)))
     return base.select("_id", F.when(cond, changed).otherwise(F.col("doc")).alias("doc"))
+
+
+def same_value(a: object, b: object) -> bool:
+    """Whether two parsed JSON values are equal; numbers, parsed as ``Decimal``, count by value."""
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(same_value(a[k], b[k]) for k in a)
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(map(same_value, a, b))
+    return type(a) is type(b) and a == b
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(text: str | None) -> dict:
+        return json.loads(text, parse_int=Decimal, parse_float=Decimal) if text is not None else {}
+
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            old, new = parse(row["before"]), parse(row["after"])
+            fields = sorted(k for k in old.keys() | new.keys() if k not in old or k not in new or not same_value(old[k], new[k]))
+            change = "added" if row["before"] is None else "removed" if row["after"] is None else "changed"
+            if fields or change != "changed":
+                rows.append((row["_id"], change, fields))
+        ids, changes, fields = zip(*rows) if rows else ([], [], [])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.string()), pa.array(changes, pa.string()), pa.array(fields, pa.list_(pa.string()))],
+            ["_id", "change", "fields"])
+
+
+def snapshot_diff(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
+    """``(_id, change, fields)``: how the documents named in ``touched(_id)`` differ between two snapshots.
+
+    ``change`` is added, removed or changed, and ``fields`` the sorted names of the top-level fields
+    that differ. Only touched documents are shuffled and parsed. The order of keys and the spelling
+    of numbers do not count; an explicit null differs from an absent field.
+    """
+    old, new = (docs.select("_id", F.col("doc").alias(name)).join(touched, "_id", "left_semi")
+                for docs, name in ((before, "before"), (after, "after")))
+    return old.join(new, "_id", "full").mapInArrow(_differences, "_id string, change string, fields array<string>")

@@ -122,3 +122,9 @@ def doc_changes_quarantine(spark: SparkSession, root: str) -> DataFrame:
     ``unknown_op`` or ``bad_payload`` (a non-delete whose document is not a JSON object)."""
     classified = M.classify_changes(_changes(spark, root))
     return classified.filter(F.col("reason").isNotNull()).select("change_id", "_id", "op", "doc", "reason")
+
+
+def doc_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that the change log added, removed or changed, with the fields that differ, so that
+    copies of the collection can follow."""
+    return M.snapshot_diff(_base(spark, root), doc_changes_apply(spark, root), _changes(spark, root))

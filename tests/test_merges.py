@@ -89,3 +89,31 @@ def test_random_logs_and_hot_id(spark):
     assert _as_docs(M.apply_changes(bdf, cdf, bucket_width=16)) == want
     got = {r.change_id: r.outcome for r in M.change_outcomes(bdf, cdf, bucket_width=16).collect()}
     assert got == outcomes
+
+
+def test_snapshot_diff(spark):
+    before = {"same": '{"a": 1, "b": {"x": 25, "y": [1, 2]}}', "gone": '{"b": 1, "a": null}', "order": '{"a": [1, 2]}',
+              "fields": '{"keep": 1, "drop": 1, "kind": 25, "null": null, "text": "A"}', "untouched": '{"a": 1}'}
+    after = {"same": '{"b": {"y": [1.0, 2e0], "x": 25.0}, "a": 1}', "new": "{}", "order": '{"a": [2, 1]}',
+             "fields": '{"keep": 1, "add": 1, "kind": "25", "text": "a"}', "untouched": '{"a": 2}'}
+    old, new = (spark.createDataFrame(list(docs.items()), "_id string, doc string") for docs in (before, after))
+    touched = spark.createDataFrame([(i,) for i in ["same", "gone", "order", "fields", "new", "new", "never"]], "_id string")
+    assert {r._id: (r.change, r.fields) for r in M.snapshot_diff(old, new, touched).collect()} == {
+        "gone": ("removed", ["a", "b"]), "new": ("added", []), "order": ("changed", ["a"]),
+        "fields": ("changed", ["add", "drop", "kind", "null", "text"])}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_snapshot_diff_of_the_change_log(spark, data_dir, which):
+    root = f"{data_dir}/{which}"
+    base, changes = _load(spark, root)
+    before = {i: json.loads(doc) for i, doc in base.items()}
+    after = _as_docs(P.doc_changes_apply(spark, root))
+    want = {}
+    for i in {c[1] for c in changes}:
+        old, new = before.get(i, {}), after.get(i, {})
+        fields = sorted(k for k in old.keys() | new.keys() if k not in old or k not in new or old[k] != new[k]
+                        or isinstance(old[k], bool) != isinstance(new[k], bool))
+        if fields or (i in before) != (i in after):
+            want[i] = ("added" if i not in before else "removed" if i not in after else "changed", fields)
+    assert {r._id: (r.change, r.fields) for r in P.doc_snapshot_diff(spark, root).collect()} == want
