@@ -20,7 +20,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -82,10 +81,10 @@ class MergeableAggregator:
             for batch in batches:
                 if batch.num_rows == 0:
                     continue
-                pdf = batch.to_pandas()
+                pdf = batch.to_pandas(types_mapper=_WHOLE_NUMBERS.get)
                 for key, group in pdf.groupby(keys, dropna=False, sort=False):
                     key = key if isinstance(key, tuple) else (key,)
-                    key = tuple(None if (isinstance(v, float) and np.isnan(v)) else v for v in key)
+                    key = tuple(None if pd.isna(v) else v for v in key)
                     buffers[key] = reduce_(buffers.get(key, zero()), group)
             if buffers:
                 columns = [pa.array([k[i] for k in buffers], type=pa.field(f.name, _arrow_type(f.dataType)).type)
@@ -105,6 +104,9 @@ class MergeableAggregator:
         return buffers.groupBy(*keys).applyInArrow(combine, result_schema)
 
 
+# Columns of whole numbers with nulls stay whole numbers, so that long keys are not rounded.
+_WHOLE_NUMBERS = {pa.int8(): pd.Int8Dtype(), pa.int16(): pd.Int16Dtype(), pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
+
 _ARROW_TYPES = {
     T.ByteType: pa.int8(), T.ShortType: pa.int16(), T.IntegerType: pa.int32(), T.LongType: pa.int64(),
     T.FloatType: pa.float32(), T.DoubleType: pa.float64(), T.StringType: pa.string(),

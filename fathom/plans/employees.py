@@ -112,9 +112,11 @@ FROM employees GROUP BY dept_no
 
 def dept_collect_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Per department: sorted distinct jobs and the sorted list of every job value."""
-    return _emp(spark, root).groupBy("dept_no").agg(
-        F.array_sort(F.collect_set("job")).alias("job_set"),
-        F.array_sort(F.collect_list("job")).alias("job_list"))
+    # Counted first, so that one row for each department and job is shuffled, not one for each employee.
+    counts = _emp(spark, root).groupBy("dept_no", "job").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    found = counts.groupBy("dept_no").agg(F.array_sort(F.collect_list(F.struct("job", "n"))).alias("jobs"))
+    return found.select("dept_no", F.col("jobs.job").alias("job_set"),
+                        F.flatten(F.transform("jobs", lambda j: F.array_repeat(j["job"], j["n"]))).alias("job_list"))
 
 
 TOP_SALARIES_SQL = """

@@ -118,3 +118,10 @@ def test_outer_join_dimension_matches_plain_join(spark, how):
     got = sorted(map(repr, outer_join_dimension(fact, dim, "k", how).select("id", "k", "name").collect()))
     want = sorted(map(repr, fact.join(dim, "k", how).select("id", "k", "name").collect()))
     assert got == want
+
+
+def test_long_keys_stay_apart_beside_a_null_key(spark):
+    rows = [(2 ** 53, 1), (2 ** 53 + 1, 3), (None, 5), (None, None)]
+    df = spark.createDataFrame(rows, "g bigint, v bigint").coalesce(1)
+    got = {r.g: r.m for r in sum_count_average("v").aggregate(df, ["g"], "m").collect()}
+    assert got == {2 ** 53: 1.0, 2 ** 53 + 1: 3.0, None: 5.0}
