@@ -108,6 +108,25 @@ def partitioned_bucketed_write(spark: SparkSession, root: str, buckets: int = 8)
 PARTITIONED_BUCKETED_WRITE_SQL = "SELECT emp_no, emp_name, job, salary, age, dept_no FROM employees"
 
 
+def bucketed_table_write(spark: SparkSession, root: str, buckets: int = 42) -> DataFrame:
+    """Save employees as a catalog table without partitions, in buckets by name and sorted by age."""
+    table = f"employees_by_name_{_run_suffix()}"
+    save_bucketed(read_table(spark, root, "employees"), table, buckets, ["emp_name"], sort=["age"],
+                  path=work_folder(spark, table))
+    return spark.table(table)
+
+
+BUCKETED_TABLE_WRITE_SQL = "SELECT emp_no, emp_name, dept_no, job, salary, age FROM employees"
+
+
+def catalog_table_replace(rows: DataFrame, table: str) -> DataFrame:
+    """Replace the content of the managed ``table`` with ``rows``, whose columns may differ, and return
+    it read back, with the table's row count as ``n_rows``."""
+    spark = rows.sparkSession
+    C.overwrite_table(rows, table)
+    return spark.table(table).select("*", C.count_rows(spark, table).scalar().alias("n_rows"))
+
+
 def global_view_other_session(spark: SparkSession, root: str, text: str = "Department") -> DataFrame:
     """Register departments as a global view and query it from a new session of the same
     application; the first session's own temporary views stay invisible there."""
@@ -128,9 +147,10 @@ GLOBAL_VIEW_OTHER_SESSION_SQL = "SELECT dept_no, dept_name FROM departments WHER
 def catalog_table_job(spark: SparkSession, text_path: str, departments: DataFrame,
                       database: str = "fathom_demo") -> DataFrame:
     """Create a database, load ``;``-separated employee lines into a text table, replace a
-    managed Parquet table with employees joined to a temporary view of departments,
-    define an external table over the joined files, and write a table partitioned
-    dynamically by dept_no. Returns the partitioned table (partition column last).
+    managed Parquet table of departments with employees joined to a temporary view of
+    departments, define an external table over the joined files, and write a table partitioned
+    dynamically by dept_no. Returns the partitioned table (partition column last); the tables
+    made on the way are dropped.
     """
     suffix = _run_suffix()
     C.create_database(spark, database)
@@ -143,6 +163,7 @@ def catalog_table_job(spark: SparkSession, text_path: str, departments: DataFram
     joined = spark.table(raw).join(spark.table(view), "dept_no").select(
         "emp_no", "emp_name", "dept_name", "salary", "dept_no")
     managed = C.ident(database, f"emp_dept_{suffix}")
+    C.overwrite_table(departments, managed)
     C.overwrite_table(joined, managed)
 
     files = work_folder(spark, f"emp_dept_files_{suffix}")
@@ -153,6 +174,8 @@ def catalog_table_job(spark: SparkSession, text_path: str, departments: DataFram
     parted = C.ident(database, f"emp_by_dept_{suffix}")
     C.write_dynamic_partitions(spark.table(external), parted, ["dept_no"])
     spark.catalog.dropTempView(view)
+    for table in (raw, managed, external):
+        C.drop_table(spark, table)
     return spark.table(parted)
 
 

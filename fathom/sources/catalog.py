@@ -90,7 +90,7 @@ def write_dynamic_partitions(df: DataFrame, table: str, cols: list[str]) -> None
 
     Partition values come from the data (dynamic partitioning); the partition columns
     move to the end of the table schema. Rows are clustered by the partition columns
-    first, so each task writes few partition folders.
+    first, so each task writes few partition folders; a very large partition is split over tasks.
     """
     spark = df.sparkSession
     fmt = "parquet"
@@ -98,7 +98,7 @@ def write_dynamic_partitions(df: DataFrame, table: str, cols: list[str]) -> None
         spark.conf.set("hive.exec.dynamic.partition", "true")
         spark.conf.set("hive.exec.dynamic.partition.mode", "nonstrict")
         fmt = "hive"
-    df.repartition(*cols).write.partitionBy(*cols).format(fmt).saveAsTable(table)
+    df.hint("rebalance", *cols).write.partitionBy(*cols).format(fmt).saveAsTable(table)
 
 
 def share_global_view(df: DataFrame, name: str) -> str:
@@ -109,9 +109,5 @@ def share_global_view(df: DataFrame, name: str) -> str:
     return f"{db}.{name}"
 
 
-def table_rows(spark: SparkSession, table: str) -> DataFrame:
-    return spark.table(table)
-
-
 def count_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).agg(F.count(F.lit(1)).alias("n"))

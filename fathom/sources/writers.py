@@ -53,21 +53,17 @@ def write_bounded_files(df: DataFrame, path: str, max_rows: int, fmt: str = "par
     df.write.mode(mode).option("maxRecordsPerFile", max_rows).format(fmt).save(path)
 
 
-def write_partitioned(df: DataFrame, path: str, cols: list[str], fmt: str = "parquet",
-                      mode: str = "errorifexists") -> None:
-    """One folder per value of ``cols`` (``col=value``); readers prune by folder."""
-    df.write.mode(mode).partitionBy(*cols).format(fmt).save(path)
-
-
 def save_bucketed(df: DataFrame, table: str, n: int, by: list[str], sort: list[str] | None = None,
                   partition_by: list[str] | None = None, fmt: str = "parquet",
                   mode: str = "errorifexists", path: str | None = None) -> None:
     """Save a catalog table hashed into ``n`` buckets by ``by``, optionally partitioned.
 
     Later joins and aggregations on the bucket columns read the buckets co-located and
-    skip the shuffle.
+    skip the shuffle. The rows are first gathered by bucket, so that a task writes files for few
+    buckets; the number of tasks is a multiple of ``n``, and adaptive execution splits large ones.
     """
-    writer = df.write.mode(mode).format(fmt)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.hint("rebalance", n * -(-tasks // n), *by).write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer = writer.bucketBy(n, *by)

@@ -101,3 +101,38 @@ def test_global_view_is_seen_by_a_new_session(spark):
     df = spark.createDataFrame([(1, "x")], "k int, v string")
     shared = C.share_global_view(df, f"shared_{uuid.uuid4().hex[:8]}")
     assert spark.newSession().table(shared).filter(F.col("k") == 1).count() == 1
+
+
+def test_buckets_by_name_sorted_by_age(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    table = storage.bucketed_table_write(spark, root)
+    assert sorted(table.collect(), key=str) == sorted(spark.read.parquet(f"{root}/employees.parquet").collect(), key=str)
+    # The bucket is the number before the file's ending.
+    rows = table.select("emp_name", "age", F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("at"))
+    files, buckets = {}, {}
+    for row in rows.orderBy("at").collect():
+        files.setdefault(row.file, []).append(-1 if row.age is None else row.age)
+        buckets.setdefault(row.emp_name, set()).add(row.file.split("_")[-1].split(".")[0])
+    assert all(ages == sorted(ages) for ages in files.values())
+    assert all(len(b) == 1 for b in buckets.values()) and len(set.union(*buckets.values())) > 20
+
+
+def test_partitions_and_buckets_of_the_catalog_table(spark, data_dir):
+    table = storage.partitioned_bucketed_write(spark, f"{data_dir}/sf0.01")
+    rows = table.select("emp_no", "dept_no", F.col("_metadata.file_path").alias("file")).collect()
+    for row in rows:
+        name = "__HIVE_DEFAULT_PARTITION__" if row.dept_no is None else row.dept_no
+        assert f"/dept_no={name}/" in row.file
+    # Each bucket of a partition is one file here.
+    assert len({r.file for r in rows}) == len({(r.dept_no, r.file.split("_")[-1].split(".")[0]) for r in rows})
+
+
+def test_replaced_table_keeps_nothing_old(spark):
+    table = f"replaced_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([(1, "old")], "a int, gone string").write.saveAsTable(table)
+    new = spark.createDataFrame([(5, " x "), (6, None)], "b bigint, c string")
+    for _ in range(2):
+        found = storage.catalog_table_replace(new, table)
+        assert found.columns == ["b", "c", "n_rows"]
+        assert sorted(tuple(r) for r in found.collect()) == [(5, " x ", 2), (6, None, 2)]
+    C.drop_table(spark, table)
