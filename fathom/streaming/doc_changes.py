@@ -1,12 +1,14 @@
 """Apply a document change log, arriving as a stream, to a collection snapshot.
 
-The snapshot is stored in ``buckets`` hash buckets of ``_id``. Each micro-batch
-rewrites only the buckets its changes touch (copy on write) into its own epoch folder
-and records, in its progress record, which epoch holds the current copy of every
-bucket and the highest ``change_id`` applied so far. A replayed micro-batch reads the
-same earlier versions and overwrites its own folder, so it is applied once; a copy of
-an already applied change (``change_id`` not above the highest applied) is skipped,
-which needs the log to arrive in ``change_id`` order.
+Each micro-batch writes only the documents its changes touch, as they are afterwards, into its
+own epoch folder; a deleted document has a null ``doc``. The snapshot is the last full copy of the
+collection with the newest later version of each document. After every ``compact_every``
+micro-batches a new full copy is written, which bounds what a micro-batch has to read.
+
+The progress record names the full copy in use and the highest ``change_id`` applied so far. A
+replayed micro-batch reads the same earlier versions and overwrites its own folders, so it is
+applied once; a copy of an already applied change (``change_id`` not above the highest applied)
+is skipped, which needs the log to arrive in ``change_id`` order.
 
 The changes of one micro-batch are applied with the batch rules of
 ``fathom.operators.merge``, so the final snapshot equals applying the whole log at once.
@@ -14,82 +16,71 @@ The changes of one micro-batch are applied with the batch rules of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.operators import merge as M
 from fathom.streaming import sinks
 
 CHANGE_SCHEMA = "change_id bigint, _id string, op string, doc string, changed_at timestamp"
-PROGRESS_SCHEMA = "max_change_id bigint, versions array<bigint>"
+PROGRESS_SCHEMA = "max_change_id bigint, full_copy bigint"
+DOC_SCHEMA = "_id string, doc string"
 BASE_EPOCH = -1
 
 
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _bucket_path(out: str, epoch: int, bucket: int) -> str:
-    return f"{sinks.epoch_path(out, epoch)}/bucket={bucket}"
+def _full_copies(out: str) -> str:
+    return f"{out}/_full"
 
 
-def save_base(base: DataFrame, out: str, buckets: int) -> None:
-    """Store the starting collection as the bucketed version every bucket starts from."""
-    spark = base.sparkSession
-    path = sinks.epoch_path(out, BASE_EPOCH)
-    if not sinks.path_exists(spark, path):
-        (base.select("_id", "doc", bucket_of(F.col("_id"), buckets).alias("bucket"))
-         .write.partitionBy("bucket").parquet(path))
+def save_base(base: DataFrame, out: str) -> None:
+    """Store the starting collection as the first full copy."""
+    path = sinks.epoch_path(_full_copies(out), BASE_EPOCH)
+    if not sinks.path_exists(base.sparkSession, path):
+        base.select("_id", "doc").write.parquet(path)
 
 
-def read_buckets(spark: SparkSession, out: str, versions: list[int], wanted: list[int] | None = None) -> DataFrame:
-    """The current ``(_id, doc)`` rows of the ``wanted`` buckets (all when None)."""
-    chosen = range(len(versions)) if wanted is None else wanted
-    paths = [_bucket_path(out, versions[b], b) for b in chosen]
-    paths = [p for p in paths if sinks.path_exists(spark, p)]
-    if not paths:
-        return spark.createDataFrame([], "_id string, doc string")
-    return spark.read.schema("_id string, doc string").parquet(*paths)
+def _versions(spark: SparkSession, out: str, full_copy: int, before: int) -> DataFrame:
+    """``(_id, doc, epoch)``: the full copy and all document versions written after it."""
+    rows = spark.read.schema(DOC_SCHEMA).parquet(sinks.epoch_path(_full_copies(out), full_copy)).withColumn(
+        "epoch", F.lit(full_copy).cast("bigint"))
+    later = [sinks.epoch_path(out, epoch) for epoch in range(full_copy + 1, before)]
+    if later:
+        rows = rows.unionByName(spark.read.schema(f"{DOC_SCHEMA}, epoch bigint").option("basePath", out).parquet(*later))
+    return rows
 
 
-def _state(spark: SparkSession, out: str, epoch_id: int, buckets: int) -> tuple[int | None, list[int]]:
-    done = sinks.last_progress(spark, out, epoch_id, PROGRESS_SCHEMA)
-    if done is None:
-        return None, [BASE_EPOCH] * buckets
-    return done["max_change_id"], list(done["versions"])
+def _newest(versions: DataFrame) -> DataFrame:
+    """The documents that exist after the newest of ``versions``."""
+    newest = versions.groupBy("_id").agg(F.max_by(F.struct("doc"), "epoch").alias("newest"))
+    return newest.select("_id", "newest.doc").filter("doc is not null")
 
 
-def start_apply(changes: DataFrame, base: DataFrame, out: str, checkpoint: str, buckets: int = 64,
+def start_apply(changes: DataFrame, base: DataFrame, out: str, checkpoint: str, compact_every: int = 64,
                 trigger: dict | None = None):
     """Apply every micro-batch of ``changes`` to the snapshot under ``out``, starting
     from ``base`` (``_id, doc``)."""
-    save_base(base, out, buckets)
+    save_base(base, out)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        applied, versions = _state(spark, out, epoch_id, buckets)
+        done = sinks.last_progress(spark, out, epoch_id, PROGRESS_SCHEMA) or {"max_change_id": None, "full_copy": BASE_EPOCH}
+        applied, full_copy = done["max_change_id"], done["full_copy"]
         fresh = batch if applied is None else batch.filter(F.col("change_id") > applied)
-        fresh = fresh.select("change_id", "_id", "op", "doc", bucket_of(F.col("_id"), buckets).alias("bucket"))
-        fresh = fresh.cache()
-        summary = fresh.agg(F.max("change_id").alias("top"), F.collect_set("bucket").alias("touched")).first()
-        touched = sorted(summary["touched"] or [])
-        if touched:
-            current = read_buckets(spark, out, versions, touched)
-            updated = M.apply_changes(current, fresh.drop("bucket"))
-            (updated.select("_id", "doc", bucket_of(F.col("_id"), buckets).alias("bucket"))
-             .write.mode("overwrite").partitionBy("bucket")
-             .parquet(sinks.epoch_path(out, epoch_id)))
-            for b in touched:
-                versions[b] = epoch_id
-        seen = [x for x in (applied, summary["top"]) if x is not None]
-        top = max(seen) if seen else None
-        sinks.write_progress(spark, out, epoch_id, (top, versions), PROGRESS_SCHEMA)
+        fresh = fresh.select("change_id", "_id", "op", "doc").cache()
+        touched = fresh.select("_id").distinct()
+        current = _newest(_versions(spark, out, full_copy, epoch_id).join(touched, "_id", "left_semi"))
+        sinks.write_epoch(touched.join(M.apply_changes(current, fresh), "_id", "left"), out, epoch_id)
+        top = fresh.agg(F.max("change_id")).first()[0]
         fresh.unpersist()
+        if epoch_id - full_copy >= compact_every:
+            sinks.write_epoch(_newest(_versions(spark, out, full_copy, epoch_id + 1)), _full_copies(out), epoch_id)
+            full_copy = epoch_id
+        sinks.write_progress(spark, out, epoch_id, (applied if top is None else top, full_copy), PROGRESS_SCHEMA)
 
     return sinks.start(changes, handle, checkpoint, trigger)
 
 
-def snapshot_result(spark: SparkSession, out: str, buckets: int = 64) -> DataFrame:
+def snapshot_result(spark: SparkSession, out: str) -> DataFrame:
     """The collection after every completed micro-batch."""
-    _, versions = _state(spark, out, 1 << 62, buckets)
-    return read_buckets(spark, out, versions)
+    done = sinks.newest_progress(spark, out, PROGRESS_SCHEMA) or {"epoch": BASE_EPOCH, "full_copy": BASE_EPOCH}
+    return _newest(_versions(spark, out, done["full_copy"], done["epoch"] + 1))

@@ -75,14 +75,11 @@ class MessageLogReader(DataSourceStreamReader):
 
     def read(self, partition: OffsetRange) -> Iterator:
         import pyarrow as pa
-        import pyarrow.compute as pc
         import pyarrow.parquet as pq
 
         for file in partition.files:
-            table = pq.read_table(file, columns=["msg_offset", "line"])
-            offsets = table.column("msg_offset")
-            keep = pc.and_(pc.greater_equal(offsets, partition.lo), pc.less(offsets, partition.hi))
-            table = table.filter(keep)
+            table = pq.read_table(file, columns=["msg_offset", "line"], filters=[
+                ("msg_offset", ">=", partition.lo), ("msg_offset", "<", partition.hi)])
             topic = pa.array([partition.topic] * table.num_rows, pa.string())
             table = pa.table({"topic": topic, "msg_offset": table.column("msg_offset").cast(pa.int64()),
                               "line": table.column("line").cast(pa.string())})

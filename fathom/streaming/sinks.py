@@ -50,18 +50,21 @@ def write_progress(spark: SparkSession, root: str, epoch_id: int, values: tuple,
     row.coalesce(1).write.mode("overwrite").parquet(epoch_path(f"{root}/{PROGRESS}", epoch_id))
 
 
-def progress_before(spark: SparkSession, root: str, epoch_id: int, schema: str) -> DataFrame:
-    """Progress records of the micro-batches before ``epoch_id`` that completed."""
-    return read_epochs(spark, f"{root}/{PROGRESS}", schema).filter(F.col("epoch") < epoch_id)
-
-
 def last_progress(spark: SparkSession, root: str, epoch_id: int, schema: str) -> dict | None:
-    """The newest completed progress record before ``epoch_id``, as a dict, or None.
+    """The progress record of the micro-batch before ``epoch_id``, as a dict; None for the first one.
 
-    A progress record is one small row per micro-batch; only the newest is fetched.
+    Micro-batches are numbered without gaps and each writes its record before the next one starts, so
+    one record is read however long the stream has run.
     """
-    rows = progress_before(spark, root, epoch_id, schema).orderBy(F.desc("epoch")).limit(1).collect()
-    return rows[0].asDict() if rows else None
+    if epoch_id == 0:
+        return None
+    return spark.read.schema(schema).parquet(epoch_path(f"{root}/{PROGRESS}", epoch_id - 1)).first().asDict()
+
+
+def newest_progress(spark: SparkSession, root: str, schema: str) -> dict | None:
+    """The progress record of the newest completed micro-batch with its ``epoch``, or None if there is none."""
+    newest = read_epochs(spark, f"{root}/{PROGRESS}", schema).orderBy(F.desc("epoch")).first()
+    return newest.asDict() if newest else None
 
 
 def run_to_end(query) -> None:

@@ -49,13 +49,16 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return lines.select(F.col("value").alias("line"))
 
 
+def broker_lines(records: DataFrame) -> DataFrame:
+    """``(topic, partition, msg_offset, line)`` of message broker records, whose ``value`` is UTF-8 text."""
+    return records.select("topic", "partition", F.col("offset").alias("msg_offset"), F.col("value").cast("string").alias("line"))
+
+
 def broker_messages(spark: SparkSession, brokers: str, topics: list[str]) -> DataFrame:
     """``(topic, partition, msg_offset, line)`` of a Kafka topic list; keys are ignored.
 
     Needs the Kafka connector on the class path. Offsets are tracked in the checkpoint,
     so the source replays exactly what an unfinished batch read.
     """
-    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
-           .option("subscribe", ",".join(topics)).load())
-    return raw.select("topic", "partition", F.col("offset").alias("msg_offset"),
-                      F.col("value").cast("string").alias("line"))
+    return broker_lines(spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
+                        .option("subscribe", ",".join(topics)).load())

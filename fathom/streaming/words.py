@@ -14,8 +14,13 @@ and read back with the matching ``*_result`` function.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
 from fathom.functions.tokens import split_keep_inner
 from fathom.streaming import sinks
@@ -186,29 +191,11 @@ def running_totals_result(spark: SparkSession, out: str) -> DataFrame:
     return rows.groupBy("word").agg(F.max_by("total", "epoch").alias("total"))
 
 
-# ---- per-occurrence running counts with a versioned state table ------------------------------
+# ---- per-occurrence running counts in Spark's state store ------------------------------------
 
 RUNNING_SCHEMA = "batch_id bigint, word string, running bigint"
-STATE_SCHEMA = "word string, n bigint"
-
-
-def _state_root(out: str) -> str:
-    return f"{out}/_state"
-
-
-def save_seeds(seeds: DataFrame, out: str) -> None:
-    """Store the initial state ``(word, n)`` before the first micro-batch (once)."""
-    spark = seeds.sparkSession
-    path = f"{_state_root(out)}/seed"
-    if not sinks.path_exists(spark, path):
-        seeds.select("word", F.col("n").cast("bigint")).write.parquet(path)
-
-
-def _state_before(spark: SparkSession, out: str, epoch_id: int) -> DataFrame:
-    done = sinks.last_progress(spark, out, epoch_id, "state_epoch bigint")
-    if done is None:
-        return spark.read.schema(STATE_SCHEMA).parquet(f"{_state_root(out)}/seed")
-    return spark.read.schema(STATE_SCHEMA).parquet(sinks.epoch_path(_state_root(out), done["state_epoch"]))
+RANGE_SCHEMA = "batch_id bigint, word string, start bigint, k bigint"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def occurrence_ranges(counts: DataFrame, chunk: int) -> DataFrame:
@@ -227,34 +214,63 @@ def occurrence_ranges(counts: DataFrame, chunk: int) -> DataFrame:
     return spread.select("batch_id", "word", F.explode(F.sequence(lo, hi)).alias("running"))
 
 
+def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(batch_id, word, k)``: occurrences within each record batch."""
+    for batch in batches:
+        counts = pa.Table.from_batches([batch]).group_by(["batch_id", "word"]).aggregate([([], "count_all")])
+        yield from counts.rename_columns(["batch_id", "word", "k"]).combine_chunks().to_batches()
+
+
+class RunningCount(StatefulProcessor):
+    """Keeps one count per word and places each batch's occurrences after it."""
+
+    def init(self, handle) -> None:
+        self.count = handle.getValueState("count", "n bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        known = self.count.get() if self.count.exists() else (0,)
+        k = pd.concat(list(rows)).groupby("batch_id")["k"].sum().sort_index()
+        ends = k.cumsum() + known[0]
+        self.count.update((int(ends.iloc[-1]),))
+        yield pd.DataFrame({"batch_id": k.index, "word": key[0], "start": (ends - k).to_numpy(), "k": k.to_numpy()})
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.count.update((int(initialState["n"].iloc[0]),))
+
+    def close(self) -> None:
+        pass
+
+
 def start_running_counts(lines: DataFrame, seeds: DataFrame, out: str, checkpoint: str,
                          trigger: dict | None = None, chunk: int = 1 << 20):
     """Seeded running count per word that emits one row per occurrence: a word seen
     ``k`` times in a batch with count ``c`` before it yields ``c+1 .. c+k``.
 
-    Each micro-batch first counts ``(batch_id, word)`` (pre-aggregated per task, so a
-    hot word ships one partial count per task), offsets every batch by the counts of
-    earlier batches and the stored state, expands the ranges in parallel, and stores the
-    new per-word state as a new version. Seeds are the state before the first batch.
-    A replayed micro-batch reads the same earlier version and rewrites the same files.
+    Words are counted in every task first, so a hot word ships few rows. Its count lives in the
+    checkpointed state store, where it is looked up by key: a micro-batch costs its own size, not the
+    vocabulary's. The ranges are expanded in parallel afterwards. Seeds load as the initial state.
+    The state needs the RocksDB store; the session's own setting is restored once the query has
+    started, since a query keeps the settings it started with.
     """
-    save_seeds(seeds, out)
+    spark = lines.sparkSession
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB_PROVIDER)
+    counts = words_of(lines).mapInArrow(_count_in_task, "batch_id bigint, word string, k bigint")
+    ranges = counts.groupBy("word").transformWithStateInPandas(
+        statefulProcessor=RunningCount(), outputStructType=RANGE_SCHEMA, outputMode="Append", timeMode="None",
+        initialState=seeds.select("word", F.col("n").cast("bigint")).groupBy("word"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        state = _state_before(spark, out, epoch_id)
-        counts = words_of(batch).groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("k"))
-        earlier = Window.partitionBy("word").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        placed = (counts.join(state.withColumnRenamed("n", "c"), "word", "left")
-                  .withColumn("start", F.coalesce("c", F.lit(0)) + F.coalesce(F.sum("k").over(earlier), F.lit(0))))
-        sinks.write_epoch(occurrence_ranges(placed, chunk), out, epoch_id)
-        added = counts.groupBy("word").agg(F.sum("k").alias("k"))
-        merged = state.join(added, "word", "full").select(
-            "word", (F.coalesce("n", F.lit(0)) + F.coalesce("k", F.lit(0))).alias("n"))
-        merged.write.mode("overwrite").parquet(sinks.epoch_path(_state_root(out), epoch_id))
-        sinks.write_progress(spark, out, epoch_id, (epoch_id,), "state_epoch bigint")
+        sinks.write_epoch(occurrence_ranges(batch, chunk), out, epoch_id)
 
-    return sinks.start(lines, handle, checkpoint, trigger)
+    try:
+        return sinks.start(ranges, handle, checkpoint, trigger)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def running_counts_result(spark: SparkSession, out: str) -> DataFrame:
@@ -277,71 +293,3 @@ def start_socket_word_counts(spark: SparkSession, host: str, port: int, out: str
         sinks.write_epoch(batch_counts(batch.withColumn("batch_id", F.lit(epoch_id).cast("bigint"))), out, epoch_id)
 
     return sinks.start(socket_lines(spark, host, port), handle, checkpoint, trigger or {"processingTime": "1 second"})
-
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _running_count_processor():
-    """A stateful processor keeping one running count per word (see below)."""
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql.streaming import StatefulProcessor
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    class RunningCount(StatefulProcessor):
-        def init(self, handle) -> None:
-            self.count = handle.getValueState("count", StructType([StructField("n", LongType())]))
-
-        def handleInputRows(self, key, rows, timerValues):
-            c = self.count.get()[0] if self.count.exists() else 0
-            per_batch = pd.concat(list(rows)).groupby("batch_id").size().sort_index()
-            batches, running = [], []
-            for batch_id, k in per_batch.items():
-                batches.append(np.full(k, batch_id, dtype=np.int64))
-                running.append(np.arange(c + 1, c + k + 1, dtype=np.int64))
-                c += k
-            self.count.update((int(c),))
-            yield pd.DataFrame({"batch_id": np.concatenate(batches), "word": key[0],
-                                "running": np.concatenate(running)})
-
-        def handleInitialState(self, key, initialState, timerValues) -> None:
-            self.count.update((int(initialState["n"].iloc[0]),))
-
-        def close(self) -> None:
-            pass
-
-    return RunningCount()
-
-
-def start_running_counts_state_store(lines: DataFrame, seeds: DataFrame, out: str, checkpoint: str,
-                                     trigger: dict | None = None):
-    """The same per-occurrence running counts as ``start_running_counts``, kept in Spark's
-    key-value state store instead of a state table.
-
-    Each word's count lives in the checkpointed RocksDB store and is looked up by key, so a
-    micro-batch costs its own size, not the vocabulary's; seeds load as the initial state.
-    The price is that every occurrence of a word travels to the word's task unaggregated,
-    so ``start_running_counts`` suits micro-batches with very hot words better. The query
-    runs on the RocksDB state store, which the processor needs; the session's own setting
-    is restored once the query has started (a query keeps the settings it started with,
-    and its checkpoint records the provider for restarts).
-    """
-    spark = lines.sparkSession
-    key = "spark.sql.streaming.stateStore.providerClass"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, ROCKSDB_PROVIDER)
-    counted = words_of(lines).groupBy("word").transformWithStateInPandas(
-        statefulProcessor=_running_count_processor(), outputStructType=RUNNING_SCHEMA, outputMode="Append",
-        timeMode="None", initialState=seeds.select("word", F.col("n").cast("bigint")).groupBy("word"))
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        sinks.write_epoch(batch, out, epoch_id)
-
-    try:
-        return sinks.start(counted, handle, checkpoint, trigger)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)

@@ -125,7 +125,8 @@ def test_blocklist_totals_cover_every_batch(spark, run_dir):
     assert words == [c for c in expected_counts() if c[1] not in ("a", "b", "c")]
 
 
-def test_change_stream_equals_batch_apply(spark, run_dir):
+@pytest.mark.parametrize("compact_every", [1, 2, 64])
+def test_change_stream_equals_batch_apply(spark, run_dir, compact_every):
     base = spark.createDataFrame([("1", '{"a": 1}'), ("2", '{"a": 2, "b": "x"}'), ("3", '{"a": 3}')], "_id string, doc string")
     log = [  # made-up changes, with a copy of change 4 split across two files
         (1, "1", "patch", '{"b": null}'), (2, "4", "insert", '{"z": 1}'), (3, "2", "delete", None),
@@ -142,11 +143,13 @@ def test_change_stream_equals_batch_apply(spark, run_dir):
                                     "changed_at": "2024-01-01 00:00:00"}) + "\n")
         os.utime(path, (1_700_000_000 + num, 1_700_000_000 + num))
     changes = SRC.message_files(spark, src, DC.CHANGE_SCHEMA, max_files=1)
-    sinks.run_to_end(DC.start_apply(changes, base, out, ck, 4, NOW))
-    got = {r._id: json.loads(r.doc) for r in DC.snapshot_result(spark, out, 4).collect()}
+    sinks.run_to_end(DC.start_apply(changes, base, out, ck, compact_every, NOW))
+    got = {r._id: json.loads(r.doc) for r in DC.snapshot_result(spark, out).collect()}
     batch = spark.createDataFrame([(c, i, o, d) for c, i, o, d in log], "change_id bigint, _id string, op string, doc string")
     want = {r._id: json.loads(r.doc) for r in M.apply_changes(base, batch).collect()}
     assert got == want == {"1": {"a": 1, "b": None}, "2": {"a": 7}, "3": {"a": 3}, "4": {"z": 3, "y": [1]}}
+    # A micro-batch writes no document that it does not touch.
+    assert {r._id for r in spark.read.parquet(sinks.epoch_path(out, 0)).collect()} == {"1", "2", "4"}
 
 
 # Python workers cannot import this test module, so its classes travel by value.
@@ -224,20 +227,6 @@ def test_union_grep_fills_batches_without_matches(spark, run_dir):
     assert got == {b: sum("hello" in line for line in lines) for b, lines in BATCHES.items()}
 
 
-def test_state_store_running_counts_equal_table_state(spark, run_dir):
-    seeds = W.seed_table(spark, {"hello": 1, "world": 1})
-    results = []
-    for variant, start in (("table", W.start_running_counts), ("store", W.start_running_counts_state_store)):
-        src, out, ck = f"{run_dir}/{variant}/in", f"{run_dir}/{variant}/out", f"{run_dir}/{variant}/ck"
-        stage(src, [0, 1, 2])
-        sinks.run_to_end(start(SRC.message_files(spark, src, max_files=2), seeds, out, ck, NOW))
-        stage(src, [3, 4, 5])
-        sinks.run_to_end(start(SRC.message_files(spark, src, max_files=2), seeds, out, ck, NOW))
-        results.append(sorted(tuple(r) for r in W.running_counts_result(spark, out).collect()))
-    assert results[0] == results[1]
-    assert (0, "hello", 2) in results[1] and (1, "hello", 3) in results[1]
-
-
 def test_topic_counts_of_a_source_without_batch_ids(spark, tmp_path):
     schema = "topic string, partition int, msg_offset bigint, line string"
     rows = [("news", 0, 0, "a b a"), ("news", 1, 0, "b"), ("other", 0, 0, "a")]
@@ -247,3 +236,10 @@ def test_topic_counts_of_a_source_without_batch_ids(spark, tmp_path):
     sinks.run_to_end(query)
     got = W.batch_counts_result(spark, f"{tmp_path}/out").collect()
     assert sorted(tuple(r) for r in got) == [(0, "a", 2), (0, "b", 2)]
+
+
+def test_broker_records_are_read_as_text(spark):
+    rows = [(None, bytearray("é b".encode()), "news", 0, 7, None), (bytearray(b"k"), bytearray(b""), "news", 1, 8, None)]
+    records = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    assert [tuple(r) for r in SRC.broker_lines(records).collect()] == [("news", 0, 7, "é b"), ("news", 1, 8, "")]
