@@ -1,4 +1,4 @@
-"""Work tables and bounded text slices shared by the operators of this subpackage."""
+"""Bounded text slices shared by the operators of this subpackage."""
 
 from __future__ import annotations
 
@@ -6,19 +6,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-
-from fathom.session import work_folder
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder in the shared checkpoint storage and read it back.
-
-    What follows starts from the files, so a lost executor never makes earlier stages run again.
-    """
-    folder = work_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
