@@ -36,6 +36,8 @@ from fathom.llm.tables import text_slices
 from fathom.session import stored
 
 SLICE_BYTES = 2 << 20
+# Text whose shingles one bucket counts. A task takes its buckets one after the other, so this bounds its memory.
+BUCKET_BYTES = 32 << 20
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -218,17 +220,18 @@ def link_groups(docs: DataFrame, width: int = WIDTH, buckets: int | None = None)
     ``component_id`` is the smallest ``doc_id`` that links lead to. A text without words, or a null,
     has no shingles and links to nothing. Rows that repeat a ``doc_id`` each get their own row; a row
     without ``doc_id`` never names a group and has a null ``component_id`` unless it belongs to one.
-    Other columns are ignored. ``buckets`` defaults to ``spark.sql.shuffle.partitions`` and sets how
-    many tasks count the inverted lists.
+    Other columns are ignored. The inverted lists are counted in ``buckets`` parts, by default one for
+    every ``BUCKET_BYTES`` of text and at least ``spark.sql.shuffle.partitions``.
     """
-    spark = docs.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if buckets is None:
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
     counted = stored(texts.mapInArrow(_scatter(buckets, width), _POSTINGS)
-                     .repartitionById(buckets, F.col("bucket")).mapInArrow(_count_shared(buckets), _COUNTS), "shingle-counts")
+                     .groupBy("bucket").applyInArrow(_count_shared(buckets), _COUNTS), "shingle-counts")
     documents = counted.filter("keys is null").select("doc_id", "set_key", "n_shingles", "shared")
     elsewhere = (counted.filter("keys is not null").select("target", "keys", "counts")
-                 .repartitionById(buckets, F.col("target")).select("keys", "counts").mapInArrow(_add_up, _SUMS))
+                 .groupBy("target").applyInArrow(_add_up, _SUMS))
     wanted = (documents.unionByName(elsewhere, allowMissingColumns=True).groupBy("set_key")
               .agg(F.max("n_shingles").alias("n"), F.sum("shared").alias("shared"), F.min("doc_id").alias("doc_id"))
               .filter("n > 0 and 4 * shared >= 3 * n").select("doc_id", "set_key"))

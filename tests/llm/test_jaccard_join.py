@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from fathom.llm import jaccard_join
 from fathom.llm.components import connected_components
 from fathom.llm.jaccard_join import keep_first_of_groups, link_groups
 from tests.llm.samples import ODD_TEXTS, change_words, documents, prose
@@ -56,6 +57,13 @@ def test_groups_equal_all_pairs(spark):
     assert len({c for _, c in want.values()}) < len(want) - 20
 
 
+def test_more_text_takes_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BUCKET_BYTES", 5_000)
+    rows = texts()[len(ODD_TEXTS):60]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in link_groups(documents(spark, rows)).collect()}
+    assert found == all_pairs_groups(list(enumerate(rows)))
+
+
 def test_odd_table_equals_all_pairs(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").limit(300)
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect() if r.doc_id is not None]
