@@ -45,15 +45,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, power: float
 
     Each row appears a Poisson number of times with its source's rate as mean. The number comes from
     a hash of the seed, ``doc_id`` and ``text``, so a run can be repeated and a lost task gives the
-    same rows again; rows equal in both share their fate. All columns stay. Rows without a source
+    same rows again; rows equal in both share their fate. All columns stay, whatever their names. Rows without a source
     form a source of their own, and a source of weight 0 goes.
     """
     rates = source_rates(docs, weights, power).select(
-        F.col("source").alias("_mixed"), F.when(F.col("rate") > 0, F.expr(_DISTRIBUTION)).alias("_sums"))
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) * F.lit(2.0 ** -53)
-    times = F.size(F.filter("_sums", lambda x: x <= F.col("_uniform")))
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", "text", "_copy")
-    return (docs.join(rates, F.col("source").eqNullSafe(F.col("_mixed")))
-            .filter("_sums is not null").withColumn("_uniform", uniform)
-            .select(*docs.columns, F.posexplode(F.array_repeat(F.lit(True), times)).alias("_copy", "_any"))
-            .withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").select(*docs.columns))
+        "source", F.when(F.col("rate") > 0, F.expr(_DISTRIBUTION)).alias("sums"))
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc.doc_id", "doc.text"), 11) * F.lit(2.0 ** -53)
+    times = F.size(F.filter("sums", lambda x: x <= F.col("uniform")))
+    order = F.xxhash64(F.lit(seed + 1), "doc.doc_id", "doc.text", "copy")
+    # The row travels as one column, so that its own columns may have any names.
+    return (docs.select(F.struct("*").alias("doc")).join(rates, F.col("doc.source").eqNullSafe(F.col("source")))
+            .filter("sums is not null").withColumn("uniform", uniform)
+            .select("doc", F.posexplode(F.array_repeat(F.lit(True), times)).alias("copy", "any"))
+            .withColumn("order", order).repartition("order").sortWithinPartitions("order").select("doc.*"))

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, IntegerType, StructField, StructType
 BUCKET_BYTES = 32 << 20
 
 
-def _shuffle(starts: np.ndarray, shards: int, seed: int):
+def _shuffle(starts: np.ndarray, shards: int, seed: int, key: str):
     total = int(starts[-1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,12 +29,12 @@ def _shuffle(starts: np.ndarray, shards: int, seed: int):
         rows = pa.Table.from_batches(parts)
         bucket = TaskContext.get().partitionId()
         # Rows arrive in any order; a fixed one first makes a repeated task give the same shuffle.
-        order = np.argsort(rows["_key"].to_numpy(), kind="stable")
+        order = np.argsort(rows[key].to_numpy(), kind="stable")
         np.random.default_rng([seed, bucket]).shuffle(order)
         place = int(starts[bucket]) + np.arange(len(order))
         shard = ((place + 1) * shards - 1) // total
         slot = place - shard * total // shards
-        rows = rows.drop_columns("_key")
+        rows = rows.drop_columns(key)
         for at in range(0, len(order), 1024):
             part = rows.take(pa.array(order[at:at + 1024])).combine_chunks()
             part = part.append_column("shard", pa.array(shard[at:at + 1024], pa.int32()))
@@ -49,18 +49,19 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     large files that are already in order. Equal rows may lie in different shards. Columns of ``docs``
     named ``shard`` or ``slot`` are replaced. The driver holds one row count for each bucket.
     """
-    rows = docs.drop("shard", "slot").withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "text"))
-    schema = StructType([f for f in rows.schema if f.name != "_key"]
-                        + [StructField("shard", IntegerType()), StructField("slot", LongType())])
+    rows = docs.drop("shard", "slot")
+    schema = StructType([*rows.schema, StructField("shard", IntegerType()), StructField("slot", LongType())])
+    # A name longer than those of all columns is free.
+    key = "key".ljust(max(map(len, docs.columns)) + 1, "_")
+    rows = rows.withColumn(key, F.xxhash64(F.lit(seed), "doc_id", "text"))
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
     buckets = max(1, -(-size // bucket_bytes))
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("_key"), F.lit(buckets)).cast("int"))
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
     counts = np.zeros(buckets, np.int64)
-    for bucket, n in rows.groupBy("_bucket").count().collect():
-        counts[bucket] = n
+    for number, n in rows.groupBy(bucket).agg(F.count("*")).collect():
+        counts[number] = n
     starts = np.append(0, np.cumsum(counts))
-    return (rows.repartitionById(buckets, F.col("_bucket")).drop("_bucket")
-            .mapInArrow(_shuffle(starts, shards, seed), schema))
+    return rows.repartitionById(buckets, bucket).mapInArrow(_shuffle(starts, shards, seed, key), schema)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

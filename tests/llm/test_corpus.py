@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fathom.llm import chat_format, jobs, mixing, packing, quality, sharding
@@ -66,7 +67,9 @@ def test_mix_reaches_the_target_shares(spark):
 
 def test_mix_keeps_columns_and_large_rates(spark):
     docs = documents(spark, ODD_TEXTS)
-    assert mixing.mix_sources(docs).schema == docs.schema
+    docs = docs.withColumns({name: F.lit(name) for name in ("sums", "order", "copy", "uniform", "doc", "rate")})
+    mixed = mixing.mix_sources(docs)
+    assert mixed.schema == docs.schema and set(mixed.collect()) <= set(docs.collect())
     assert mixing.mix_sources(docs.limit(0)).collect() == []
     few = spark.createDataFrame([(1, "a" * 99_999, "big"), (2, "b", "tiny")], "doc_id bigint, text string, source string")
     even = spark.createDataFrame([("big", 1), ("tiny", 1)], "source string, weight int")
@@ -146,6 +149,9 @@ def test_shards_written_in_order(spark, tmp_path):
     assert sorted(os.listdir(f"{tmp_path}/out"))[-3:] == ["shard=0", "shard=1", "shard=2"]
     assert spark.read.parquet(f"{tmp_path}/out").count() == 100
     assert sharding.shuffle_into_shards(docs.limit(0), 3).collect() == []
+    named = docs.withColumns({"key": F.lit("a"), "key_": F.lit("b"), "bucket": F.lit("c"), "slot": F.lit("replaced")})
+    rows = sharding.shuffle_into_shards(named, 3).collect()
+    assert {(r.key, r.key_, r.bucket) for r in rows} == {("a", "b", "c")} and sorted(r.slot for r in rows)[-1] == 33
 
 
 def plain_measures(text):
