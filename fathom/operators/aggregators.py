@@ -4,7 +4,7 @@ Two shapes:
 
 * ``register_average_udaf`` registers an Arrow grouped-aggregate UDF under a SQL name.
   Spark gives Python aggregates no partial phase: every value of a group travels to one
-  task. Use it for SQL convenience over bounded groups.
+  task. For large groups, count equal values first and pass the counts as second argument.
 * ``MergeableAggregator`` runs an aggregate with a user buffer, ``reduce``, ``merge`` and
   ``finish`` the way Spark runs built-ins: each task reduces its own rows into one buffer
   per group (``mapInArrow``), the small per-task buffers are shuffled by group, and one
@@ -31,23 +31,27 @@ from pyspark.sql import types as T
 def average_udaf():
     """An Arrow aggregate: mean of the non-null inputs, NaN when there are none.
 
+    An optional second argument says how many times each input counts.
+
     It is an Arrow UDF rather than a Pandas one because the Pandas path turns a NaN
     result into null on the way back to the JVM.
     """
 
     @F.arrow_udf(T.DoubleType())
-    def average(values: pa.Array) -> float:
-        present = pc.drop_null(values)
+    def average(values: pa.Array, times: pa.Array = None) -> float:
+        present = pc.cast(pc.drop_null(values), pa.float64())
         if len(present) == 0:
             return pa.scalar(float("nan"), pa.float64())
-        total = pc.sum(pc.cast(present, pa.float64())).as_py()
-        return pa.scalar(total / len(present), pa.float64())
+        if times is None:
+            return pa.scalar(pc.sum(present).as_py() / len(present), pa.float64())
+        times = pc.cast(times.filter(values.is_valid()), pa.float64())
+        return pa.scalar(pc.sum(pc.multiply(present, times)).as_py() / pc.sum(times).as_py(), pa.float64())
 
     return average
 
 
 def register_average_udaf(spark: SparkSession, name: str = "my_average"):
-    """Register the average aggregate so SQL can call ``name(col)``."""
+    """Register the average aggregate so SQL can call ``name(col)`` or ``name(col, times)``."""
     return spark.udf.register(name, average_udaf())
 
 

@@ -73,11 +73,17 @@ SELECT job, coalesce(avg(salary), 'NaN'::DOUBLE) AS avg_salary FROM employees GR
 
 
 def salary_udaf_average(spark: SparkSession, root: str) -> DataFrame:
-    """Average salary per job through an aggregate registered under a SQL name."""
+    """Average salary per job through an aggregate registered under a SQL name.
+
+    Equal salaries of a job are counted first, so a job with very many employees sends the
+    aggregate one row for each different salary.
+    """
     register_average_udaf(spark, "my_average")
     _emp(spark, root).select("job", "salary").createOrReplaceTempView("employees_for_udaf")
-    return spark.sql(
-        "SELECT job, my_average(CAST(salary AS BIGINT)) AS avg_salary FROM employees_for_udaf GROUP BY job")
+    return spark.sql("""
+        SELECT job, my_average(salary, times) AS avg_salary
+        FROM (SELECT job, CAST(salary AS BIGINT) AS salary, count(*) AS times FROM employees_for_udaf GROUP BY job, salary)
+        GROUP BY job""")
 
 
 SALARY_MERGEABLE_AVERAGE_SQL = """

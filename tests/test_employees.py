@@ -58,6 +58,9 @@ def test_udaf_nan_and_nulls(spark):
     df.createOrReplaceTempView("udaf_input")
     got = {r.k: r.m for r in spark.sql("SELECT k, test_average(v) AS m FROM udaf_input GROUP BY k").collect()}
     assert got["a"] == 30.0 and math.isnan(got["b"])
+    counted = "(SELECT k, v, if(v = 60, 3, 1) AS times FROM udaf_input)"
+    got = {r.k: r.m for r in spark.sql(f"SELECT k, test_average(v, times) AS m FROM {counted} GROUP BY k").collect()}
+    assert got["a"] == 42.0 and math.isnan(got["b"])
 
 
 def test_mergeable_average_independent_of_partitioning(spark):
