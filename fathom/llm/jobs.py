@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm import (chat_format, jaccard_join, licenses, mixing, packing, quality, secrets, sharding, top_scores,
-                        urls)
+from fathom.llm import (chat_format, jaccard_join, licenses, main_text, mixing, packing, quality, secrets, sharding,
+                        top_scores, urls)
 from fathom.sources.tables import read_table
 
 SHARDS = 40
@@ -95,3 +95,9 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its smallest id."""
     return jaccard_join.link_groups(read_table(spark, root, "documents"))
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of each web page, without menus, adverts, forms, comments and the like."""
+    return main_text.extract_main_text(read_table(spark, root, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("bigint"))
