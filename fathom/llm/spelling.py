@@ -3,10 +3,11 @@
 Two words are near if they differ by one inserted, deleted or replaced letter. They are found by
 pivotal grams. All pairs of adjacent letters (bigrams) are ordered from rare to common. The prefix of a
 word holds its three rarest bigrams, and two of those that do not overlap are its pivots. One
-edit spares at least one pivot, so of two near words, one has a pivot in the prefix of the other, at
-the same place or one letter further. As only one side of the shared bigram is edited, the other side and
-half of the edited one are equal in both words: that text joins the key, so that common bigrams do not
-bring all their words together. Every candidate pair is verified.
+edit spares at least one pivot, so of two near words, the one whose prefix ends earlier in that order has
+a pivot in the prefix of the other, at the same place or one letter further. As only one side of the
+shared bigram is edited, the other side and two thirds of the edited one are equal in both words: that
+text joins the key, so that common bigrams do not bring all their words together. Every candidate pair is
+verified. Very long words, which may repeat one bigram thousands of times, are matched by their halves.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ SLICE_BYTES = 4 << 20
 HELD_WORDS = 500_000
 LETTERS = "A-Za-zÀ-ÿ"
 MIN_LENGTH = 5
+# Pieces of the edited side of a bigram, one of which differs.
+PIECES = 3
+# Words from this length on are matched by halves, those up to it by bigrams.
+LONG_WORD = 64
 
 
 def count_words(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -81,38 +86,57 @@ def choose_pivots(grams: list[tuple[int, int]]) -> tuple[int, int]:
     return min(pairs)[1:]
 
 
-def untouched_text(word: str, place: int) -> Iterator[str]:
-    """What stays of ``word`` if the bigram at ``place`` is spared and one edit hits one half of one side.
+def untouched_text(word: str, place: int) -> Iterator[tuple[bool, str]]:
+    """What stays of ``word`` if the bigram at ``place`` is spared and one edit hits one piece of one side.
 
-    Each text starts with the length of the shorter of both words, which fixes where the halves are cut.
+    The first value tells whether the text fits other words that are a letter shorter, or those that are
+    as long or longer. The length of the shorter word fixes where pieces are cut, so each text starts with it.
     """
     n = len(word)
-    for shorter in (n, n - 1):
+    for longer in (False, True):
+        shorter = n - longer
         after, before = shorter - place - 2, shorter - (n - place)
-        if after >= 0:
-            half = after // 2
-            yield f"{shorter}{word[:place + 2 + half]}_"
-            yield f"{shorter}{word[:place + 2]}_{word[n - after + half:]}"
-        if before >= 0:
-            half = before // 2
-            yield f"{shorter}{word[:half]}_{word[place:]}"
-            yield f"{shorter}_{word[place - before + half:]}"
+        for size, left, right in ((after, place + 2, n), (before, 0, place)):
+            for piece in range(min(PIECES, max(size, 1)) if size >= 0 else 0):
+                first, last = size * piece // PIECES, size * (piece + 1) // PIECES
+                if size < PIECES:
+                    first, last = piece, min(piece + 1, size)
+                yield longer, f"{shorter}{word[:left + first]}_{word[right - size + last:]}"
+
+
+def index_keys(word: str, holders: dict[str, int]) -> dict[tuple[bool, str], bool]:
+    """The texts under which ``word`` is found, as in ``untouched_text``, and whether they hold a pivot."""
+    texts: dict[tuple[bool, str], bool] = {}
+    if len(word) <= LONG_WORD:
+        grams = gram_prefix(word, holders)
+        pivots = choose_pivots(grams)
+        for place, _ in grams:
+            for text in untouched_text(word, place):
+                texts[text] = texts.get(text, False) or place in pivots
+    if len(word) >= LONG_WORD:
+        for longer in (False, True):
+            shorter = len(word) - longer
+            half = shorter // 2
+            texts[longer, f"{shorter}{word[:half]}_"] = texts[longer, f"{shorter}_{word[half - shorter:]}"] = True
+    return texts
 
 
 def _index(holders: dict[str, int]):
+    order = {gram: i for i, gram in enumerate(sorted(holders, key=lambda gram: (holders[gram], gram)))}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, keys, pivotal = [], [], []
+            at, found = [], []
             for row, word in enumerate(batch["word"].to_pylist()):
-                grams = gram_prefix(word, holders)
-                pivots = {key for place in choose_pivots(grams) for key in untouched_text(word, place)}
-                others = {key for place, _ in grams for key in untouched_text(word, place)} - pivots
-                keys += [*pivots, *others]
-                pivotal += [True] * len(pivots) + [False] * len(others)
-                rows += [row] * (len(pivots) + len(others))
+                texts = index_keys(word, holders)
+                last = sorted(order[word[i:i + 2]] for i in range(len(word) - 1))[2]
+                found += [(key, longer, pivotal, last) for (longer, key), pivotal in texts.items()]
+                at += [row] * len(texts)
+            key, longer, pivotal, last = zip(*found) if found else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(
-                [batch["word"].take(pa.array(rows, pa.int64())), batch["n"].take(pa.array(rows, pa.int64())),
-                 pa.array(keys, pa.string()), pa.array(pivotal, pa.bool_())], ["word", "n", "key", "pivotal"])
+                [batch["word"].take(pa.array(at, pa.int64())), batch["n"].take(pa.array(at, pa.int64())), pa.array(key, pa.string()),
+                 pa.array(longer, pa.bool_()), pa.array(pivotal, pa.bool_()), pa.array(last, pa.int32())],
+                ["word", "n", "key", "longer", "pivotal", "last"])
     return run
 
 
@@ -121,15 +145,17 @@ def near_words(words: DataFrame) -> DataFrame:
 
     Words are distinct and have at least 5 letters.
     """
-    index = stored(words.mapInArrow(_index(gram_counts(words)), "word string, n bigint, key string, pivotal boolean"),
-                   "gram-index")
-    other = index.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = (index.filter("pivotal").join(other, "key")
-             .filter((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
-             .select("word", "n", "near", "near_n"))
-    back = pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"),
-                        F.col("n").alias("near_n"))
-    return pairs.unionByName(back).select("word", "near", "near_n").distinct()
+    rows = words.mapInArrow(_index(gram_counts(words)),
+                            "word string, n bigint, key string, longer boolean, pivotal boolean, last int")
+    index = stored(rows.withColumn("key", F.xxhash64("key")), "gram-index")
+    # The condition is the same from both sides, so the index is shuffled once; the dear comparison comes last.
+    pairs = (index.alias("a").join(index.alias("b"), F.expr(
+        "a.key = b.key and a.word < b.word and not (a.longer and b.longer)"
+        " and (a.pivotal and a.last <= b.last or b.pivotal and b.last <= a.last) and levenshtein(a.word, b.word, 1) = 1"))
+        .select("a.word", "a.n", F.col("b.word").alias("near"), F.col("b.n").alias("near_n")).distinct())
+    both = F.array(F.struct("word", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"),
+                                                               F.col("n").alias("near_n")))
+    return pairs.select(F.inline(both))
 
 
 def _last_forms(forms: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def misspelt_texts(seed: int) -> list[str]:
 
 
 def test_equals_all_pairs(spark):
-    texts = misspelt_texts(1) + misspelt_texts(2)[:20] * 2 + ODD_TEXTS
+    texts = misspelt_texts(1) + misspelt_texts(2)[:20] * 2 + ODD_TEXTS[:-1]
+    texts += [f"{'ab' * 32} {'ab' * 31}a {'x' * 65} {'x' * 64} {'x' * 63} {'x' * 5_000} {'x' * 4_999}"] * 3
     found = spelling.group_variants(documents(spark, texts).selectExpr("*", "lang word", "1 n")).collect()
     assert {r.word: (r.n, r.n_near, r.form, r.form_n, r.root) for r in found} == expected(texts)
     assert len(found) == len({r.word for r in found})
