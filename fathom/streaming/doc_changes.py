@@ -1,12 +1,13 @@
 """Apply a document change log, arriving as a stream, to a collection snapshot.
 
-Each micro-batch writes only the documents its changes touch, as they are afterwards, into its
-own epoch folder; a deleted document has a null ``doc``. The snapshot is the last full copy of the
-collection with the newest later version of each document. After every ``compact_every``
-micro-batches a new full copy is written, which bounds what a micro-batch has to read.
-
-The progress record names the full copy in use and the highest ``change_id`` applied so far. A
-replayed micro-batch reads the same earlier versions and overwrites its own folders, so it is
+The collection is kept in buckets by ``_id``, each with a full copy and the later versions of its
+documents. A micro-batch reads only the buckets its changes fall into and writes only the documents they
+touch, as they are afterwards, into its own epoch folder; a deleted document has a null ``doc``. When a
+bucket has gathered ``compact_every`` such writes, the next micro-batch that touches it writes
+the whole bucket instead, which bounds what has to be read. The others stay as they are.
+
+The progress record names the epochs that make up each bucket and the highest ``change_id`` applied so
+far. A replayed micro-batch starts from the same record and overwrites its own folder, so it is
 applied once; a copy of an already applied change (``change_id`` not above the highest applied)
 is skipped, which needs the log to arrive in ``change_id`` order.
 
@@ -16,6 +17,8 @@ The changes of one micro-batch are applied with the batch rules of
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,30 +26,39 @@ from fathom.operators import merge as M
 from fathom.streaming import sinks
 
 CHANGE_SCHEMA = "change_id bigint, _id string, op string, doc string, changed_at timestamp"
-PROGRESS_SCHEMA = "max_change_id bigint, full_copy bigint"
-DOC_SCHEMA = "_id string, doc string"
+PROGRESS_SCHEMA = "max_change_id bigint, buckets int, epochs map<int, array<bigint>>"
+VERSION_SCHEMA = "_id string, doc string, epoch bigint, bucket int"
 BASE_EPOCH = -1
 
 
-def _full_copies(out: str) -> str:
-    return f"{out}/_full"
+def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("_id"), F.lit(buckets)).cast("int"))
+
 
+def _state(spark: SparkSession, out: str, epoch: int) -> dict:
+    """The progress record that ``epoch`` left."""
+    path = sinks.epoch_path(f"{out}/{sinks.PROGRESS}", epoch)
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(path).first().asDict()
 
-def save_base(base: DataFrame, out: str) -> None:
-    """Store the starting collection as the first full copy."""
-    path = sinks.epoch_path(_full_copies(out), BASE_EPOCH)
-    if not sinks.path_exists(base.sparkSession, path):
-        base.select("_id", "doc").write.parquet(path)
 
+def save_base(base: DataFrame, out: str, buckets: int) -> None:
+    """Store the starting collection as the first full copy of every bucket, unless that is done already."""
+    spark = base.sparkSession
+    if sinks.path_exists(spark, sinks.epoch_path(f"{out}/{sinks.PROGRESS}", BASE_EPOCH) + "/_SUCCESS"):
+        return
+    rows = _with_bucket(base.select("_id", "doc"), buckets)
+    sinks.write_epoch(rows.hint("rebalance", "bucket"), out, BASE_EPOCH, ["bucket"])
+    filled = spark.read.schema(VERSION_SCHEMA).parquet(out).filter(F.col("epoch") == BASE_EPOCH).select("bucket").distinct()
+    sinks.write_progress(spark, out, BASE_EPOCH, (None, buckets, {row[0]: [BASE_EPOCH] for row in filled.collect()}), PROGRESS_SCHEMA)
 
-def _versions(spark: SparkSession, out: str, full_copy: int, before: int) -> DataFrame:
-    """``(_id, doc, epoch)``: the full copy and all document versions written after it."""
-    rows = spark.read.schema(DOC_SCHEMA).parquet(sinks.epoch_path(_full_copies(out), full_copy)).withColumn(
-        "epoch", F.lit(full_copy).cast("bigint"))
-    later = [sinks.epoch_path(out, epoch) for epoch in range(full_copy + 1, before)]
-    if later:
-        rows = rows.unionByName(spark.read.schema(f"{DOC_SCHEMA}, epoch bigint").option("basePath", out).parquet(*later))
-    return rows
+
+def bucket_versions(spark: SparkSession, out: str, epochs: dict[int, list[int]], wanted: Iterable[int]) -> DataFrame:
+    """``(_id, doc, epoch, bucket)``: the document versions that make up the ``wanted`` buckets. No other
+    file is read."""
+    paths = [f"{sinks.epoch_path(out, epoch)}/bucket={bucket}" for bucket in wanted for epoch in epochs.get(bucket, ())]
+    if not paths:
+        return spark.createDataFrame([], VERSION_SCHEMA)
+    return spark.read.schema(VERSION_SCHEMA).option("basePath", out).parquet(*paths)
 
 
 def _newest(versions: DataFrame) -> DataFrame:
@@ -56,31 +68,39 @@ def _newest(versions: DataFrame) -> DataFrame:
 
 
 def start_apply(changes: DataFrame, base: DataFrame, out: str, checkpoint: str, compact_every: int = 64,
-                trigger: dict | None = None):
-    """Apply every micro-batch of ``changes`` to the snapshot under ``out``, starting
-    from ``base`` (``_id, doc``)."""
-    save_base(base, out)
+                trigger: dict | None = None, buckets: int = 64):
+    """Apply every micro-batch of ``changes`` to the snapshot under ``out``, starting from ``base`` (``_id, doc``).
+
+    ``buckets`` counts when the snapshot is first stored; a restart keeps that number. A bucket of some
+    hundred megabytes is a good size.
+    """
+    save_base(base, out, buckets)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        done = sinks.last_progress(spark, out, epoch_id, PROGRESS_SCHEMA) or {"max_change_id": None, "full_copy": BASE_EPOCH}
-        applied, full_copy = done["max_change_id"], done["full_copy"]
+        done = _state(spark, out, epoch_id - 1)
+        applied, n, epochs = done["max_change_id"], done["buckets"], done["epochs"]
         fresh = batch if applied is None else batch.filter(F.col("change_id") > applied)
         fresh = fresh.select("change_id", "_id", "op", "doc").cache()
-        touched = fresh.select("_id").distinct()
-        current = _newest(_versions(spark, out, full_copy, epoch_id).join(touched, "_id", "left_semi"))
-        sinks.write_epoch(touched.join(M.apply_changes(current, fresh), "_id", "left"), out, epoch_id)
-        top = fresh.agg(F.max("change_id")).first()[0]
+        touched = _with_bucket(fresh.select("_id").distinct(), n)
+        hit = sorted(row[0] for row in touched.select("bucket").distinct().collect())
+        if hit:
+            current = _newest(bucket_versions(spark, out, epochs, hit).join(touched, "_id", "left_semi"))
+            result = touched.join(M.apply_changes(current, fresh), "_id", "left").select("_id", "doc", "bucket")
+            full = [bucket for bucket in hit if len(epochs.get(bucket, ())) > compact_every]
+            if full:
+                rest = _newest(bucket_versions(spark, out, epochs, full).join(touched, "_id", "left_anti"))
+                result = result.unionByName(_with_bucket(rest, n))
+            sinks.write_epoch(result.hint("rebalance", "bucket"), out, epoch_id, ["bucket"])
+            applied = fresh.agg(F.max("change_id")).first()[0]
+            epochs |= {bucket: [epoch_id] if bucket in full else [*epochs.get(bucket, ()), epoch_id] for bucket in hit}
         fresh.unpersist()
-        if epoch_id - full_copy >= compact_every:
-            sinks.write_epoch(_newest(_versions(spark, out, full_copy, epoch_id + 1)), _full_copies(out), epoch_id)
-            full_copy = epoch_id
-        sinks.write_progress(spark, out, epoch_id, (applied if top is None else top, full_copy), PROGRESS_SCHEMA)
+        sinks.write_progress(spark, out, epoch_id, (applied, n, epochs), PROGRESS_SCHEMA)
 
     return sinks.start(changes, handle, checkpoint, trigger)
 
 
 def snapshot_result(spark: SparkSession, out: str) -> DataFrame:
     """The collection after every completed micro-batch."""
-    done = sinks.newest_progress(spark, out, PROGRESS_SCHEMA) or {"epoch": BASE_EPOCH, "full_copy": BASE_EPOCH}
-    return _newest(_versions(spark, out, done["full_copy"], done["epoch"] + 1))
+    epochs = sinks.newest_progress(spark, out, PROGRESS_SCHEMA)["epochs"]
+    return _newest(bucket_versions(spark, out, epochs, epochs))

@@ -152,6 +152,27 @@ def test_change_stream_equals_batch_apply(spark, run_dir, compact_every):
     assert {r._id for r in spark.read.parquet(sinks.epoch_path(out, 0)).collect()} == {"1", "2", "4"}
 
 
+def test_micro_batch_reads_only_the_buckets_it_changes(spark, run_dir, monkeypatch):
+    base = spark.range(200).selectExpr("cast(id as string) _id", "'{\"n\": 0}' doc")
+    src, out, ck = f"{run_dir}/in", f"{run_dir}/out", f"{run_dir}/ck"
+    os.makedirs(src)
+    for num in range(4):
+        with open(f"{src}/changes-{num}.json", "w") as f:
+            f.write(json.dumps({"change_id": num, "_id": "7", "op": "patch", "doc": json.dumps({"n": num}), "changed_at": None}) + "\n")
+        os.utime(f"{src}/changes-{num}.json", (1_700_000_000 + num, 1_700_000_000 + num))
+    read, versions = [], DC.bucket_versions
+    monkeypatch.setattr(DC, "bucket_versions", lambda *a: read.append(versions(*a)) or read[-1])
+    changes = SRC.message_files(spark, src, DC.CHANGE_SCHEMA, max_files=1)
+    sinks.run_to_end(DC.start_apply(changes, base, out, ck, 2, NOW, buckets=16))
+    folders = {f"bucket={r.bucket}" for r in read[0].select("bucket").distinct().collect()}
+    assert len(folders) == 1 and len(read) == 5
+    assert {path.split("/")[-2] for df in read for path in df.inputFiles()} == folders
+    # The third write to the bucket holds all of it, so the next micro-batch starts from there.
+    assert {path.split("/")[-3] for path in read[-1].inputFiles()} == {"epoch=2"}
+    found = {r._id: json.loads(r.doc)["n"] for r in DC.snapshot_result(spark, out).collect()}
+    assert found == {str(i): 3 if i == 7 else 0 for i in range(200)}
+
+
 # Python workers cannot import this test module, so its classes travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
