@@ -166,13 +166,15 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_shingles(width: int):
+    """The shingles of each text whose set has the given key, or of any text if no key is given."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE_BYTES):
             sets = list(shingle_sets(batch["text"], width))
-            keep = [i for i, key in enumerate(batch["set_key"].to_pylist()) if len(sets[i]) and set_key(sets[i]) == key]
+            keys = [set_key(s) if len(s) else None for s in sets]
+            keep = [i for i, key in enumerate(batch["set_key"].to_pylist()) if len(sets[i]) and key in (None, keys[i])]
             if keep:
                 yield pa.RecordBatch.from_arrays(
-                    [batch["set_key"].take(pa.array(keep)), pa.array([len(sets[i]) for i in keep], pa.int64()),
+                    [pa.array([keys[i] for i in keep], pa.int64()), pa.array([len(sets[i]) for i in keep], pa.int64()),
                      pa.array([sets[i].astype(np.int64) for i in keep], pa.list_(pa.int64()))],
                     ["set_key", "n", "shingles"])
     return run
@@ -235,9 +237,13 @@ def link_groups(docs: DataFrame, width: int = WIDTH, buckets: int | None = None)
     wanted = (documents.unionByName(elsewhere, allowMissingColumns=True).groupBy("set_key")
               .agg(F.max("n_shingles").alias("n"), F.sum("shared").alias("shared"), F.min("doc_id").alias("doc_id"))
               .filter("n > 0 and 4 * shared >= 3 * n").select("doc_id", "set_key"))
-    sets = stored(texts.join(wanted, "doc_id").select("set_key", "text")
-                  .mapInArrow(_with_shingles(width), "set_key bigint, n bigint, shingles array<bigint>")
-                  .dropDuplicates(["set_key"]), "shingle-sets")
+    kind = "set_key bigint, n bigint, shingles array<bigint>"
+    named = texts.join(wanted, "doc_id").select("set_key", "text").mapInArrow(_with_shingles(width), kind)
+    # Sets that only rows without doc_id have are found by their key.
+    nameless = (texts.filter("doc_id is null").select(F.lit(None).cast("bigint").alias("set_key"), "text")
+                .mapInArrow(_with_shingles(width), kind)
+                .join(wanted.filter("doc_id is null").select("set_key"), "set_key", "left_semi"))
+    sets = stored(named.unionByName(nameless).dropDuplicates(["set_key"]), "shingle-sets")
     lists = stored(_short_lists(sets), "short-lists")
 
     centre = lists.groupBy("shingle").agg(
@@ -252,8 +258,9 @@ def link_groups(docs: DataFrame, width: int = WIDTH, buckets: int | None = None)
     mixed = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
     placed = placed.join(mixed.select("shingle"), "shingle")
     other = placed.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("set_key", "n", "left", "root")))
-    apart = (placed.join(other, "shingle")
-             .filter("set_key < other_set_key and root != other_root"
+    # The smaller set of a pair shares at least 6/7 of its shingles, so it needs to be looked up under few of them.
+    apart = (placed.filter("7 * left >= 6 * n").join(other, "shingle")
+             .filter("(n < other_n or n = other_n and set_key < other_set_key) and root != other_root"
                      " and 175 * least(left, other_left) >= 75 * (n + other_n)")
              .select(F.col("set_key").alias("a"), F.col("other_set_key").alias("b"), "root", "other_root").distinct())
     apart = stored(apart, "pairs-apart")

@@ -36,7 +36,7 @@ def source_rates(docs: DataFrame, weights: DataFrame | None = None, power: float
     # The table has one row a source. Reading it back from storage lets Spark see how small it is.
     weighted = stored(weighted, "source-weights")
     total = weighted.filter("weight is not null").agg(F.sum("bytes").alias("bytes"), F.sum("weight").alias("weight")).first()
-    rate = F.col("weight") / F.lit(total["weight"]) * F.lit(total["bytes"]) / F.col("bytes")
+    rate = F.col("weight") / F.lit(total["weight"] or 1.0) * F.lit(total["bytes"]) / F.col("bytes")
     return weighted.select("source", F.when(F.col("weight").isNull(), 1.0).otherwise(rate).alias("rate"))
 
 
@@ -46,7 +46,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, power: float
     Each row appears a Poisson number of times with its source's rate as mean. The number comes from
     a hash of the seed, ``doc_id`` and ``text``, so a run can be repeated and a lost task gives the
     same rows again; rows equal in both share their fate. All columns stay, whatever their names. Rows without a source
-    form a source of their own, and a source of weight 0 goes.
+    form a source of their own, and a source of weight 0 goes, also if all weights are 0.
     """
     rates = source_rates(docs, weights, power).select(
         "source", F.when(F.col("rate") > 0, F.expr(_DISTRIBUTION)).alias("sums"))

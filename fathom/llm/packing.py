@@ -9,6 +9,7 @@ available. At the end of a task the last open windows fill each other up, cut wh
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,7 +55,9 @@ class CachedTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Strings such as an end-of-text mark, which are one token wherever they stand.
+        marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marks = re.compile("|".join(map(re.escape, marks)) or r"(?!)")
         # A byte-level token is written with one character for each byte.
         self.token_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self.forget()
@@ -91,7 +94,12 @@ class CachedTokenizer:
         self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
+        """The ids of each text. Texts with special tokens are encoded whole, by the tokenizer alone."""
+        marked = {i: self.tokenizer.encode(text, add_special_tokens=False).ids for i, text in enumerate(texts)
+                  if self.marks.search(text)}
+        if marked:
+            found = self.encode(["" if i in marked else text for i, text in enumerate(texts)])
+            return [np.array(marked[i], "<u4").tobytes() if i in marked else ids for i, ids in enumerate(found)]
         if len(self.keys) > KNOWN_PIECES:
             self.forget()
         raw = [text.encode() for text in texts]

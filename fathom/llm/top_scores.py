@@ -39,8 +39,9 @@ class SortedLists:
     """The sorted lists of one block of vectors."""
 
     def __init__(self, vectors: np.ndarray):
-        # Whole numbers below 2 ** 52 and their halves are exact in floating point.
-        self.vectors = vectors.astype(np.float64)
+        self.exact, self.vectors = vectors, vectors.astype(np.float64)
+        # What bounds computed in floating point can be off by, for each unit of a query's absolute sum.
+        self.error = 2.0 ** -49 * vectors.shape[1] * np.abs(self.vectors).max(initial=0)
         order = np.argsort(vectors, axis=0, kind="stable")
         n, columns = len(vectors), np.arange(vectors.shape[1])
         self.stops = []
@@ -63,7 +64,7 @@ class SortedLists:
         for middle, reach, new_middle, new_reach in self.stops:
             asked = queries[left].astype(np.float64)
             centre, spread = asked @ middle.T, np.abs(asked) @ reach.T
-            bar = np.partition(centre - spread, n - k, axis=1)[:, n - k]
+            bar = np.partition(centre - spread, n - k, axis=1)[:, n - k] - self.error * np.abs(asked).sum(axis=1)
             done = asked @ new_middle + np.abs(asked) @ new_reach < bar
             for i in np.flatnonzero(done).tolist():
                 found[left[i]] = np.flatnonzero(centre[i] + spread[i] >= bar[i])
@@ -90,7 +91,7 @@ def _search(k: int):
             candidates = lists.candidates(queries[at:at + QUERY_BATCH], k + 1)
             for query_id, query, rows in zip(query_ids[at:].tolist(), queries[at:], candidates):
                 rows = rows[row_ids[rows] != query_id]
-                scores = (lists.vectors[rows] @ query.astype(np.float64)).astype(np.int64)
+                scores = lists.exact[rows] @ query
                 best = np.lexsort((row_ids[rows], -scores))[:k]
                 found["query_id"] += [query_id] * len(best)
                 found["vec_id"] += row_ids[rows[best]].tolist()

@@ -77,14 +77,19 @@ def test_mix_keeps_columns_and_large_rates(spark):
     assert abs(mixing.mix_sources(few, even).filter("source = 'tiny'").count() - 25_000) < 1000
 
 
+def test_mix_without_any_weight(spark):
+    docs = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "c", "other")], "doc_id bigint, text string, source string")
+    none = spark.createDataFrame([("x", 0.0), ("y", 0.0)], "source string, weight double")
+    assert {r.source for r in mixing.mix_sources(docs, none).collect()} <= {"other"}
+
+
 def plain_ids(texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 SPACED_TEXTS = ["a  b   c", " a", "a ", "  ", "it's 'll x' s", "1 2  3\n 4\n\n  five", "a \u00a0b \u2003 c", "x \u00e9t\u00e9 \u4e2d1 _a <|endoftext|> b",
-                "\r\n a\tb \t c", "a \u0301b \u00b2 \u0663", "don 't", "(a (b", "\x1c a \x85 b"]
+                "\r\n a\tb \t c", "<|endoftext|>", "a<|endoftext|><|endoftext|> <|endof text|>", "a \u0301b \u00b2 \u0663", "don 't", "(a (b", "\x1c a \x85 b"]
 
 
 def test_packed_pieces_restore_the_documents(spark):

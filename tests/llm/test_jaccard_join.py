@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fathom.llm import jaccard_join
 from fathom.llm.components import connected_components
@@ -82,6 +83,21 @@ def test_repeated_and_missing_ids(spark):
     assert rows == sorted([(5, 5), (5, 5), (None, 5), (None, None), (9, 9), (2, 2)], key=str)
 
 
+def test_rows_without_id_carry_links(spark):
+    words = prose(5, 300).split()
+    # Only neighbours in this chain link, and the middle one has no id.
+    chain = [" ".join(words[12 * i:12 * i + 100]) for i in range(5)]
+    docs = documents(spark, chain + [prose(6, 100)]).withColumn("doc_id", F.expr("case when doc_id != 2 then doc_id end"))
+    assert {r.doc_id: r.component_id for r in link_groups(docs).collect()} == {0: 0, 1: 0, None: 0, 3: 0, 4: 0, 5: 5}
+
+
+def test_shared_boilerplate_alone_does_not_link(spark):
+    shared = prose(8, 400)
+    rows = [f"{shared} {prose(200 + i, 180)}" for i in range(60)] + [f"{shared} {prose(200, 180)} end"]
+    found = {r.doc_id: r.component_id for r in link_groups(documents(spark, rows)).collect()}
+    assert found == {i: i if i < 60 else 0 for i in range(61)}
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, texts())
     kept = keep_first_of_groups(docs)
