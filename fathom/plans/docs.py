@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fathom.functions import docs as D
 from fathom.operators import relational as R
 from fathom.session import work_folder
-from fathom.sources.tables import read_table
+from fathom.sources.tables import path_exists, read_table
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
@@ -344,3 +344,62 @@ def docs_pages(spark: SparkSession, root: str, size: int = 100) -> DataFrame:
     index = F.col("rank") - 1
     return ranked.select(F.floor(index / size).cast("int").alias("page"), (index % size).cast("int").alias("pos"),
                          "_id")
+
+
+def doc_records_inferred(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every document as a nested record of one type, which is inferred from all documents.
+
+    Under ``out``, ``records`` is the table of typed records and ``other`` holds the documents that are
+    not JSON objects. A field whose values have different types becomes a fraction or text, whichever fits all.
+    """
+    out = out or work_folder(spark, "document-records")
+    docs = _docs(spark, root).withColumn("valid", D.is_object(_v()))
+    # One object on each line, whatever the line breaks of the original.
+    compact = docs.filter("valid").select("_id", F.to_json(_v()).alias("value"))
+    compact.select("value").write.text(out + "/lines", lineSep="\n")
+    record_type = spark.read.json(out + "/lines", lineSep="\n").schema
+    docs.filter("not coalesce(valid, false)").select("_id", "doc").write.parquet(out + "/other")
+    if not record_type.fields:
+        return compact.select("_id", F.lit("{}").alias("record"))
+    compact.select("_id", F.from_json("value", record_type).alias("record")).write.parquet(out + "/records")
+    return spark.read.parquet(out + "/records").select(
+        "_id", F.to_json("record", {"ignoreNullFields": "false"}).alias("record"))
+
+
+def key_range_bounds(docs: DataFrame, out: str, run_no: int, n: int) -> list[str]:
+    """The first ``_id`` of each of ``n`` ranges of about equal size, as the first run kept them under ``out``."""
+    spark, paths = docs.sparkSession, [f"{out}/_bounds/run_no={run}" for run in range(1, run_no + 1)]
+    kept = [path for path in paths if path_exists(spark, f"{path}/_SUCCESS")]
+    if not kept:
+        parts = docs.select("_id").repartitionByRange(n, "_id").groupBy(F.spark_partition_id().alias("range_no"))
+        parts.agg(F.min("_id").alias("first")).coalesce(1).write.parquet(paths[-1])
+    return [row["first"] for row in spark.read.parquet(*(kept or paths)[-1:]).orderBy("first").collect()]
+
+
+def finished_ranges(spark: SparkSession, out: str, n: int, runs: int) -> dict[int, int]:
+    """``{range_no: run_no}`` of the ranges that one of the first ``runs`` runs wrote to the end."""
+    return {i: run for run in range(runs, 0, -1) for i in range(n) if path_exists(spark, f"{out}/run_no={run}/range_no={i}/_SUCCESS")}
+
+
+def export_ranges(docs: DataFrame, out: str, run_no: int, n: int = 8, wanted: list[int] | None = None) -> None:
+    """Export ``docs(_id, doc)`` as ``n`` sorted id ranges; ranges that earlier runs finished stay untouched.
+
+    Each range is a job of its own, and its folder counts once Spark has marked it as complete. What a
+    stopped run left half-written is ignored, since every run has a number of its own, from 1, and its own folder.
+    ``wanted`` restricts this run to some ranges.
+    """
+    spark, bounds = docs.sparkSession, key_range_bounds(docs, out, run_no, n)
+    done = finished_ranges(spark, out, n, run_no)
+    for i, first in enumerate(bounds):
+        if i in done or (wanted is not None and i not in wanted):
+            continue
+        part = docs.filter(F.col("_id") >= first) if i else docs
+        part = part.filter(F.col("_id") < bounds[i + 1]) if i + 1 < len(bounds) else part
+        part.select("_id", "doc").sort("_id").write.parquet(f"{out}/run_no={run_no}/range_no={i}")
+
+
+def exported_documents(spark: SparkSession, out: str, n: int = 8, runs: int = 2) -> DataFrame:
+    """``(_id, doc, range_no, run_no)`` of all finished ranges."""
+    paths = [f"{out}/run_no={run}/range_no={i}" for i, run in finished_ranges(spark, out, n, runs).items()]
+    schema = "_id string, doc string, range_no int, run_no int"
+    return spark.read.schema(schema).option("basePath", out).parquet(*paths) if paths else spark.createDataFrame([], schema)

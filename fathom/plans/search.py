@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fathom.functions import docs as D
 from fathom.functions.parse import parse_flexible_timestamp, parse_loose_integer
 from fathom.operators import search as S
-from fathom.session import work_folder
+from fathom.session import stored, work_folder
 from fathom.sources.tables import read_table
 
 INDEX_COLUMNS = ["_id", "id", "name", "age", "tags", "birthday", "gender", "address"]
@@ -165,3 +165,28 @@ def multi_table_lookup(spark: SparkSession, root: str, requests: DataFrame) -> D
     users = users.select("_id", D.string_value(D.parse_doc(F.col("doc")), "name").alias("name"))
     search = read_table(spark, root, "search_docs").select("_id", "name")
     return S.multi_table_lookup(requests, {"search_docs": search, "user_docs": users})
+
+
+SEARCH_INDEX_LOAD_SQL = """
+SELECT _id AS source_id, coalesce(CAST(id AS VARCHAR), 'source-' || _id) AS index_id, id IS NULL AS generated,
+       name, age, tags, birthday, gender, address
+FROM search_docs QUALIFY id IS NULL OR row_number() OVER (PARTITION BY id ORDER BY _id DESC) = 1
+"""
+
+
+def load_index(records: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """``index`` with ``records`` added under their record number; of equal numbers, the largest ``_id`` stays.
+
+    A record without a number gets an id made from its ``_id``, so loading it again replaces it.
+    """
+    rows = records.select(F.col("_id").alias("source_id"), F.coalesce(F.col("id").cast("string"), F.concat(F.lit("source-"), "_id")).alias("index_id"),
+                          F.col("id").isNull().alias("generated"), "name", "age", "tags", "birthday", "gender", "address")
+    rows = rows if index is None else index.unionByName(rows)
+    newest = rows.groupBy("index_id").agg(F.max_by(F.struct(*rows.columns), "source_id").alias("r"))
+    return newest.select("r.*")
+
+
+def search_index_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the source records into an index table, then once more, which changes nothing."""
+    records = read_table(spark, root, "search_docs")
+    return stored(load_index(records, stored(load_index(records), "search-index")), "search-index")

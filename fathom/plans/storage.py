@@ -225,3 +225,30 @@ def jdbc_write_roundtrip(df: DataFrame, url: str, table: str) -> DataFrame:
 JDBC_WRITE_ROUNDTRIP_SQL = """
 SELECT emp_no, emp_name, dept_no, job, CAST(salary AS VARCHAR) AS salary, age FROM employees
 """
+
+
+DOC_WRITE_ACTIVITY_SQL = """
+WITH c AS (SELECT _id, count(DISTINCT change_id) AS n_changes, max(change_id) AS last_change, arg_max(op, change_id) AS last_op
+           FROM doc_changes GROUP BY _id)
+SELECT coalesce(d._id, c._id) AS _id, d._id IS NOT NULL AS in_collection, coalesce(n_changes, 0) AS n_changes, last_change, last_op
+FROM user_docs d FULL JOIN c ON d._id = c._id
+"""
+
+
+def doc_write_activity(spark: SparkSession, root: str, buckets: int = 42) -> DataFrame:
+    """How often each document was written, from the collection and its change log.
+
+    Both are saved as catalog tables in ``buckets`` buckets by ``_id``. Counting and joining then go
+    bucket by bucket: no row is shuffled once the tables are written.
+    """
+    docs, changes = f"documents_{_run_suffix()}", f"document_changes_{_run_suffix()}"
+    save_bucketed(read_table(spark, root, "user_docs").select("_id"), docs, buckets, ["_id"], path=work_folder(spark, docs))
+    save_bucketed(read_table(spark, root, "doc_changes").select("_id", "change_id", "op"), changes, buckets, ["_id"],
+                  path=work_folder(spark, changes))
+    once = spark.table(changes).groupBy("_id", "change_id").agg(F.any_value("op").alias("op"))
+    written = once.groupBy("_id").agg(F.count(F.lit(1)).alias("n_changes"), F.max("change_id").alias("last_change"),
+                                      F.max_by("op", "change_id").alias("last_op"))
+    known = spark.table(docs).withColumn("in_collection", F.lit(True))
+    return known.join(written, "_id", "full").select(
+        "_id", F.coalesce("in_collection", F.lit(False)).alias("in_collection"),
+        F.coalesce("n_changes", F.lit(0)).alias("n_changes"), "last_change", "last_op")

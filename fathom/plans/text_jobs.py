@@ -7,13 +7,14 @@ word counts, find copies from the keys alone so the line text is never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.functions.tokens import whitespace_tokens
 from fathom.operators import text as T
-from fathom.session import work_folder
-from fathom.sources.tables import distinct_lines, read_table
+from fathom.operators.relational import top_k
+from fathom.session import stored, work_folder
+from fathom.sources.tables import distinct_lines, path_exists, read_table
 from fathom.sources.writers import read_text_pairs, write_bounded_files, write_text_pairs
 
 
@@ -157,7 +158,7 @@ def word_file_index(spark: SparkSession, root: str) -> DataFrame:
     Counts are summed per task before the shuffle, so a frequent word sends one row for each
     task and file. The number of files comes from a join with a second such count.
     """
-    words = distinct_lines(_lines(spark, root)).select("source_file", F.explode(whitespace_tokens(F.col("line"))).alias("word"))
+    words = _lines(spark, root).select("source_file", F.explode(whitespace_tokens(F.col("line"))).alias("word"))
     counts = words.groupBy("word", "source_file").agg(F.count(F.lit(1)).alias("n"))
     return counts.join(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")), "word").select(
         "word", "source_file", "n", "n_files")
@@ -176,6 +177,16 @@ FROM p WHERE try_cast(x.day || ' ' || x.clock AS TIMESTAMP) IS NOT NULL AND x.da
 """
 
 
+def _log_part(i: int) -> Column:
+    return F.regexp_extract("line", LOG_LINE_PATTERN, i)
+
+
+def _logged_at() -> Column:
+    """When a log line was written; null for lines of another form."""
+    return F.try_to_timestamp(F.concat(_log_part(1), F.lit(" "), _log_part(2), F.lit("."), _log_part(3)),
+                              F.lit("yyyy-MM-dd HH:mm:ss.SSS"))
+
+
 def log_error_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Log lines and errors per day and component.
 
@@ -184,18 +195,73 @@ def log_error_report(spark: SparkSession, root: str, out: str | None = None) ->
     """
     out = out or work_folder(spark, "log-report")
 
-    def part(i: int):
-        return F.regexp_extract("line", LOG_LINE_PATTERN, i)
-
-    parsed = distinct_lines(_lines(spark, root)).withColumn(
-        "logged_at", F.try_to_timestamp(F.concat(part(1), F.lit(" "), part(2), F.lit("."), part(3)),
-                                        F.lit("yyyy-MM-dd HH:mm:ss.SSS")))
+    parsed = _lines(spark, root).withColumn("logged_at", _logged_at())
     names = {4: "level", 5: "thread", 6: "component", 7: "message"}
     typed = parsed.select(
-        "source_file", "byte_offset", "logged_at", *(F.when(F.col("logged_at").isNotNull(), part(i)).alias(n) for i, n in names.items()),
+        "source_file", "byte_offset", "logged_at", *(F.when(F.col("logged_at").isNotNull(), _log_part(i)).alias(n) for i, n in names.items()),
         F.when(F.col("logged_at").isNull(), F.col("line")).alias("line"),
         F.when(F.col("logged_at").isNull(), "other").otherwise("log").alias("form"))
     typed.write.partitionBy("form").parquet(out)
     log = spark.read.schema(typed.schema).parquet(out).filter("form = 'log'")
     return log.groupBy(F.to_date("logged_at").alias("day"), "component").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("level") == "ERROR").cast("bigint").alias("n_errors"))
+
+
+LOG_WORST_DAYS_SQL = r"""
+WITH once AS (SELECT DISTINCT source_file, byte_offset, line FROM text_lines),
+p AS (SELECT *, regexp_extract(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}),[0-9]{3} ([^ ]+) \[[^\]]+\] [^ ]+ - ',
+                               ['day', 'clock', 'level']) AS x FROM once),
+l AS (SELECT source_file, byte_offset, CAST(x.day AS DATE) AS day, x.level AS level, line FROM p
+      WHERE x.day != '' AND try_cast(x.day || ' ' || x.clock AS TIMESTAMP) IS NOT NULL),
+w AS (SELECT day, count(*) AS n_errors, CAST(row_number() OVER (ORDER BY count(*) DESC, day) AS INTEGER) AS day_rank
+      FROM l WHERE level = 'ERROR' GROUP BY day)
+SELECT source_file, byte_offset, day, day_rank, n_errors, line FROM l JOIN w USING (day) WHERE day_rank <= 10
+"""
+
+
+def log_worst_days(spark: SparkSession, root: str, days: int = 10, out: str | None = None) -> DataFrame:
+    """All log lines of the ``days`` days with the most errors.
+
+    The log is kept under ``out`` as a table partitioned by day. The worst days are a table of a few
+    rows; joined with the log, they let Spark read the partitions of those days alone.
+    """
+    out = out or work_folder(spark, "log-by-day")
+    lines = _lines(spark, root).select("source_file", "byte_offset", "line", _log_part(4).alias("level"),
+                                       F.to_date(_logged_at()).alias("day")).filter("day is not null")
+    lines.hint("rebalance", "day").write.partitionBy("day").parquet(out)
+    log = spark.read.schema(lines.schema).parquet(out)
+    errors = log.filter("level = 'ERROR'").groupBy("day").agg(F.count(F.lit(1)).alias("n_errors"))
+    worst = stored(top_k(errors, [F.desc("n_errors"), F.asc("day")], days, "day_rank"), "worst-days").filter(F.col("day_rank") <= days)
+    return log.join(worst, "day").select("source_file", "byte_offset", "day", "day_rank", "n_errors", "line")
+
+
+def summarise_new_files(lines: DataFrame, store: str) -> None:
+    """Add one summary for each file of ``lines`` that has none under ``store`` yet: a sketch of its distinct words.
+
+    The lines of files that have one are filtered out before their words are looked at.
+    """
+    spark = lines.sparkSession
+    if path_exists(spark, store):
+        lines = lines.join(spark.read.parquet(store).select("source_file"), "source_file", "left_anti")
+    # An outer explode keeps files without words.
+    words = lines.select("source_file", F.explode_outer(whitespace_tokens(F.col("line"))).alias("word"))
+    words.groupBy("source_file").agg(F.hll_sketch_agg("word").alias("words")).write.mode("append").parquet(store)
+
+
+def words_by_folder(summaries: DataFrame) -> DataFrame:
+    """``(folder, n_files, n_words_approx)`` for every folder above the files of ``summaries``; the root is ``''``."""
+    names = F.filter(F.split("source_file", "/"), lambda name: name != "")
+    folders = F.transform(F.sequence(F.lit(0), F.greatest(F.size(names) - 1, F.lit(0))),
+                          lambda depth: F.array_join(F.slice(names, 1, depth), "/"))
+    return summaries.select("words", F.explode(folders).alias("folder")).groupBy("folder").agg(
+        F.count(F.lit(1)).alias("n_files"), F.hll_sketch_estimate(F.hll_union_agg("words")).alias("n_words_approx"))
+
+
+def distinct_words_rollup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Files and estimated distinct words under every folder, from one small summary for each file.
+
+    With the ``store`` of an earlier run, only files that are new since then are read.
+    """
+    store = store or work_folder(spark, "file-word-sketches")
+    summarise_new_files(read_table(spark, root, "text_lines"), store)
+    return words_by_folder(spark.read.parquet(store))

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fathom.sources.tables import path_exists
+
 PROGRESS = "_progress"
 
 
@@ -30,12 +32,6 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int, partition_by: list[str]
     writer.parquet(epoch_path(root, epoch_id))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Every micro-batch's output with its ``epoch`` column; empty before the first batch."""
     full = f"{schema}, epoch bigint"

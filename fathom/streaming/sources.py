@@ -34,7 +34,7 @@ def text_files(spark: SparkSession, folder: str, max_files: int | None = None,
     reader = spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    lines = reader.text(folder)
+    lines = reader.text(folder, lineSep="\n")
     batch = F.regexp_extract(F.col("_metadata.file_name"), batch_pattern, 1).cast("bigint")
     return lines.select(batch.alias("batch_id"), F.col("value").alias("line"))
 
