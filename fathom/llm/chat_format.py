@@ -2,7 +2,8 @@
 
 Chat services log a conversation again after every reply, each time from its first turn. Rolling
 hashes over the turns find the logs whose turns open a longer log; anti-joins leave only maximal
-conversations, which are then rendered with a chat template.
+conversations, which are then rendered with a chat template. Only hashes are compared: texts are
+grouped for the conversations that stay, and for no others.
 """
 
 from __future__ import annotations
@@ -10,71 +11,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Turn numbers that one row may span. Longer conversations go on in further rows, so that no row
-# and no task grows with the length of a conversation.
-PART_TURNS = 512
+from fathom.session import stored
 
+HASHES = ["h1", "h2"]
 
-def _turn_parts(turns: DataFrame) -> DataFrame:
-    """``(conv_id, part, turns)``: the distinct turns of each part in order, with their rolling hashes.
 
-    The rolling hash of a turn covers all turns of the part up to it. Two independent 64-bit hashes
-    are combined by exclusive or, which can continue from one part to the next.
-    """
-    clean = turns.filter("conv_id is not null").select(
-        "conv_id", F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(-1)).alias("part"),
-        F.struct(F.col("turn").cast("bigint").alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
-                 F.coalesce("text", F.lit("")).alias("text")).alias("said"))
-    parts = clean.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("said")).alias("said"))
-
-    def term(salt: int) -> Column:
-        return lambda t: F.xxhash64(F.lit(salt), t["turn"], t["role"], t["text"])
+def _rolling_hashes(turns: DataFrame) -> DataFrame:
+    """``(conv_id, h1, h2, is_last)``: for every turn number, a hash of all turns up to it.
 
-    def rolling(salt: int) -> Column:
-        start = F.array().cast("array<bigint>")
-        return F.aggregate("said", start, lambda done, t: F.array_append(
-            done, F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)).bitwiseXOR(term(salt)(t))))
-
-    return parts.select("conv_id", "part", "said", rolling(1).alias("h1"), rolling(2).alias("h2"))
+    Two independent 64-bit hashes of the distinct turns are each combined by exclusive or.
+    """
+    hashed = turns.select("conv_id", "turn", *(
+        F.xxhash64(F.lit(salt), "turn", "role", "text").alias(h) for salt, h in enumerate(HASHES))).distinct()
+    numbers = hashed.groupBy("conv_id", "turn").agg(*(F.bit_xor(h).alias(h) for h in HASHES))
+    order = Window.partitionBy("conv_id").orderBy("turn")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return numbers.select("conv_id", *(F.bit_xor(h).over(so_far).alias(h) for h in HASHES),
+                          F.lead(F.lit(True)).over(order).isNull().alias("is_last"))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """The turns ``(conv_id, part, said)`` of conversations that no other one continues or repeats.
+    """The turns ``(conv_id, turn, role, text)`` of conversations that no other one continues or repeats.
 
-    A conversation goes if another one starts with exactly its turns (number, role and text) and has
-    more, or has the same turns and a smaller ``conv_id``. Exact repeats of a turn count once. Turns
-    without ``conv_id`` belong to no conversation; a missing turn number sorts first, and a missing
-    role or text counts as empty.
+    A conversation goes if another one holds exactly its turns (number, role and text) up to some turn
+    number and has later ones, or has the same turns and a smaller ``conv_id``. Turns without ``conv_id``
+    belong to no conversation; a missing turn number comes before all others, and a missing role or text
+    counts as empty.
     """
-    parts = _turn_parts(turns)
-    ends = parts.select("conv_id", "part", *(F.element_at(h, -1).alias(h) for h in ("h1", "h2")))
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy("conv_id").orderBy("part")
-    ends = ends.select("conv_id", "part", "h1", "h2",
-                       *(F.coalesce(F.bit_xor(h).over(earlier), F.lit(0)).alias(f"{h}_before") for h in ("h1", "h2")),
-                       F.lead("part").over(later).isNull().alias("is_last"))
-    whole = ends.filter("is_last").select("conv_id", *(
-        F.col(h).bitwiseXOR(F.col(f"{h}_before")).alias(h) for h in ("h1", "h2")))
-    whole = whole.groupBy("h1", "h2").agg(F.min("conv_id").alias("conv_id"))
-
-    marks = parts.select("conv_id", "part", F.explode(F.arrays_zip("h1", "h2", F.sequence(F.lit(1), F.size("said")).alias("at")))
-                         .alias("mark"), F.size("said").alias("size"))
-    opens = (marks.join(ends.drop("h1", "h2"), ["conv_id", "part"])
-             .filter("not (is_last and mark.at = size)")
-             .select(*(F.col(f"mark.{h}").bitwiseXOR(F.col(f"{h}_before")).alias(h) for h in ("h1", "h2"))).distinct())
-    kept = whole.join(opens, ["h1", "h2"], "left_anti").select("conv_id")
-    return parts.select("conv_id", "part", "said").join(kept, "conv_id", "left_semi")
-
-
-def render_chats(turns: DataFrame, before: str = "<|im_start|>", after_role: str = "\n",
-                 after: str = "<|im_end|>\n") -> DataFrame:
+    clean = turns.filter("conv_id is not null").select(
+        "conv_id", F.col("turn").cast("bigint").alias("turn"),
+        *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
+    rolling = stored(_rolling_hashes(clean), "rolling-hashes")
+    whole = rolling.filter("is_last").groupBy(HASHES).agg(F.min("conv_id").alias("conv_id"))
+    openings = rolling.filter("not is_last").select(HASHES)
+    return clean.join(whole.join(openings, HASHES, "left_anti").select("conv_id"), "conv_id", "left_semi")
+
+
+def render_chats(turns: DataFrame, before: str = "<|im_start|>", after_role: str = "\n", after: str = "<|im_end|>\n",
+                 part_turns: int | None = None) -> DataFrame:
     """``(conv_id, part, n_turns, text)``: the maximal conversations of ``turns(conv_id, turn, role, text)``.
 
-    A conversation is one row with ``part`` 0, or one for every ``PART_TURNS`` turn numbers; the
-    texts of its rows, joined in order, are the whole conversation. Other columns are ignored.
+    Each conversation is one row, with ``part`` 0 and its turns in order; exact repeats of a turn count
+    once. For logs that never end and outgrow a row, ``part_turns`` cuts every conversation after that
+    many turn numbers: part 0 then holds the numbers below ``part_turns``, and turns without a number
+    form part -1. Other columns are ignored.
     """
+    part = F.lit(0) if part_turns is None else F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1))
+    rows = maximal_conversations(turns).select(
+        "conv_id", part.cast("bigint").alias("part"), F.struct("turn", "role", "text").alias("said"))
+
     def line(turn: Column) -> Column:
         return F.concat(F.lit(before), turn["role"], F.lit(after_role), turn["text"], F.lit(after))
 
-    return maximal_conversations(turns).select(
-        "conv_id", "part", F.size("said").alias("n_turns"), F.array_join(F.transform("said", line), "").alias("text"))
+    return (rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("said")).alias("said"))
+            .select("conv_id", "part", F.size("said").alias("n_turns"),
+                    F.array_join(F.transform("said", line), "").alias("text")))

@@ -22,9 +22,8 @@ def chats(spark, logs: dict):
     return spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string, part string")
 
 
-@pytest.mark.parametrize("part_turns", [512, 2])
-def test_only_maximal_conversations_stay(spark, monkeypatch, part_turns):
-    monkeypatch.setattr(chat_format, "PART_TURNS", part_turns)
+@pytest.mark.parametrize("part_turns", [None, 2])
+def test_only_maximal_conversations_stay(spark, part_turns):
     # Chat turns made up for the test.
     logs = {1: ["hi"], 2: ["hi", "hello"], 3: ["hi", "hello", "more"], 4: ["hi", "hello", "other", "", None], 5: ["hi", "hello", "more"],
             6: ["hello"], 7: ["hello", "hi"], 8: ["more"], 9: ["hi", "hello", "other", ""], 10: ["a", "b", "c", "d", "e", "f", "g"],
@@ -33,7 +32,7 @@ def test_only_maximal_conversations_stay(spark, monkeypatch, part_turns):
     turns = turns.unionByName(turns.filter("conv_id = 3")).unionByName(turns.filter("conv_id = 3").selectExpr(
         "cast(null as bigint) conv_id", "turn", "role", "text", "part"))
     found = defaultdict(dict)
-    for row in chat_format.render_chats(turns).collect():
+    for row in chat_format.render_chats(turns, part_turns=part_turns).collect():
         found[row.conv_id][row.part] = row
     full = {i: [t or "" for t in texts] for i, texts in logs.items()}
     kept = {i for i, mine in full.items()
@@ -44,6 +43,20 @@ def test_only_maximal_conversations_stay(spark, monkeypatch, part_turns):
     assert sum(row.n_turns for row in found[10].values()) == 7
 
 
+def test_each_conversation_is_one_row(spark):
+    # Chat turns made up for the test: a long log with a snapshot, turn numbers that start late, none, and ties.
+    rows = [(1, i, "user", f"t{i}") for i in range(600)] + [(2, i, "user", f"t{i}") for i in range(599)]
+    rows += [(3, i, "user", f"t{i}") for i in range(510, 516)]
+    rows += [(4, None, "user", "b"), (4, None, "user", "a"), (4, 1, None, None), (5, None, "user", "a")]
+    rows += [(6, 0, "user", "x"), (7, 0, "user", "x"), (7, 0, "user", "y"), (8, 0, "user", "x"), (8, 0, "user", "y"), (8, 1, "user", "z")]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    found = chat_format.render_chats(turns, "", ":", ";").collect()
+    texts = {r.conv_id: r.text for r in found}
+    assert len(texts) == len(found) and {r.part for r in found} == {0}
+    assert texts == {1: "".join(f"user:t{i};" for i in range(600)), 3: "".join(f"user:t{i};" for i in range(510, 516)),
+                     4: "user:a;user:b;:;", 5: "user:a;", 6: "user:x;", 8: "user:x;user:y;user:z;"}
+
+
 def test_chats_of_no_turns(spark):
     assert chat_format.render_chats(chats(spark, {1: ["a"]}).limit(0)).collect() == []
 
