@@ -273,7 +273,8 @@ def link_groups(docs: DataFrame, width: int = WIDTH, buckets: int | None = None)
     keyed = rooted.withColumnRenamed("node", "set_key")
     members = (documents.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
                .join(keyed, "set_key", "left").withColumn("root", F.coalesce("root", "set_key")))
-    names = members.groupBy("root").agg(F.min("first").alias("component_id"))
+    members = stored(members, "group-members")
+    names = stored(members.groupBy("root").agg(F.min("first").alias("component_id")), "group-names")
     named = members.join(names, "root").select("set_key", "component_id")
     return (documents.join(named, "set_key", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))

@@ -58,9 +58,12 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every page by written rules, and by a list of gambling, adult and advertising hosts."""
+    """Allow or block every page by written rules, and by a list of gambling, adult and advertising hosts.
+
+    The list holds hosts with such a name and hosts whose pages are full of adverts.
+    """
     pages = read_table(spark, root, "pages")
-    return urls.judge_pages(pages, urls.listed_hosts(pages))
+    return urls.judge_pages(pages, urls.listed_hosts(pages).unionByName(urls.advert_hosts(pages)))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,9 @@ RULES = [
 ]
 # Words that put a host on the default list: gambling, adult and advertising.
 LISTED_WORDS = ["casino", "bets", "poker", "pills", "adult", "ads", "track", "spam"]
+# An element that is marked as an advert, and the share of adverts that puts a host on the list.
+ADVERT = r"(?i)\b(?:class|id)\s*=\s*[\"']?(?:ads?|advert\w*|sponsored)\b"
+ADVERT_SHARE = 0.25
 # Hosts of one cascade, and bytes of filters sent to the tasks at a time; a longer list takes more passes.
 GROUP_HOSTS = 1 << 20
 BROADCAST_BYTES = 64 << 20
@@ -109,6 +112,20 @@ def listed_hosts(pages: DataFrame, words: list[str] = LISTED_WORDS) -> DataFrame
         F.arrays_overlap(F.split("host", "[.-]"), F.lit(words)))
 
 
+def advert_hosts(pages: DataFrame, share: float = ADVERT_SHARE) -> DataFrame:
+    """The hosts of ``pages(url, html)`` whose adverts are at least ``share`` of their adverts and paragraphs.
+
+    An advert is an element whose class or id begins with a usual name for one. All pages of a host count
+    together; pages without ``html`` add nothing.
+    """
+    host, _ = split_url(F.col("url"))
+    counts = pages.select(host.alias("host"), F.regexp_count("html", F.lit(ADVERT)).alias("adverts"),
+                          F.regexp_count("html", F.lit(r"(?i)<p\b")).alias("paragraphs"))
+    return (counts.groupBy("host").agg(F.sum("adverts").alias("adverts"), F.sum("paragraphs").alias("paragraphs"))
+            .filter((F.col("adverts") > 0) & (F.col("adverts") >= share * (F.col("adverts") + F.col("paragraphs"))))
+            .select("host"))
+
+
 def judge_pages(pages: DataFrame, listed: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages(page_id, url)``.
 

@@ -98,6 +98,20 @@ def test_shared_boilerplate_alone_does_not_link(spark):
     assert found == {i: i if i < 60 else 0 for i in range(61)}
 
 
+def test_boilerplate_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, links = [], jaccard_join._links
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return links(pairs, sets)
+
+    monkeypatch.setattr(jaccard_join, "_links", counted)
+    shared = prose(9, 400)
+    rows = [f"{shared} {prose(300 + i, 100)}" for i in range(150)]
+    assert {r.component_id for r in link_groups(documents(spark, rows)).collect()} == set(range(150))
+    assert sum(compared) <= 2 * len(rows)
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, texts())
     kept = keep_first_of_groups(docs)
