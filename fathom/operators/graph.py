@@ -81,3 +81,33 @@ def recommendations(counts: DataFrame, edges: DataFrame, n: int) -> DataFrame:
     strangers = counts.join(friends, ["person", "candidate"], "left_anti")
     best = top_n_per_group(strangers, ["person"], [F.desc("n_mutual"), F.asc("candidate")], n)
     return best.select("person", "rank", "candidate", "n_mutual")
+
+
+def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """``(person, n_friends, influence)``: the solution of ``influence = 1 - damping + damping * sum of
+    the friends' influence, each divided by their number of friends``.
+
+    ``edges`` must be a distinct, symmetric ``(src, dst)`` table; self-loops are ignored. Every value is
+    within ``tolerance`` (relative) of the exact one. Chebyshev weights let the rounds converge about
+    three times as fast as plain repetition, which friendships allow since they are mutual. One round
+    is a join and a pre-aggregated sum; its result is written, so hot persons' edges can be split.
+    """
+    friends = edges.filter("src != dst")
+    state = stored(friends.groupBy(F.col("src").alias("person")).agg(F.count(F.lit(1)).alias("n_friends"))
+                   .withColumns({"now": F.lit(1.0), "before": F.lit(0.0)}), "influence")
+    weight, rounds = 1.0, 0
+    while True:
+        shares = state.select(F.col("person").alias("dst"), (F.col("now") / F.col("n_friends")).alias("share"))
+        sums = friends.join(shares, "dst").groupBy(F.col("src").alias("person")).agg(F.sum("share").alias("received"))
+        value = 1 - damping + damping * F.col("received")
+        state = stored(state.join(sums, "person").select(
+            "person", "n_friends", value.alias("influence"), F.col("now").alias("before"),
+            (weight * (value - F.col("before")) + F.col("before")).alias("now")), "influence")
+        # Steps shrink by the damping when measured per friend, which bounds all that is still to come.
+        step, friends_per_influence = state.agg(
+            F.max(F.abs(F.col("influence") - F.col("before")) / F.col("n_friends")),
+            F.max(F.col("n_friends") / F.col("influence"))).first()
+        if step is None or step * damping / (1 - damping) * friends_per_influence <= tolerance / 2:
+            return state.select("person", "n_friends", "influence")
+        rounds += 1
+        weight = 1 / (1 - damping ** 2 * weight / (2 if rounds == 1 else 4))

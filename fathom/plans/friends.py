@@ -82,3 +82,8 @@ def friend_recommendations(spark: SparkSession, root: str, n: int = 10,
     """Up to ``n`` new friends for every person, those with the most mutual friends first."""
     edges = _written_edges(spark, root)
     return G.recommendations(G.mutual_counts(G.neighbour_pairs(edges, pairs_per_task)), edges, n)
+
+
+def friend_influence(spark: SparkSession, root: str) -> DataFrame:
+    """How influential each person is, where influential friends count for more."""
+    return G.influence(_written_edges(spark, root))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from fathom.functions import docs as D
 from fathom.operators import merge as M
-from fathom.session import work_folder
+from fathom.operators.versions import version_history
+from fathom.session import stored, work_folder
 from fathom.sources.tables import read_table
 
 
@@ -128,3 +129,11 @@ def doc_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Documents that the change log added, removed or changed, with the fields that differ, so that
     copies of the collection can follow."""
     return M.snapshot_diff(_base(spark, root), doc_changes_apply(spark, root), _changes(spark, root))
+
+
+def doc_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version each document went through, with the changes that began and ended it, so that the
+    collection can be audited and read as it stood after any change."""
+    base = _base(spark, root)
+    outcomes = stored(M.change_outcomes(base, _changes(spark, root)), "change-outcomes")
+    return version_history(base, outcomes)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fathom.functions.tokens import whitespace_tokens
 from fathom.operators import text as T
+from fathom.operators.ranking import top_n_per_group
 from fathom.operators.relational import top_k
 from fathom.session import stored, work_folder
 from fathom.sources.tables import distinct_lines, path_exists, read_table
@@ -265,3 +266,31 @@ def distinct_words_rollup(spark: SparkSession, root: str, store: str | None = No
     store = store or work_folder(spark, "file-word-sketches")
     summarise_new_files(read_table(spark, root, "text_lines"), store)
     return words_by_folder(spark.read.parquet(store))
+
+
+FILE_KEYWORDS_SQL = r"""
+WITH l AS (SELECT DISTINCT source_file, byte_offset, line FROM text_lines),
+w AS (SELECT source_file, lower(unnest(regexp_extract_all(line, '\p{L}+'))) AS word FROM l),
+c AS (SELECT source_file, word, count(*) AS n FROM w GROUP BY ALL),
+f AS (SELECT word, count(*) AS n_files FROM c GROUP BY word),
+s AS (SELECT source_file, word, n, round(n * ln((SELECT count(DISTINCT source_file) FROM c) / n_files), 6) AS score
+      FROM c JOIN f USING (word))
+SELECT source_file, CAST(row_number() OVER (PARTITION BY source_file ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, n, score
+FROM s QUALIFY rank <= 10
+"""
+
+
+def file_keywords(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` words most typical of each text file: frequent in it, and in few other files.
+
+    A word is a run of letters of any script, in lower case. It scores its occurrences times the
+    logarithm of how many files there are for each file that holds it.
+    """
+    words = _lines(spark, root).select("source_file", F.explode(F.regexp_extract_all("line", F.lit(r"\p{L}+"), 0)).alias("word"))
+    counts = stored(words.groupBy("source_file", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n")), "file-words")
+    spread = stored(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")), "word-files")
+    n_files = counts.agg(F.count_distinct("source_file")).first()[0]
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("n") * F.log(F.lit(n_files) / F.col("n_files")), 6))
+    best = top_n_per_group(scored, ["source_file"], [F.desc("score"), F.asc("word")], n)
+    return best.select("source_file", "rank", "word", "n", "score")

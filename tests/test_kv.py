@@ -18,6 +18,7 @@ CASES = [
     (kv.keyed_list_recent, kv.KEYED_LIST_RECENT_SQL),
     (kv.keyed_set_members, kv.KEYED_SET_MEMBERS_SQL),
     (kv.keyed_ranking, kv.KEYED_RANKING_SQL),
+    (kv.kv_log_compact, kv.KV_LOG_COMPACT_SQL),
 ]
 
 
@@ -124,3 +125,14 @@ def test_positions_without_exchange_reuse(spark):
         rows = sorted((r.pos, r.v) for r in got if r.g == g)
         assert [p for p, _ in rows] == list(range(100))
         assert [v for _, v in rows] == sorted(v for _, v in rows)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_compact_log_rebuilds_the_store(spark, data_dir, which, tmp_path):
+    root, once, twice = f"{data_dir}/{which}", tmp_path / "once", tmp_path / "twice"
+    log = kv.kv_log_compact(spark, root, f"{once}/kv_ops.parquet")
+    assert log.count() < spark.read.parquet(f"{root}/kv_ops.parquet").count()
+    for job in (kv.keyed_string_values, kv.keyed_hash_fields, kv.keyed_list_all, kv.keyed_set_members, kv.keyed_ranking):
+        assert set(job(spark, str(once)).collect()) == set(job(spark, root).collect())
+    again = kv.kv_log_compact(spark, str(once), str(twice))
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, log.collect()))

@@ -9,6 +9,7 @@ import random
 import pytest
 
 from fathom.operators import merge as M
+from fathom.operators.versions import version_history
 from fathom.plans import merges as P
 from tests.model_merge import replay
 from tests.oracle import assert_same
@@ -117,3 +118,53 @@ def test_snapshot_diff_of_the_change_log(spark, data_dir, which):
         if fields or (i in before) != (i in after):
             want[i] = ("added" if i not in before else "removed" if i not in after else "changed", fields)
     assert {r._id: (r.change, r.fields) for r in P.doc_snapshot_diff(spark, root).collect()} == want
+
+
+def versions(base: dict[str, str], changes: list[tuple]) -> dict[tuple, tuple]:
+    """The versions of every document, by applying one change after the other."""
+    now = {i: json.loads(doc) for i, doc in base.items()}
+    count = collections.Counter(dict.fromkeys(base, 1))
+    found = {(i, 1): (None, None, doc) for i, doc in now.items()}
+    for change in sorted({c[0]: c for c in reversed(changes)}.values()):
+        change_id, i = change[:2]
+        before = now.get(i)
+        after = replay({i: json.dumps(before)} if i in now else {}, [change])[0].get(i)
+        if after == before:
+            continue
+        if before is not None:
+            found[i, count[i]] = (found[i, count[i]][0], change_id, before)
+        if after is None:
+            del now[i]
+        else:
+            count[i] += 1
+            now[i], found[i, count[i]] = after, (change_id, None, after)
+    return found
+
+
+def _found_versions(df) -> dict[tuple, tuple]:
+    rows = df.collect()
+    found = {(r._id, r.version): (r.from_change, r.to_change, json.loads(r.doc)) for r in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_version_history(spark, data_dir, which):
+    root = f"{data_dir}/{which}"
+    found = _found_versions(P.doc_version_history(spark, root))
+    assert found == versions(*_load(spark, root))
+    assert {i: doc for (i, _), (_, end, doc) in found.items() if end is None} == _as_docs(P.doc_changes_apply(spark, root))
+
+
+def test_versions_of_a_busy_document(spark):
+    # Made-up documents and change requests; one id is written in many scan buckets.
+    rnd = random.Random(5)
+    base = {"hot": '{"a": 1}', "idle": '{"q\\"uote": 1.10, "big": 123456789012345678901}', "gone": "{}"}
+    docs = ['{"a": 1}', '{"a": 1.0}', '{"a": 2, "b": null}', '{"b": null}', '{"c": {"x": [1, "z"]}}', "{}", "[1]", None]
+    changes = [(i, rnd.choice(["hot", "hot", "hot", "gone", "new"]),
+                rnd.choice(["insert", "replace", "patch", "patch", "upsert", "delete"]), rnd.choice(docs)) for i in range(600)]
+    bdf = spark.createDataFrame(list(base.items()), "_id string, doc string")
+    cdf = spark.createDataFrame(changes + changes[:30], "change_id bigint, _id string, op string, doc string").repartition(5)
+    found = _found_versions(version_history(bdf, M.change_outcomes(bdf, cdf), bucket_width=16))
+    assert found == versions(base, changes)
+    assert version_history(bdf.limit(0), M.change_outcomes(bdf, cdf).limit(0)).collect() == []

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +111,34 @@ def test_positions_of_a_list_larger_than_the_range_sample(spark):
     sizes = got.groupBy("k").agg(F.count("*").alias("n"), F.countDistinct("pos").alias("places"), F.max("pos").alias("last"))
     assert got.count() == n
     assert sizes.filter("n != places or last != n - 1").count() == 0
+
+
+def exact_influence(edges: set[tuple[str, str]]) -> dict[str, float]:
+    people = sorted({a for a, _ in edges})
+    place = {p: i for i, p in enumerate(people)}
+    links = np.zeros((len(people), len(people)))
+    for a, b in edges:
+        links[place[a], place[b]] = 1
+    solved = np.linalg.solve(np.eye(len(people)) - 0.85 * links / links.sum(axis=0), np.full(len(people), 0.15))
+    return dict(zip(people, solved))
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_influence_solves_the_equations(spark, data_dir, which):
+    root = f"{data_dir}/{which}"
+    edges = {(r.src, r.dst) for r in FR.friend_adjacency(spark, root).collect() if r.src != r.dst}
+    want = exact_influence(edges)
+    found = {r.person: r for r in FR.friend_influence(spark, root).collect()}
+    assert found.keys() == want.keys()
+    assert all(abs(found[p].influence / want[p] - 1) < 1e-3 for p in want)
+    assert all(found[p].n_friends == n for p, n in Counter(a for a, _ in edges).items())
+
+
+def test_influence_of_stars_chains_and_nobody(spark):
+    pairs = [("star", f"fan{i}") for i in range(200)] + [(f"c{i}", f"c{i + 1}") for i in range(30)] + [("c0", "star"), ("x", "y")]
+    edges = {e for a, b in pairs for e in ((a, b), (b, a))}
+    table = spark.createDataFrame([*edges, ("x", "x"), ("alone", "alone")], "src string, dst string")
+    want = exact_influence(edges)
+    found = {r.person: r.influence for r in G.influence(table).collect()}
+    assert found.keys() == want.keys() and all(abs(found[p] / want[p] - 1) < 1e-3 for p in want)
+    assert G.influence(table.limit(0)).collect() == []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from fathom.functions.tokens import split_keep_inner, whitespace_tokens
@@ -113,3 +114,9 @@ def test_log_report_sets_other_lines_apart(spark, tmp_path):
         ("2024-05-06", "DB", 1, 0), ("2024-05-06", "db", 2, 1)]
     other = spark.read.parquet(f"{tmp_path}/out/form=other")
     assert sorted(r.line or "" for r in other.collect()) == sorted(line or "" for line in lines[3:])
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_file_keywords(spark, data_dir, which):
+    root = f"{data_dir}/{which}"
+    assert_same(J.file_keywords(spark, root), J.FILE_KEYWORDS_SQL, root)
