@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
 from fathom.functions.tokens import split_keep_inner
+from fathom.operators.ranking import top_n_per_group
 from fathom.streaming import sinks
 
 COUNT_SCHEMA = "batch_id bigint, word string, n bigint"
@@ -119,6 +120,59 @@ def union_grep_result(spark: SparkSession, out: str, batches: DataFrame | None =
     return every.join(counts, "batch_id", "left").select("batch_id", F.coalesce("n", F.lit(0)).alias("n"))
 
 
+# ---- most frequent words of a sliding window ------------------------------------------------
+
+STEP_SCHEMA = "word string, n bigint, step bigint"
+TREND_SCHEMA = "window_no bigint, rank int, word string, n bigint"
+TREND_PROGRESS = "newest bigint"
+
+
+def _window_tops(steps: DataFrame, first: int, last: int, length: int, k: int) -> DataFrame:
+    """The ``k`` most frequent words of the windows ``first`` to ``last``, each of ``length`` steps."""
+    mine = steps.filter(F.col("step").between(first - length + 1, last))
+    windows = F.sequence(F.greatest("step", F.lit(first)), F.least(F.col("step") + length - 1, F.lit(last)))
+    counts = (mine.groupBy("step", "word").agg(F.sum("n").alias("n"))
+              .select(F.explode(windows).alias("window_no"), "word", "n")
+              .groupBy("window_no", "word").agg(F.sum("n").alias("n")))
+    return top_n_per_group(counts, ["window_no"], [F.desc("n"), F.asc("word")], k).select("window_no", "rank", "word", "n")
+
+
+def start_trending_words(lines: DataFrame, out: str, checkpoint: str, slide: int = 10, length: int = 3, k: int = 10,
+                         trigger: dict | None = None):
+    """The ``k`` most frequent words over the last ``length * slide`` producer batches, every ``slide`` batches.
+
+    Window ``w`` ends with batch ``slide * w + slide - 1`` and is reported in the micro-batch that brings
+    it. Words are counted once for each step of ``slide`` batches, and a window adds up its steps, so no
+    message is counted again as the window moves on. Ties go to the smaller word; empty tokens are no words.
+    """
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        prior = sinks.last_progress(spark, out, epoch_id, TREND_PROGRESS)
+        before = prior["newest"] if prior else -1
+        step = F.floor(F.col("batch_id") / slide).alias("step")
+        words = words_of(batch).filter("word != ''")
+        sinks.write_epoch(words.groupBy(step, "word").agg(F.count(F.lit(1)).alias("n")), f"{out}/steps", epoch_id, ["step"])
+        newest = batch.agg(F.greatest(F.max("batch_id"), F.lit(before))).first()[0]
+        first, last = (before + 1) // slide, (newest + 1) // slide - 1
+        if first <= last:
+            steps = sinks.read_epochs(spark, f"{out}/steps", STEP_SCHEMA)
+            sinks.write_epoch(_window_tops(steps, first, last, length, k), f"{out}/windows", epoch_id)
+        sinks.write_progress(spark, out, epoch_id, (newest,), TREND_PROGRESS)
+
+    return sinks.start(lines, handle, checkpoint, trigger)
+
+
+def trending_words_result(spark: SparkSession, out: str, slide: int = 10, length: int = 3, k: int = 10) -> DataFrame:
+    """``(window_no, rank, word, n)`` of all reported windows, and of the one still open as it stands."""
+    done = sinks.read_epochs(spark, f"{out}/windows", TREND_SCHEMA).drop("epoch")
+    progress = sinks.newest_progress(spark, out, TREND_PROGRESS)
+    if progress is None or (progress["newest"] + 1) % slide == 0:
+        return done
+    current = progress["newest"] // slide
+    steps = sinks.read_epochs(spark, f"{out}/steps", STEP_SCHEMA)
+    return done.unionByName(_window_tops(steps, current, current, length, k))
+
+
 # ---- block list with a persisted running total ---------------------------------------------
 
 BLOCK_SCHEMA = "kind string, batch_id bigint, word string, n bigint"

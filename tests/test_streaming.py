@@ -264,3 +264,19 @@ def test_broker_records_are_read_as_text(spark):
     records = spark.createDataFrame(
         rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
     assert [tuple(r) for r in SRC.broker_lines(records).collect()] == [("news", 0, 7, "é b"), ("news", 1, 8, "")]
+
+
+@pytest.mark.parametrize("max_files,slide", [(1, 2), (4, 2), (2, 4)])
+def test_trending_words_of_sliding_windows(spark, run_dir, max_files, slide):
+    src, out = f"{run_dir}/in", f"{run_dir}/out"
+    for ids in ([0, 1, 2], [3, 4, 5]):
+        stage(src, ids)
+        sinks.run_to_end(W.start_trending_words(SRC.message_files(spark, src, max_files=max_files), out, f"{run_dir}/ck",
+                                                slide, length=2, k=3, trigger=NOW))
+        newest, want = ids[-1], []
+        for window in range(newest // slide + 1):
+            counts = collections.Counter(word for b in range(slide * (window - 1), min(slide * (window + 1), newest + 1))
+                                         for line in BATCHES.get(b, []) for word in line.split(" ") if word)
+            best = sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:3]
+            want += [(window, rank, word, n) for rank, (word, n) in enumerate(best, 1)]
+        assert sorted(map(tuple, W.trending_words_result(spark, out, slide, 2, 3).collect())) == want
