@@ -43,7 +43,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
         *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
     rolling = stored(_rolling_hashes(clean), "rolling-hashes")
     whole = rolling.filter("is_last").groupBy(HASHES).agg(F.min("conv_id").alias("conv_id"))
-    openings = rolling.filter("not is_last").select(HASHES)
+    openings = rolling.filter("not is_last").select(HASHES).distinct()
     return clean.join(whole.join(openings, HASHES, "left_anti").select("conv_id"), "conv_id", "left_semi")
 
 
