@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fathom.functions import docs as D
 from fathom.functions.parse import parse_flexible_timestamp, parse_loose_integer
 from fathom.operators import search as S
+from fathom.operators import search_index as I
 from fathom.session import stored, work_folder
 from fathom.sources.tables import read_table
 
@@ -190,3 +191,15 @@ def search_index_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the source records into an index table, then once more, which changes nothing."""
     records = read_table(spark, root, "search_docs")
     return stored(load_index(records, stored(load_index(records), "search-index")), "search-index")
+
+
+def index_find(spark: SparkSession, root: str, keys: DataFrame, pattern: str = "*Vex") -> DataFrame:
+    """``(found_by, _id, name)``: records found in a stored index by their id or by a pattern of their name.
+
+    The index is written once; both searches then read only the row groups that can hold a match.
+    """
+    path = work_folder(spark, "search-index")
+    I.write_search_index(_records(spark, root), path)
+    index = I.read_search_index(spark, path)
+    by_id = I.find_keys(index, keys).select(F.lit("id").alias("found_by"), "_id", "name")
+    return by_id.unionByName(I.find_pattern(index, pattern).select(F.lit("name").alias("found_by"), "_id", "name"))
