@@ -1,6 +1,7 @@
 """Exact top-k search by inner product, with the no-random-access threshold algorithm.
 
-Every vector component is a list of rows sorted by value. The lists are read in step from both ends.
+Every vector component is a list of rows sorted by value. The lists are read in step from both ends,
+each row once, with stops on the way.
 A value not read yet lies between the two places reached, which gives every row a lower and an upper
 bound of its score. Reading stops for a query when a row that no list has shown yet cannot reach its
 k best lower bounds; the rows that still can are then scored in full. A block of queries shares the
@@ -9,6 +10,8 @@ reading, and their bounds are matrix products.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,8 +22,8 @@ BLOCK_ROWS = 8192
 BLOCK_QUERIES = 1024
 # Queries whose bounds are held at once.
 QUERY_BATCH = 64
-# Shares of each list that are read, from either end, before the bounds are compared.
-STOPS = (0.25, 0.375)
+# Reading goes on from each of these shares of a list, counted from either end, to the next. Bounds are compared there.
+STOPS = (0.25, 0.3125, 0.375, 0.4375)
 
 
 def quantize(rows: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -42,17 +45,24 @@ class SortedLists:
         self.exact, self.vectors = vectors, vectors.astype(np.float64)
         # What bounds computed in floating point can be off by, for each unit of a query's absolute sum.
         self.error = 2.0 ** -49 * vectors.shape[1] * np.abs(self.vectors).max(initial=0)
-        order = np.argsort(vectors, axis=0, kind="stable")
-        n, columns = len(vectors), np.arange(vectors.shape[1])
-        self.stops = []
-        for share in STOPS if n else ():
+        self.order = np.argsort(vectors, axis=0, kind="stable")
+
+    def read(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Read all lists on, from stop to stop.
+
+        Each stop gives what is known of every row's components, as the middle and half the width of
+        their range, and the same for a row that no list has shown. The first two are changed in place.
+        """
+        n, columns = self.vectors.shape[0], np.arange(self.vectors.shape[1])
+        middle, reach, last = np.empty(self.vectors.shape), np.empty(self.vectors.shape), 0
+        for share in STOPS:
             depth = int(n * share)
-            unread = order[depth:n - depth]
+            for new in (self.order[last:depth], self.order[n - depth:n - last]):
+                middle[new, columns], reach[new, columns] = self.vectors[new, columns], 0
+            unread, last = self.order[depth:n - depth], depth
             low, high = self.vectors[unread[0], columns], self.vectors[unread[-1], columns]
-            middle, reach = self.vectors.copy(), np.zeros(vectors.shape)
-            middle[unread, columns] = (low + high) / 2
-            reach[unread, columns] = (high - low) / 2
-            self.stops.append((middle, reach, (low + high) / 2, (high - low) / 2))
+            middle[unread, columns], reach[unread, columns] = (low + high) / 2, (high - low) / 2
+            yield middle, reach, (low + high) / 2, (high - low) / 2
 
     def candidates(self, queries: np.ndarray, k: int) -> list[np.ndarray]:
         """For each query, rows among which are its ``k`` best and all their ties."""
@@ -60,16 +70,20 @@ class SortedLists:
         found = [np.arange(n)] * len(queries)
         if n <= k:
             return found
-        left = np.arange(len(queries))
-        for middle, reach, new_middle, new_reach in self.stops:
-            asked = queries[left].astype(np.float64)
-            centre, spread = asked @ middle.T, np.abs(asked) @ reach.T
-            bar = np.partition(centre - spread, n - k, axis=1)[:, n - k] - self.error * np.abs(asked).sum(axis=1)
-            done = asked @ new_middle + np.abs(asked) @ new_reach < bar
-            for i in np.flatnonzero(done).tolist():
-                found[left[i]] = np.flatnonzero(centre[i] + spread[i] >= bar[i])
-            left = left[~done]
-            if not len(left):
+        reading = np.arange(len(queries))
+        for middle, reach, new_middle, new_reach in self.read():
+            unsure = []
+            for at in range(0, len(reading), QUERY_BATCH):
+                batch = reading[at:at + QUERY_BATCH]
+                asked = queries[batch].astype(np.float64)
+                centre, spread = asked @ middle.T, np.abs(asked) @ reach.T
+                bar = np.partition(centre - spread, n - k, axis=1)[:, n - k] - self.error * np.abs(asked).sum(axis=1)
+                done = asked @ new_middle + np.abs(asked) @ new_reach < bar
+                for i in np.flatnonzero(done).tolist():
+                    found[batch[i]] = np.flatnonzero(centre[i] + spread[i] >= bar[i])
+                unsure.append(batch[~done])
+            reading = np.concatenate(unsure)
+            if not len(reading):
                 break
         return found
 
@@ -86,16 +100,14 @@ def _search(k: int):
         row_ids, lists = ids[~is_query], SortedLists(vectors[~is_query])
         query_ids, queries = ids[is_query], vectors[is_query]
         found = {"query_id": [], "vec_id": [], "score": []}
-        for at in range(0, len(queries), QUERY_BATCH):
-            # One more than asked for: the query's own row may be among the best.
-            candidates = lists.candidates(queries[at:at + QUERY_BATCH], k + 1)
-            for query_id, query, rows in zip(query_ids[at:].tolist(), queries[at:], candidates):
-                rows = rows[row_ids[rows] != query_id]
-                scores = lists.exact[rows] @ query
-                best = np.lexsort((row_ids[rows], -scores))[:k]
-                found["query_id"] += [query_id] * len(best)
-                found["vec_id"] += row_ids[rows[best]].tolist()
-                found["score"] += scores[best].tolist()
+        # One more than asked for: the query's own row may be among the best.
+        for query_id, query, rows in zip(query_ids.tolist(), queries, lists.candidates(queries, k + 1)):
+            rows = rows[row_ids[rows] != query_id]
+            scores = lists.exact[rows] @ query
+            best = np.lexsort((row_ids[rows], -scores))[:k]
+            found["query_id"] += [query_id] * len(best)
+            found["vec_id"] += row_ids[rows[best]].tolist()
+            found["score"] += scores[best].tolist()
         return pa.table({c: pa.array(v, pa.int64()) for c, v in found.items()})
     return run
 
