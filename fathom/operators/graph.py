@@ -3,25 +3,25 @@
 Suggestions pair every two neighbours of a person, so a vertex of degree ``d`` yields
 ``d * (d - 1)`` rows. A plain self-join on the shared neighbour puts all of them in the
 task that owns that neighbour; a few "star" vertices would then run alone for hours.
-``neighbour_pairs`` lays the pairs of a popular vertex out as a grid: its neighbours are
-cut into parts, and each pair of parts is a cell of its own with at most about
-``pairs_per_task`` pairs. A neighbour is copied once for each part, so a vertex costs about
-``2 * d * d / sqrt(pairs_per_task)`` copies. No degree cap is applied; every pair is
-produced exactly once.
+``neighbour_pairs`` lays all pairs out as a grid instead: people are hashed into blocks, and
+the pairs of a block of persons with a block of candidates are a cell, made by one task. Only
+lists of neighbours travel to the cells, each list once per cell, not the pairs. All rows of one
+pair come from the same cell, so they are counted there too. No degree cap is applied; every
+pair is produced exactly once.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fathom.functions.tokens import split_keep_inner
 from fathom.operators.ranking import top_n_per_group
 from fathom.session import stored
 
-DEFAULT_PAIRS_PER_TASK = 5_000_000
+DEFAULT_PAIRS_PER_TASK = 2_000_000
 
 
 def adjacency(lines: DataFrame, col: str = "line", sep: str = "\t") -> DataFrame:
@@ -40,45 +40,65 @@ def adjacency(lines: DataFrame, col: str = "line", sep: str = "\t") -> DataFrame
     return both.select("e.src", "e.dst").distinct()
 
 
-def neighbour_pairs(edges: DataFrame, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
+def neighbour_pairs(edges: DataFrame, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK, by_cell: bool = False) -> DataFrame:
     """``(person, candidate, via)`` for every ordered pair of different neighbours of ``via``.
 
     ``edges`` must be a distinct, symmetric ``(src, dst)`` table. Existing friendships
-    are not removed: a triangle gives 6 rows and a 4-cycle 8. Only the vertices with more
-    than ``sqrt(pairs_per_task)`` neighbours are listed and cut into parts.
+    are not removed: a triangle gives 6 rows and a 4-cycle 8. The grid has so many cells that
+    one holds about ``pairs_per_task`` pairs, and no fewer than there are shuffle partitions.
+
+    With ``by_cell`` the rows are ready for ``mutual_counts``: they carry their ``cell``, by which they
+    are already spread, and each friendship is a further row whose ``via`` is null.
     """
-    side = max(1, math.isqrt(pairs_per_task))
-    popular = stored(edges.groupBy(F.col("src").alias("via")).agg(F.ceil(F.count(F.lit(1)) / side).cast("int").alias("parts"))
-                     .filter("parts > 1"), "popular-vertices")
-    parts = F.coalesce("parts", F.lit(1))
-    sided = (edges.select(F.col("src").alias("via"), F.col("dst").alias("member")).join(popular, "via", "left")
-             .select("via", "member", F.pmod(F.xxhash64("member"), parts).cast("int").alias("part"),
-                     F.sequence(F.lit(0), parts - 1).alias("every")))
-    persons = sided.select("via", F.col("member").alias("person"), F.col("part").alias("row"), F.explode("every").alias("column"))
-    candidates = sided.select("via", F.col("member").alias("candidate"), F.explode("every").alias("row"),
-                              F.col("part").alias("column"))
-    pairs = persons.join(candidates, ["via", "row", "column"]).filter(F.col("person") != F.col("candidate"))
-    return pairs.select("person", "candidate", "via")
+    pairs = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0
+    cells = max(pairs / pairs_per_task, int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    side = math.ceil(math.sqrt(cells))
+
+    def block(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(side)).cast("int")
+
+    lists = stored(edges.groupBy(F.col("src").alias("via"), block("dst").alias("block"))
+                   .agg(F.collect_list("dst").alias("members")), "neighbour-lists")
+    cell = (F.col("row") * side + F.col("column")).alias("cell")
+    met = (lists.select("via", F.col("block").alias("row"), F.col("members").alias("persons"))
+           .join(lists.select("via", F.col("block").alias("column"), F.col("members").alias("candidates")), "via")
+           .select(cell, "via", "persons", "candidates"))
+    if by_cell:
+        met = met.unionByName(edges.select(block("src").alias("row"), block("dst").alias("column"), "src", "dst").select(
+            cell, F.lit(None).cast("string").alias("via"), F.array("src").alias("persons"), F.array("dst").alias("candidates")))
+    found = (met.repartitionById(side * side, "cell")
+             .select("cell", "via", F.explode("persons").alias("person"), "candidates")
+             .select("cell", "via", "person", F.explode("candidates").alias("candidate"))
+             .filter(F.col("person") != F.col("candidate")))
+    return found.select("person", "candidate", "via", *["cell"] * by_cell)
 
 
 def mutual_counts(pairs: DataFrame) -> DataFrame:
     """``(person, candidate, n_mutual)``: distinct shared neighbours per ordered pair.
 
     Each ``(person, candidate, via)`` appears once, so counting rows counts distinct
-    neighbours; the count is pre-aggregated in every task before the shuffle.
+    neighbours. Pairs that carry their ``cell`` are counted where they were made, without a
+    shuffle, and get a column ``friends``: whether the two are friends already.
     """
-    return pairs.groupBy("person", "candidate").agg(F.count(F.lit(1)).alias("n_mutual"))
+    if "cell" not in pairs.columns:
+        return pairs.groupBy("person", "candidate").agg(F.count(F.lit(1)).alias("n_mutual"))
+    counts = pairs.groupBy("cell", "person", "candidate").agg(
+        F.count("via").alias("n_mutual"), F.count(F.when(F.col("via").isNull(), 1)).alias("n_direct"))
+    return counts.filter("n_mutual > 0").select("person", "candidate", "n_mutual", (F.col("n_direct") > 0).alias("friends"))
 
 
 def recommendations(counts: DataFrame, edges: DataFrame, n: int) -> DataFrame:
     """``(person, rank, candidate, n_mutual)``: up to ``n`` people a person is not friends with yet,
     most mutual friends first, ties by name.
 
-    ``counts`` comes from ``mutual_counts``. A popular person's candidates are cut to ``n`` in
-    every task before they are ranked together.
+    ``counts`` comes from ``mutual_counts``; ``edges`` are only joined if it has no column ``friends``. A
+    popular person's candidates are cut to ``n`` in every task before they are ranked together.
     """
-    friends = edges.select(F.col("src").alias("person"), F.col("dst").alias("candidate"))
-    strangers = counts.join(friends, ["person", "candidate"], "left_anti")
+    if "friends" in counts.columns:
+        strangers = counts.filter("not friends")
+    else:
+        friends = edges.select(F.col("src").alias("person"), F.col("dst").alias("candidate"))
+        strangers = counts.join(friends, ["person", "candidate"], "left_anti")
     best = top_n_per_group(strangers, ["person"], [F.desc("n_mutual"), F.asc("candidate")], n)
     return best.select("person", "rank", "candidate", "n_mutual")
 

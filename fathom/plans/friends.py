@@ -81,7 +81,7 @@ def friend_recommendations(spark: SparkSession, root: str, n: int = 10,
                            pairs_per_task: int = G.DEFAULT_PAIRS_PER_TASK) -> DataFrame:
     """Up to ``n`` new friends for every person, those with the most mutual friends first."""
     edges = _written_edges(spark, root)
-    return G.recommendations(G.mutual_counts(G.neighbour_pairs(edges, pairs_per_task)), edges, n)
+    return G.recommendations(G.mutual_counts(G.neighbour_pairs(edges, pairs_per_task, by_cell=True)), edges, n)
 
 
 def friend_influence(spark: SparkSession, root: str) -> DataFrame:

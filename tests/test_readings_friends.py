@@ -13,6 +13,7 @@ from fathom.operators import graph as G
 from fathom.operators.ranking import positions_in_groups
 from fathom.plans import friends as FR
 from fathom.plans import readings as RD
+from fathom.session import stored
 from tests.oracle import assert_same
 
 CASES = [
@@ -92,6 +93,19 @@ def test_recommendations_leave_out_friends_and_self_loops(spark):
     assert [tuple(r)[1:] for r in sorted(found) if r.person == "pat"] == [(1, "kim", 1), (2, "mo", 1)]
 
 
+def test_pairs_are_counted_where_they_are_made(spark):
+    lines = [(f"hub{h}\tp{i}",) for h in range(3) for i in range(40)] + [(f"p{i}\tp{i + 1}",) for i in range(39)] + [("p1\tp1",)]
+    edges = stored(G.adjacency(spark.createDataFrame(lines, "line string")), "edges")
+    counts = G.mutual_counts(G.neighbour_pairs(edges, pairs_per_task=200, by_cell=True))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange shufflepartitionid") > plan.rindex("HashAggregate") and "Exchange hash" not in plan
+    friends = {tuple(r) for r in edges.collect()}
+    want = {(*r, (r.person, r.candidate) in friends) for r in G.mutual_counts(G.neighbour_pairs(edges)).collect()}
+    assert {tuple(r) for r in counts.collect()} == want
+    assert (sorted(G.recommendations(counts, edges, 3).collect())
+            == sorted(G.recommendations(counts.drop("friends"), edges, 3).collect()))
+
+
 def test_positions_in_groups(spark):
     rows = [("hot", float(i % 97), f"m{i}") for i in range(3000)] + [("cold", 1.0, "x"), ("cold", 0.5, "y")]
     df = spark.createDataFrame(rows, "k string, s double, m string")
