@@ -65,7 +65,7 @@ FROM e a JOIN e b ON a.src = b.src WHERE a.dst <> b.dst GROUP BY ALL
 def mutual_friend_counts(spark: SparkSession, root: str,
                          pairs_per_task: int = G.DEFAULT_PAIRS_PER_TASK) -> DataFrame:
     """Number of mutual friends of every suggested ordered pair."""
-    return G.mutual_counts(G.neighbour_pairs(_written_edges(spark, root), pairs_per_task))
+    return G.mutual_counts(G.neighbour_pairs(_written_edges(spark, root), pairs_per_task, by_cell=True)).drop("friends")
 
 
 FRIEND_RECOMMENDATIONS_SQL = FRIEND_EDGES_SQL_CTE + """
