@@ -47,12 +47,13 @@ def friend_suggestions(spark: SparkSession, root: str, out: str | None = None,
 
     The pairs are written once as a Parquet table under a new folder (``pairs``), which
     also cuts the lineage; the text export (``text``) and the returned DataFrame both
-    read that table instead of repeating the join.
+    read that table instead of repeating the join. The text files are gzipped: every handle
+    is repeated in as many lines as it has pairs.
     """
     out = out or work_folder(spark, "friend_suggestions")
     G.neighbour_pairs(_written_edges(spark, root), pairs_per_task).write.parquet(out + "/pairs")
     pairs = spark.read.parquet(out + "/pairs")
-    pairs.select(F.concat_ws("\t", "person", "candidate").alias("value")).write.text(out + "/text")
+    pairs.select(F.concat_ws("\t", "person", "candidate").alias("value")).write.text(out + "/text", compression="gzip")
     return pairs
 
 

@@ -106,6 +106,17 @@ def test_pairs_are_counted_where_they_are_made(spark):
             == sorted(G.recommendations(counts.drop("friends"), edges, 3).collect()))
 
 
+def test_suggestion_lines_take_little_room(spark, tmp_path):
+    lines = [(f"somebody_popular\tfollower_{i:07d}",) for i in range(300)]
+    spark.createDataFrame(lines, "line string").selectExpr(
+        "'f' source_file", "monotonically_increasing_id() byte_offset", "line").write.parquet(f"{tmp_path}/friend_lines.parquet")
+    assert FR.friend_suggestions(spark, str(tmp_path), out=f"{tmp_path}/out").count() == 300 * 299
+    written = spark.read.text(f"{tmp_path}/out/text")
+    assert written.count() == 300 * 299
+    size = sum(f.stat().st_size for f in (tmp_path / "out" / "text").iterdir())
+    assert size < written.agg(F.sum(F.length("value") + 1)).first()[0] / 4
+
+
 def test_positions_in_groups(spark):
     rows = [("hot", float(i % 97), f"m{i}") for i in range(3000)] + [("cold", 1.0, "x"), ("cold", 0.5, "y")]
     df = spark.createDataFrame(rows, "k string, s double, m string")
