@@ -111,6 +111,7 @@ def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     within ``tolerance`` (relative) of the exact one. Chebyshev weights let the rounds converge about
     three times as fast as plain repetition, which friendships allow since they are mutual. One round
     is a join and a pre-aggregated sum; its result is written, so hot persons' edges can be split.
+    The joins are shuffled: a broadcast would send the persons through the driver in every round.
     """
     friends = edges.filter("src != dst")
     state = stored(friends.groupBy(F.col("src").alias("person")).agg(F.count(F.lit(1)).alias("n_friends"))
@@ -118,9 +119,9 @@ def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     weight, rounds = 1.0, 0
     while True:
         shares = state.select(F.col("person").alias("dst"), (F.col("now") / F.col("n_friends")).alias("share"))
-        sums = friends.join(shares, "dst").groupBy(F.col("src").alias("person")).agg(F.sum("share").alias("received"))
+        sums = friends.join(shares.hint("merge"), "dst").groupBy(F.col("src").alias("person")).agg(F.sum("share").alias("received"))
         value = 1 - damping + damping * F.col("received")
-        state = stored(state.join(sums, "person").select(
+        state = stored(state.join(sums.hint("merge"), "person").select(
             "person", "n_friends", value.alias("influence"), F.col("now").alias("before"),
             (weight * (value - F.col("before")) + F.col("before")).alias("now")), "influence")
         # Steps shrink by the damping when measured per friend, which bounds all that is still to come.

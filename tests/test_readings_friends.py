@@ -117,6 +117,19 @@ def test_suggestion_lines_take_little_room(spark, tmp_path):
     assert size < written.agg(F.sum(F.length("value") + 1)).first()[0] / 4
 
 
+def test_influence_is_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def seen(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(G, "stored", seen)
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("c", "b")], "src string, dst string")
+    assert G.influence(edges).count() == 3
+    assert "SortMergeJoin" in plans[-1] and not any("Broadcast" in plan for plan in plans)
+
+
 def test_positions_in_groups(spark):
     rows = [("hot", float(i % 97), f"m{i}") for i in range(3000)] + [("cold", 1.0, "x"), ("cold", 0.5, "y")]
     df = spark.createDataFrame(rows, "k string, s double, m string")
