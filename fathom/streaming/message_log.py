@@ -6,9 +6,10 @@ holding the messages of one topic with ``first <= msg_offset < end`` (columns
 
 Spark drives the source through offsets, one number per topic meaning "every message
 below this offset". The driver only lists segment names to learn the newest offsets
-and cuts the range of each micro-batch into partitions of at most
-``maxOffsetsPerPartition`` offsets; executors read the segment files of their own
-ranges with Arrow. Spark logs the planned range of each micro-batch in the checkpoint
+and cuts the range of each micro-batch into partitions of ``maxOffsetsPerPartition``
+offsets; executors read the segment files of their own ranges with Arrow, one file at a
+time. The driver keeps a record of every task and of every failed read, so a micro-batch
+that would need more than ``maxPartitions`` partitions gets longer ones instead. Spark logs the planned range of each micro-batch in the checkpoint
 before reading it, so after a failed read or a restart the same range is read again
 from the last committed offsets, and no message is lost or repeated.
 """
@@ -54,6 +55,7 @@ class MessageLogReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.path = options["path"]
         self.per_partition = int(options.get("maxOffsetsPerPartition", 100_000))
+        self.max_partitions = int(options.get("maxPartitions", 256))
 
     def initialOffset(self) -> dict:
         return {}
@@ -63,11 +65,14 @@ class MessageLogReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         segments = list_segments(self.path)
+        waiting = sum(max(0, stop - int(start.get(topic, 0))) for topic, stop in end.items())
+        # Each topic may end with a shorter range, so one range per topic is kept back for those.
+        length = max(self.per_partition, -(-waiting // max(1, self.max_partitions - len(end))))
         parts: list[InputPartition] = []
         for topic, stop in sorted(end.items()):
             lo = int(start.get(topic, 0))
             while lo < stop:
-                hi = min(stop, lo + self.per_partition)
+                hi = min(stop, lo + length)
                 files = [f for first, last, f in segments.get(topic, []) if first < hi and last > lo]
                 parts.append(OffsetRange(topic, lo, hi, files))
                 lo = hi

@@ -230,6 +230,26 @@ def test_message_log_exactly_once_after_failures(spark, run_dir):
                    ("t2", 0, "x"), ("t2", 1, "y"), ("t2", 2, "z")]
 
 
+def test_long_message_log_is_read_in_a_bounded_number_of_ranges(run_dir):
+    log = f"{run_dir}/log"
+    for first in range(0, 1000, 250):
+        write_segment(log, "t1", first, first + 250, [(first, "a")])
+    write_segment(log, "t2", 0, 30, [(0, "x")])
+
+    def ranges(start, **options):
+        reader = ML.MessageLogReader({"path": log, "maxOffsetsPerPartition": "2", **options})
+        return reader.partitions(start, reader.latestOffset())
+
+    for start in ({}, {"t1": 501}):
+        parts = ranges(start, maxPartitions="10")
+        assert len(parts) <= 10
+        covered = [(p.topic, at) for p in parts for at in range(p.lo, p.hi)]
+        assert covered == [("t1", at) for at in range(start.get("t1", 0), 1000)] + [("t2", at) for at in range(30)]
+        assert all(p.files for p in parts)
+    assert len(ranges({})) <= 256
+    assert {p.hi - p.lo for p in ranges({"t1": 900})} == {2}
+
+
 def test_occurrence_ranges_split_large_counts(spark):
     counts = spark.createDataFrame([(1, "w", 10, 7), (2, "v", 0, 1)], "batch_id bigint, word string, start bigint, k bigint")
     got = sorted(tuple(r) for r in W.occurrence_ranges(counts, 3).collect())
